@@ -1,0 +1,19 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
+    """Mark ``df`` for broadcasting only if it holds at most ``max_rows`` rows.
+
+    Definition tables (rules, jobs) are small, and broadcasting them keeps the
+    large log side unshuffled, which also removes any skew from busy keys. The
+    size is checked, not assumed: above the bound the frame is returned
+    unmarked and the planner falls back to a shuffled join (with adaptive
+    skew-join splitting).
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
