@@ -33,3 +33,16 @@ def share(n: Column, d: Column, places: int = 1) -> Column:
 def round_half_up(x: Column, places: int) -> Column:
     """Round a double half up (away from zero on ties of its decimal form)."""
     return F.round(x, places)
+
+
+def exact_mean(c: Column, dtype) -> Column:
+    """Mean as a double; decimal columns are summed exactly before one division.
+
+    Spark's own decimal average keeps only four more decimal places than the
+    input, which would round means such as 2037.839533 to 2037.8395.
+    """
+    from pyspark.sql import types as T
+
+    if isinstance(dtype, T.DecimalType) and dtype.precision <= 28:
+        return F.sum(c).cast("double") / F.count(c)
+    return F.avg(c.cast("double"))

@@ -14,7 +14,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablesmith.functions.numbers import round_half_up, share
+from tablesmith.functions.numbers import exact_mean, round_half_up, share
 from tablesmith.operators.run_log import (
     HISTORY_COLUMNS, JOINED_RESULT_COLUMNS, distinct_results, joined_results, joined_runs, run_state,
 )
@@ -211,7 +211,8 @@ def customer_summary(customers: DataFrame) -> DataFrame:
     return (customers.where(F.col("country").isNotNull())
             .groupBy("country", "status")
             .agg(F.count(F.lit(1)).alias("customer_count"),
-                 F.avg("lifetime_value").cast("double").alias("avg_lifetime_value"),
+                 exact_mean(F.col("lifetime_value"), customers.schema["lifetime_value"].dataType)
+                 .alias("avg_lifetime_value"),
                  F.sum("lifetime_value").alias("total_lifetime_value")))
 
 
@@ -221,5 +222,5 @@ def product_inventory(products: DataFrame) -> DataFrame:
             .groupBy("category")
             .agg(F.count(F.lit(1)).alias("product_count"),
                  F.sum("stock_quantity").cast("long").alias("total_stock"),
-                 F.avg("price").cast("double").alias("avg_price"),
+                 exact_mean(F.col("price"), products.schema["price"].dataType).alias("avg_price"),
                  F.sum(F.col("price") * F.col("stock_quantity")).alias("inventory_value")))
