@@ -7,11 +7,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablesmith.functions.columns import col_of
 from tablesmith.operators.cleaning import normalize_text_key
 from tablesmith.sources.tables import TableStore
 
 
-def dedup_by_email(customers: DataFrame) -> DataFrame:
+def dedup_by_email(customers: DataFrame, email: str = "email", id_column: str = "customer_id") -> DataFrame:
     """One customer per normalized email (trimmed of spaces, lower-cased).
 
     Rows without an email are dropped. The survivor is the row with the smallest
@@ -20,13 +21,14 @@ def dedup_by_email(customers: DataFrame) -> DataFrame:
     by very many rows is pre-reduced on every executor.
     """
     cols = customers.columns
-    keyed = customers.where(F.col("email").isNotNull()).withColumn("__email", normalize_text_key(F.col("email")))
-    order = F.struct(F.col("customer_id").isNull(), F.col("customer_id"),
-                     *[F.col(c) for c in cols if c != "customer_id"])
+    keyed = (customers.where(col_of(email).isNotNull())
+             .withColumn("__email", normalize_text_key(col_of(email))))
+    order = F.struct(col_of(id_column).isNull(), col_of(id_column),
+                     *[col_of(c) for c in cols if c != id_column])
     best = (keyed.groupBy("__email")
-            .agg(F.min_by(F.struct(*[F.col(c) for c in cols]), order).alias("r"), )
-            .select(F.col("__email"), *[F.col("r")[c].alias(c) for c in cols if c != "email"]))
-    return best.select(*[F.col("__email").alias("email") if c == "email" else F.col(c) for c in cols])
+            .agg(F.min_by(F.struct(*[col_of(c) for c in cols]), order).alias("r"))
+            .select(F.col("__email"), *[F.col("r")[c].alias(c) for c in cols if c != email]))
+    return best.select(*[F.col("__email").alias(email) if c == email else col_of(c) for c in cols])
 
 
 @dataclass
@@ -40,10 +42,11 @@ class DedupReport:
         return self.rows_before - self.rows_after
 
 
-def dedup_customers_by_email(store: TableStore, source: str, target: str) -> DedupReport:
+def dedup_customers_by_email(store: TableStore, source: str, target: str, email: str = "email",
+                              id_column: str = "customer_id") -> DedupReport:
     """Write the email-deduplicated customers to ``target`` and report the counts."""
     df = store.read(source)
     before = df.count()
-    path = store.replace(dedup_by_email(df), target)
+    path = store.replace(dedup_by_email(df, email, id_column), target)
     written = store.spark.read.parquet(path)
     return DedupReport(written, before, written.count())

@@ -64,3 +64,8 @@ def diff_results(spark_cols, spark_rows, duck_cols, duck_rows, limit: int = 5) -
     only_a = [r for r in a if r not in sb][:limit]
     only_b = [r for r in b if r not in sa][:limit]
     return f"{len(a)} vs {len(b)} rows; only in spark: {only_a}; only in duckdb: {only_b}"
+
+
+def rows_of(df) -> list[str]:
+    """The rows of a DataFrame as a sorted list, for order-free equality."""
+    return sorted(repr(tuple(r)) for r in df.collect())
