@@ -67,7 +67,8 @@ def test_rules_share_one_scan(spark):
     rules = [checks.Rule("n", "NULL_CHECK", "email"), checks.Rule("r", "RANGE_CHECK", "id", 1, 6),
              checks.Rule("p", "PATTERN_CHECK", "email", pattern="@x\\.org$")]
     plan = plan_text(checks.evaluate_rules(df, rules))
-    assert plan.count("Scan ") == 1
+    scans = [line for line in plan.splitlines() if line.startswith("(") and "Scan" in line]
+    assert len(scans) == 1
     got = {r["check_id"]: r["records_failed"] for r in checks.evaluate_rules(df, rules).collect()}
     assert got == {"n": 2, "r": 2, "p": 1}
 
