@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablesmith.functions.numbers import exact_mean, round_half_up, share
+from tablesmith.operators.joins import bounded_broadcast
+from tablesmith.operators.topk import top_rows_for_keys
 from tablesmith.operators.run_log import (
     HISTORY_COLUMNS, JOINED_RESULT_COLUMNS, distinct_results, joined_results, joined_runs, run_state,
 )
@@ -33,10 +35,17 @@ def check_catalog(rules: DataFrame) -> DataFrame:
 
 
 def recent_check_results(results: DataFrame, rules: DataFrame, n: int | None = 100) -> DataFrame:
-    """The ``n`` latest joined results (NULL times last, ties by result_id descending)."""
-    joined = joined_results(results, rules).select(*JOINED_RESULT_COLUMNS)
-    ordered = joined.orderBy(F.desc_nulls_last("execution_time"), F.desc("result_id"))
-    return ordered.limit(n) if n is not None else ordered
+    """The ``n`` latest joined results (NULL times last, ties by result_id descending).
+
+    Repeated deliveries of a result are identical rows, so a bounded top-k of
+    raw joined rows holds the answer; only those rows are deduplicated.
+    """
+    order = [F.desc_nulls_last("execution_time"), F.desc("result_id")]
+    if n is None:
+        return joined_results(results, rules).select(*JOINED_RESULT_COLUMNS).orderBy(*order)
+    raw = joined_results(results, rules, distinct=False).select(*JOINED_RESULT_COLUMNS)
+    top = top_rows_for_keys(raw, order, "result_id", n)
+    return top.dropDuplicates(["result_id"]).orderBy(*order).limit(n)
 
 
 def check_kpis(joined: DataFrame) -> DataFrame:
@@ -134,10 +143,18 @@ def job_last_run(jobs: DataFrame, runs: DataFrame) -> DataFrame:
 
 
 def job_history(runs: DataFrame, jobs: DataFrame, n: int | None = 100) -> DataFrame:
-    """The ``n`` latest runs (by start, ties by execution_id descending) with job names."""
-    joined = joined_runs(runs, jobs).select(*HISTORY_COLUMNS)
-    ordered = joined.orderBy(F.desc("started_at"), F.desc("execution_id"))
-    return ordered.limit(n) if n is not None else ordered
+    """The ``n`` latest runs (by start, ties by execution_id descending) with job names.
+
+    All snapshots of a run share its start time, so a bounded top-k of raw
+    snapshots (of runs whose job exists) holds every snapshot of the answer's
+    runs; only those are folded.
+    """
+    order = [F.desc("started_at"), F.desc("execution_id")]
+    if n is None:
+        return joined_runs(runs, jobs).select(*HISTORY_COLUMNS).orderBy(*order)
+    known = runs.join(bounded_broadcast(jobs.select("job_id")), "job_id", "left_semi")
+    top = top_rows_for_keys(known.select(*runs.columns), order, "execution_id", n)
+    return joined_runs(top, jobs).select(*HISTORY_COLUMNS).orderBy(*order).limit(n)
 
 
 def recent_jobs(runs: DataFrame, jobs: DataFrame, n: int = 10) -> DataFrame:

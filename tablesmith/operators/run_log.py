@@ -37,8 +37,9 @@ def distinct_results(results: DataFrame) -> DataFrame:
     return results.dropDuplicates(["result_id"])
 
 
-def joined_results(results: DataFrame, rules: DataFrame) -> DataFrame:
-    """Results (each once) with their rule's fields; results of deleted rules drop out.
+def joined_results(results: DataFrame, rules: DataFrame, distinct: bool = True) -> DataFrame:
+    """Results (each once, unless ``distinct`` is False) with their rule's fields;
+    results of deleted rules drop out.
 
     The rule table is broadcast after a size check, so the log is joined where it
     lies and busy rules cause no skew.
@@ -46,7 +47,7 @@ def joined_results(results: DataFrame, rules: DataFrame) -> DataFrame:
     rule_side = rules.select("check_id", "check_name", "table_name", "column_name", "check_type",
                              "severity")
     joined = results.join(bounded_broadcast(rule_side), "check_id", "inner")
-    return distinct_results(joined)
+    return distinct_results(joined) if distinct else joined
 
 
 def snapshot_priority(status: Column) -> Column:
