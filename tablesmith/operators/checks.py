@@ -103,7 +103,7 @@ def _scan_part(df: DataFrame, rules: list[Rule]) -> DataFrame:
         for i, r in enumerate(rules)])))
 
 
-def _duplicate_part(df: DataFrame, rules: list[Rule], batch: int = 16) -> list[DataFrame]:
+def _duplicate_part(df: DataFrame, rules: list[Rule], batch: int = 4) -> list[DataFrame]:
     """DUPLICATE rules: rows minus distinct non-NULL values, distincts batched."""
     parts = []
     for k in range(0, len(rules), batch):
