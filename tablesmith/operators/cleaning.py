@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from tablesmith.functions.columns import col_of, is_numeric_type, is_text_type, require_columns
 from tablesmith.functions.text import decimal_text_value, strict_iso_date, trim_spaces
+from tablesmith.operators.latest import greatest_per_group
 
 # -- deduplication -------------------------------------------------------------
 
@@ -35,11 +36,7 @@ def deduplicate(df: DataFrame, keys: list[str], order_by: list[Column] | None =
     require_columns(df, keys)
     if order_by is None:
         return df.dropDuplicates(list(keys))
-    cols = df.columns
-    best = F.max_by(F.struct(*[col_of(c) for c in cols]), F.struct(*order_by))
-    return (df.groupBy(*[col_of(k).alias(f"__k{i}") for i, k in enumerate(keys)])
-            .agg(best.alias("r"))
-            .select(*[F.col("r")[c].alias(c) for c in cols]))
+    return greatest_per_group(df, list(keys), list(order_by))
 
 
 def deduplicate_stats(df: DataFrame, keys: list[str]) -> DataFrame:

@@ -3,7 +3,7 @@
 The store receives one row per table and column each time a table is
 profiled. The *current* profile of a table and column is its row with the
 latest ``profiled_at``, ties broken by the greater ``profile_id``. It is found
-with a grouped ``max_by`` (partial aggregation on the executors, no sort), and
+with a grouped ``max`` over the row (partial aggregation on the executors), and
 every finding below starts from it.
 """
 
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablesmith.functions.numbers import round_half_up
+from tablesmith.operators.latest import greatest_per_group
 
 STAT_COLUMNS = [
     "column_name", "data_type", "row_count", "null_count", "null_percentage", "distinct_count",
@@ -22,11 +23,8 @@ STAT_COLUMNS = [
 
 def current_profiles(profiles: DataFrame) -> DataFrame:
     """One row per (table_name, column_name): the newest stored profile, unchanged."""
-    cols = profiles.columns
-    latest = F.max_by(F.struct(*[F.col(c) for c in cols]), F.struct("profiled_at", "profile_id"))
-    return (profiles.groupBy("table_name", "column_name")
-            .agg(latest.alias("p"))
-            .select(*[F.col("p")[c].alias(c) for c in cols]))
+    return greatest_per_group(profiles, ["table_name", "column_name"],
+                              [F.col("profiled_at"), F.col("profile_id")])
 
 
 def profile_detail(profiles: DataFrame, table_name: str) -> DataFrame:

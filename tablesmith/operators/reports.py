@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tablesmith.functions.numbers import exact_mean, round_half_up, share
 from tablesmith.operators.joins import bounded_broadcast
+from tablesmith.operators.latest import greatest_per_group
 from tablesmith.operators.topk import top_rows_for_keys
 from tablesmith.operators.run_log import (
     HISTORY_COLUMNS, JOINED_RESULT_COLUMNS, distinct_results, joined_results, joined_runs, run_state,
@@ -110,20 +111,19 @@ def check_failures_by_table(results: DataFrame, rules: DataFrame) -> DataFrame:
 def rule_latest_status(rules: DataFrame, results: DataFrame) -> DataFrame:
     """Every rule with the outcome of its latest timed result (NULLs when none).
 
-    The latest result per rule is a grouped ``max_by`` with partial aggregation,
+    The latest result per rule is a grouped ``max`` with partial aggregation,
     so rules with very many results cost no more per executor than others.
     """
-    latest = (results.where(F.col("execution_time").isNotNull())
-              .groupBy("check_id")
-              .agg(F.max_by(F.struct("status", "execution_time", "records_failed", "failure_rate"),
-                            F.struct("execution_time", "result_id")).alias("r")))
+    timed = results.where(F.col("execution_time").isNotNull()).select(
+        "check_id", "result_id", "execution_time", "status", "records_failed", "failure_rate")
+    latest = greatest_per_group(timed, ["check_id"], [F.col("execution_time"), F.col("result_id")])
     return (rules.select("check_id", "check_name", "table_name", "check_type", "severity", "is_active")
             .join(latest, "check_id", "left")
             .select("check_id", "check_name", "table_name", "check_type", "severity", "is_active",
-                    F.col("r.status").alias("last_status"),
-                    F.col("r.execution_time").alias("last_execution_time"),
-                    F.col("r.records_failed").alias("last_records_failed"),
-                    F.col("r.failure_rate").alias("last_failure_rate")))
+                    F.col("status").alias("last_status"),
+                    F.col("execution_time").alias("last_execution_time"),
+                    F.col("records_failed").alias("last_records_failed"),
+                    F.col("failure_rate").alias("last_failure_rate")))
 
 
 # -- jobs --------------------------------------------------------------------------

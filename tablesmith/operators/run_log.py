@@ -7,7 +7,7 @@ report counts a result once. Deduplication is a hash aggregate on
 *Run log.* The run log holds snapshots: a RUNNING row when a run starts and a
 SUCCESS or FAILED row with the same ``execution_id`` when it ends, possibly
 delivered twice. The state of a run is its end snapshot if it has one, else its
-start snapshot. Folding is a grouped ``max_by`` keyed by ``execution_id`` with
+start snapshot. Folding is a grouped ``max`` over the row keyed by ``execution_id`` with
 map-side partial aggregation; no sort and no window are needed.
 """
 
@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablesmith.operators.joins import bounded_broadcast
+from tablesmith.operators.latest import greatest_per_group
 
 RUN_COLUMNS = [
     "execution_id", "job_id", "started_at", "completed_at", "status", "rows_processed",
@@ -61,12 +62,8 @@ def run_state(runs: DataFrame) -> DataFrame:
     Ties between snapshots of equal rank are broken on the snapshot's own values,
     so the fold is deterministic and can be applied again to its own output.
     """
-    cols = runs.columns
-    order = F.struct(snapshot_priority(F.col("status")).alias("p"),
-                     F.col("completed_at"), F.col("status"))
-    folded = (runs.groupBy("execution_id")
-              .agg(F.max_by(F.struct(*[F.col(c) for c in cols]), order).alias("r")))
-    return folded.select(*[F.col("r")[c].alias(c) for c in cols])
+    order = [snapshot_priority(F.col("status")), F.col("completed_at"), F.col("status")]
+    return greatest_per_group(runs, ["execution_id"], order)
 
 
 def joined_runs(runs: DataFrame, jobs: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 ``latest_per_key`` is the merge step of an upsert: given any mix of old and new
 versions of rows, it keeps per key the version with the greatest ordering
-value. It is a grouped ``max_by`` with map-side partial aggregation, and it is
+value. It is a grouped ``max`` with map-side partial aggregation, and it is
 idempotent and order-insensitive (merging the result with the same input again
 gives the same table), which is what makes reruns and restarts safe.
 """
@@ -10,9 +10,9 @@ gives the same table), which is what makes reruns and restarts safe.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tablesmith.functions.columns import col_of
+from tablesmith.operators.latest import greatest_per_group
 
 
 def latest_per_key(df: DataFrame, key: str, version: str) -> DataFrame:
@@ -22,12 +22,7 @@ def latest_per_key(df: DataFrame, key: str, version: str) -> DataFrame:
     version the tie is broken on the row's own values so the result is
     deterministic. Rows with a NULL key are not merged (see ``split_null_keys``).
     """
-    cols = df.columns
-    order = F.struct(col_of(version), *[col_of(c) for c in cols if c not in (key, version)])
-    return (df.where(col_of(key).isNotNull())
-            .groupBy(col_of(key).alias("__key"))
-            .agg(F.max_by(F.struct(*[col_of(c) for c in cols]), order).alias("r"))
-            .select(*[F.col("r")[c].alias(c) for c in cols]))
+    return greatest_per_group(df.where(col_of(key).isNotNull()), [key], [col_of(version)])
 
 
 def split_null_keys(df: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:

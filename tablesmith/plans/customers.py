@@ -5,10 +5,10 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tablesmith.functions.columns import col_of
 from tablesmith.operators.cleaning import normalize_text_key
+from tablesmith.operators.latest import greatest_per_group
 from tablesmith.sources.tables import TableStore
 
 
@@ -17,18 +17,14 @@ def dedup_by_email(customers: DataFrame, email: str = "email", id_column: str =
 
     Rows without an email are dropped. The survivor is the row with the smallest
     ``customer_id`` (NULL ids last); its email is replaced by the normalized one.
-    Grouping is a ``min_by`` with map-side partial aggregation, so an email shared
+    Grouping is a grouped ``min`` with map-side partial aggregation, so an email shared
     by very many rows is pre-reduced on every executor.
     """
     cols = customers.columns
     keyed = (customers.where(col_of(email).isNotNull())
-             .withColumn("__email", normalize_text_key(col_of(email))))
-    order = F.struct(col_of(id_column).isNull(), col_of(id_column),
-                     *[col_of(c) for c in cols if c != id_column])
-    best = (keyed.groupBy("__email")
-            .agg(F.min_by(F.struct(*[col_of(c) for c in cols]), order).alias("r"))
-            .select(F.col("__email"), *[F.col("r")[c].alias(c) for c in cols if c != email]))
-    return best.select(*[F.col("__email").alias(email) if c == email else col_of(c) for c in cols])
+             .withColumn(email, normalize_text_key(col_of(email))))
+    order = [col_of(id_column).isNull(), col_of(id_column)]
+    return greatest_per_group(keyed, [email], order, least=True).select(*[col_of(c) for c in cols])
 
 
 @dataclass
