@@ -25,3 +25,9 @@ def data_root():
 def scratch():
     """A new scratch folder for one test."""
     return tempfile.mkdtemp(prefix="tablesmith-test-")
+
+
+@pytest.fixture(scope="session")
+def spark_session_for_property(spark):
+    """The shared session under a name hypothesis does not reset between examples."""
+    return spark
