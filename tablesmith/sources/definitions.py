@@ -59,18 +59,19 @@ def _first_reason(*cases) -> Column:
     return expr.otherwise(F.lit(None).cast("string"))
 
 
-def _json_object(text: Column) -> tuple[Column, Column]:
-    """Parse JSON text; return the variant and a flag for text that is not a JSON object."""
+def _json(text: Column) -> tuple[Column, Column]:
+    """Parse JSON text; return the variant and a flag for text that is not valid JSON.
+
+    Valid JSON that is not an object simply has none of the expected fields.
+    """
     v = F.try_parse_json(text)
-    kind = F.when(v.isNotNull(), F.schema_of_variant(v))
-    not_object = text.isNotNull() & (v.isNull() | ~(kind.startswith("OBJECT") | (kind == "VOID")))
-    return v, not_object
+    return v, text.isNotNull() & v.isNull()
 
 
 def validate_check_rules(rules: DataFrame) -> DataFrame:
     """All rules with typed parameters, defaults applied and a ``reject_reason``
     (NULL for rules that can run)."""
-    v, bad_json = _json_object(F.col("check_parameters"))
+    v, bad_json = _json(F.col("check_parameters"))
     column = F.when(F.col("column_name") != "", F.col("column_name"))
     ctype = F.col("check_type")
     min_kind, max_kind, pat_kind = _kind(v, "$.min_value"), _kind(v, "$.max_value"), _kind(v, "$.pattern")
@@ -79,7 +80,7 @@ def validate_check_rules(rules: DataFrame) -> DataFrame:
     is_range, is_pattern = ctype == "RANGE_CHECK", ctype == "PATTERN_CHECK"
     reason = _first_reason(
         (~ctype.isin(*CHECK_TYPES) | ctype.isNull(), "unknown check type"),
-        (bad_json, "parameters are not a JSON object"),
+        (bad_json, "parameters are not valid JSON"),
         (is_range & _present(min_kind) & ~_is_number_kind(min_kind), "min_value is not a number"),
         (is_range & _present(max_kind) & ~_is_number_kind(max_kind), "max_value is not a number"),
         (is_pattern & pattern.isNull(), "pattern is missing or not text"),
@@ -112,11 +113,10 @@ def load_check_rules(rules: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def validate_cleaning_jobs(jobs: DataFrame) -> DataFrame:
     """All jobs with their configuration unpacked and a ``reject_reason``."""
-    v, bad_json = _json_object(F.col("transformation_config"))
+    v, bad_json = _json(F.col("transformation_config"))
     jtype = F.col("transformation_type")
     keys = F.try_variant_get(v, "$.key_columns", "array<string>")
     strategy = F.try_variant_get(v, "$.strategy", "string")
-    cols_kind = _kind(v, "$.columns")
     cols = F.try_variant_get(v, "$.columns", "array<string>")
     column = F.try_variant_get(v, "$.column_name", "string")
     operation = F.try_variant_get(v, "$.operation", "string")
@@ -124,10 +124,9 @@ def validate_cleaning_jobs(jobs: DataFrame) -> DataFrame:
     reason = _first_reason(
         (~jtype.isin(*JOB_TYPES) | jtype.isNull(), "unknown transformation type"),
         (F.col("transformation_config").isNull(), "configuration is missing"),
-        (bad_json, "configuration is not a JSON object"),
+        (bad_json, "configuration is not valid JSON"),
         (is_dedup & (keys.isNull() | (F.size(keys) == 0)), "key_columns is missing or empty"),
         (is_nulls & (strategy.isNull() | ~strategy.isin(*NULL_STRATEGIES)), "unknown strategy"),
-        (is_nulls & _present(cols_kind) & ~cols_kind.startswith("ARRAY"), "columns is not a list"),
         (is_std & column.isNull(), "column_name is missing"),
         (is_std & (operation.isNull() | ~operation.isin(*TEXT_OPERATIONS)), "unknown operation"),
     )
