@@ -21,8 +21,15 @@ STAT_COLUMNS = [
 ]
 
 
-def current_profiles(profiles: DataFrame) -> DataFrame:
-    """One row per (table_name, column_name): the newest stored profile, unchanged."""
+def current_profiles(profiles: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per (table_name, column_name): the newest stored profile, unchanged.
+
+    With ``columns`` only those profile columns are carried through the shuffle
+    (samples, for instance, are left behind by reports that do not show them).
+    """
+    if columns is not None:
+        needed = ["table_name", "column_name", "profiled_at", "profile_id"]
+        profiles = profiles.select(*needed, *[c for c in columns if c not in needed])
     return greatest_per_group(profiles, ["table_name", "column_name"],
                               [F.col("profiled_at"), F.col("profile_id")])
 
@@ -30,13 +37,13 @@ def current_profiles(profiles: DataFrame) -> DataFrame:
 def profile_detail(profiles: DataFrame, table_name: str) -> DataFrame:
     """One table's current statistics by column (samples left out)."""
     one = profiles.where(F.col("table_name") == F.lit(table_name))
-    return current_profiles(one).select(*STAT_COLUMNS)
+    return current_profiles(one, STAT_COLUMNS).select(*STAT_COLUMNS)
 
 
 def profile_summary(profiles: DataFrame, high_null_over: float = 50.0,
                     low_distinct_under: float = 1.0) -> DataFrame:
     """Per table: largest row count, columns, mostly-NULL and near-constant columns."""
-    cur = current_profiles(profiles)
+    cur = current_profiles(profiles, ["row_count", "null_percentage", "distinct_percentage"])
     return (cur.groupBy("table_name")
             .agg(F.max("row_count").alias("total_rows"),
                  F.count(F.lit(1)).alias("column_count"),
@@ -53,38 +60,38 @@ def _ranked(cur: DataFrame, measure: str, rank_name: str) -> DataFrame:
 
 def null_ranking(profiles: DataFrame) -> DataFrame:
     """Columns of each table ranked by missing share, highest first, NULLs last."""
-    return _ranked(current_profiles(profiles), "null_percentage", "null_rank")
+    return _ranked(current_profiles(profiles, ["null_percentage"]), "null_percentage", "null_rank")
 
 
 def cardinality_ranking(profiles: DataFrame) -> DataFrame:
     """Columns of each table ranked by distinct share, highest first, NULLs last."""
-    return _ranked(current_profiles(profiles), "distinct_percentage", "distinct_rank")
+    return _ranked(current_profiles(profiles, ["distinct_percentage"]), "distinct_percentage", "distinct_rank")
 
 
 def high_null_columns(profiles: DataFrame, over: float = 20.0) -> DataFrame:
     """Current columns whose missing share is strictly above ``over``."""
-    cur = current_profiles(profiles)
+    cur = current_profiles(profiles, ["null_percentage", "null_count"])
     return (cur.where(F.col("null_percentage") > over)
             .select("table_name", "column_name", "null_percentage", "null_count"))
 
 
 def key_candidates(profiles: DataFrame, over: float = 95.0) -> DataFrame:
     """Current columns whose distinct share of non-NULL rows is strictly above ``over``."""
-    cur = current_profiles(profiles)
+    cur = current_profiles(profiles, ["distinct_count", "distinct_percentage"])
     return (cur.where(F.col("distinct_percentage") > over)
             .select("table_name", "column_name", "distinct_count", "distinct_percentage"))
 
 
 def low_cardinality_columns(profiles: DataFrame, under: float = 5.0) -> DataFrame:
     """Current columns whose distinct share is strictly below ``under``."""
-    cur = current_profiles(profiles)
+    cur = current_profiles(profiles, ["distinct_count", "distinct_percentage"])
     return (cur.where(F.col("distinct_percentage") < under)
             .select("table_name", "column_name", "distinct_count", "distinct_percentage"))
 
 
 def profile_overview(profiles: DataFrame) -> DataFrame:
     """One row: tables, current column profiles and their mean missing share."""
-    cur = current_profiles(profiles)
+    cur = current_profiles(profiles, ["null_percentage"])
     return cur.agg(
         F.count_distinct("table_name").alias("tables_profiled"),
         F.count(F.lit(1)).alias("columns_profiled"),

@@ -189,7 +189,7 @@ def executions_by_job(joined: DataFrame) -> DataFrame:
 def _recent_runs(runs: DataFrame, as_of: _dt.datetime, days: int) -> DataFrame:
     # A run's start time is the same in all its snapshots, so the time filter can
     # run before the fold and reach the scan.
-    return run_state(runs.where(F.col("started_at") >= _since(as_of, days=days)))
+    return run_state(runs.where(F.col("started_at") >= _since(as_of, days=days)), ["started_at"])
 
 
 def job_success_rate(runs: DataFrame, as_of: _dt.datetime, days: int = 7) -> DataFrame:

@@ -56,17 +56,30 @@ def snapshot_priority(status: Column) -> Column:
     return F.when(status.isin("SUCCESS", "FAILED"), F.lit(1)).otherwise(F.lit(0))
 
 
-def run_state(runs: DataFrame) -> DataFrame:
+FOLD_COLUMNS = ["execution_id", "status", "completed_at"]
+
+
+def run_state(runs: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per ``execution_id``: its end snapshot if any, else its start snapshot.
 
     Ties between snapshots of equal rank are broken on the snapshot's own values,
     so the fold is deterministic and can be applied again to its own output.
+    With ``columns``, only those columns (plus the ones the fold needs) are
+    carried through the shuffle, e.g. to leave long error texts behind.
     """
+    if columns is not None:
+        runs = runs.select(*FOLD_COLUMNS, *[c for c in columns if c not in FOLD_COLUMNS])
     order = [snapshot_priority(F.col("status")), F.col("completed_at"), F.col("status")]
     return greatest_per_group(runs, ["execution_id"], order)
 
 
-def joined_runs(runs: DataFrame, jobs: DataFrame) -> DataFrame:
-    """Folded runs with their job's name; runs of deleted jobs drop out."""
-    job_side = jobs.select("job_id", "job_name")
-    return run_state(runs).join(bounded_broadcast(job_side), "job_id", "inner")
+def joined_runs(runs: DataFrame, jobs: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Folded runs with their job's name; runs of deleted jobs drop out.
+
+    Runs of unknown jobs are dropped before the fold (a semi-join against the
+    broadcast job ids), so the shuffle carries only runs that can appear.
+    """
+    job_side = bounded_broadcast(jobs.select("job_id", "job_name"))
+    known = runs.join(job_side.select("job_id"), "job_id", "left_semi")
+    keep = None if columns is None else list(dict.fromkeys(["job_id", *columns]))
+    return run_state(known, keep).join(job_side, "job_id", "inner")

@@ -410,8 +410,8 @@ def export_check_results_csv(spark, data_dir):
 
 # -- job reports ------------------------------------------------------------------------------
 
-def _joined_runs(spark, data_dir):
-    return joined_runs(_read(spark, data_dir, "job_runs"), _read(spark, data_dir, "cleaning_jobs"))
+def _joined_runs(spark, data_dir, columns=None):
+    return joined_runs(_read(spark, data_dir, "job_runs"), _read(spark, data_dir, "cleaning_jobs"), columns)
 
 
 def job_run_state(spark, data_dir):
@@ -431,15 +431,15 @@ def job_history(spark, data_dir):
 
 
 def job_kpis(spark, data_dir):
-    return reports.job_kpis(_joined_runs(spark, data_dir))
+    return reports.job_kpis(_joined_runs(spark, data_dir, ["execution_time_seconds", "rows_processed"]))
 
 
 def job_status_distribution(spark, data_dir):
-    return reports.job_status_distribution(_joined_runs(spark, data_dir))
+    return reports.job_status_distribution(_joined_runs(spark, data_dir, []))
 
 
 def executions_by_job(spark, data_dir):
-    return reports.executions_by_job(_joined_runs(spark, data_dir))
+    return reports.executions_by_job(_joined_runs(spark, data_dir, []))
 
 
 def recent_jobs(spark, data_dir):
