@@ -109,3 +109,35 @@ def latest_profiles(profiles: DataFrame, n: int = 10) -> DataFrame:
         F.count_distinct("column_name").alias("columns_profiled"),
         F.max("profiled_at").alias("last_profiled"))
     return per_table.orderBy(F.desc("last_profiled"), F.desc("table_name")).limit(n)
+
+
+def profile_drift(profiles: DataFrame) -> DataFrame:
+    """Per table and column profiled at least twice: its two latest profiles side
+    by side, with the change of row count, missing share and distinct share.
+
+    The two latest profiles per column come from ``row_number() <= 2``, which
+    Spark limits per group on both sides of the shuffle, so a column profiled
+    very often costs two rows per task, not all its history.
+    """
+    w = Window.partitionBy("table_name", "column_name").orderBy(F.desc("profiled_at"), F.desc("profile_id"))
+    top2 = (profiles.select("table_name", "column_name", "profile_id", "profiled_at", "row_count",
+                            "null_percentage", "distinct_percentage")
+            .withColumn("rn", F.row_number().over(w)).where(F.col("rn") <= 2))
+
+    def at(rank, c):
+        return F.max(F.when(F.col("rn") == rank, F.col(c)))
+
+    pairs = (top2.groupBy("table_name", "column_name")
+             .agg(F.count(F.lit(1)).alias("n"),
+                  at(2, "profiled_at").alias("previous_profiled_at"), at(1, "profiled_at").alias("latest_profiled_at"),
+                  at(2, "row_count").alias("previous_row_count"), at(1, "row_count").alias("latest_row_count"),
+                  at(2, "null_percentage").alias("prev_null"), at(1, "null_percentage").alias("last_null"),
+                  at(2, "distinct_percentage").alias("prev_distinct"),
+                  at(1, "distinct_percentage").alias("last_distinct"))
+             .where(F.col("n") == 2))
+    return pairs.select(
+        "table_name", "column_name", "previous_profiled_at", "latest_profiled_at",
+        "previous_row_count", "latest_row_count",
+        (F.col("latest_row_count") - F.col("previous_row_count")).alias("row_count_change"),
+        round_half_up(F.col("last_null") - F.col("prev_null"), 2).alias("null_percentage_change"),
+        round_half_up(F.col("last_distinct") - F.col("prev_distinct"), 2).alias("distinct_percentage_change"))

@@ -126,6 +126,25 @@ def rule_latest_status(rules: DataFrame, results: DataFrame) -> DataFrame:
                     F.col("failure_rate").alias("last_failure_rate")))
 
 
+def rule_pass_rates(rules: DataFrame, results: DataFrame) -> DataFrame:
+    """Every stored rule with its result counts over the whole log (each result
+    once): results, failed, passed share (1 place) and mean failure rate (2 places).
+    Rules without results have zero counts and NULL shares."""
+    per_rule = (distinct_results(results.select("result_id", "check_id", "status", "failure_rate"))
+                .groupBy("check_id")
+                .agg(F.count(F.lit(1)).alias("result_count"),
+                     F.count_if(F.col("status") == "FAILED").alias("failed_count"),
+                     F.count_if(F.col("status") == "PASSED").alias("passed"),
+                     F.avg("failure_rate").alias("avg_rate")))
+    return (rules.select("check_id", "check_name", "table_name", "check_type")
+            .join(per_rule, "check_id", "left")
+            .select("check_id", "check_name", "table_name", "check_type",
+                    F.coalesce("result_count", F.lit(0)).alias("result_count"),
+                    F.coalesce("failed_count", F.lit(0)).alias("failed_count"),
+                    share(F.col("passed"), F.col("result_count"), 1).alias("pass_share"),
+                    round_half_up(F.col("avg_rate"), 2).alias("avg_failure_rate")))
+
+
 # -- jobs --------------------------------------------------------------------------
 
 def job_counts(jobs: DataFrame) -> DataFrame:
@@ -241,3 +260,21 @@ def product_inventory(products: DataFrame) -> DataFrame:
                  F.sum("stock_quantity").cast("long").alias("total_stock"),
                  exact_mean(F.col("price"), products.schema["price"].dataType).alias("avg_price"),
                  F.sum(F.col("price") * F.col("stock_quantity")).alias("inventory_value")))
+
+
+def job_duration_stats(joined: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Per job: runs, successful runs, and the median and 95th percentile of run
+    time in seconds (runs without a duration are ignored).
+
+    Percentiles come from ``percentile_approx``, a bounded sketch per group, so a
+    job with a third of all runs does not gather its durations in one task; the
+    rank error is at most 1/``accuracy`` of the job's runs (exact for jobs with
+    fewer runs than ``accuracy``).
+    """
+    q = F.percentile_approx("execution_time_seconds", [0.5, 0.95], accuracy)
+    agg = joined.groupBy("job_id", "job_name").agg(
+        F.count(F.lit(1)).alias("run_count"),
+        F.count_if(F.col("status") == "SUCCESS").alias("success_count"),
+        q.alias("q"))
+    return agg.select("job_id", "job_name", "run_count", "success_count",
+                      F.col("q")[0].alias("median_seconds"), F.col("q")[1].alias("p95_seconds"))

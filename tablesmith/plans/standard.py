@@ -137,6 +137,10 @@ def latest_profiles(spark, data_dir):
     return profile_store.latest_profiles(_read(spark, data_dir, "profile_store"), n=10)
 
 
+def profile_drift(spark, data_dir):
+    return profile_store.profile_drift(_read(spark, data_dir, "profile_store"))
+
+
 def export_profile_csv(spark, data_dir):
     detail = profile_store.profile_detail(_read(spark, data_dir, "profile_store"), "raw_orders")
     path = f"{run_folder(spark)}/exports/raw_orders_profile"
@@ -401,6 +405,10 @@ def rule_latest_status(spark, data_dir):
                                       _read(spark, data_dir, "check_results"))
 
 
+def rule_pass_rates(spark, data_dir):
+    return reports.rule_pass_rates(_read(spark, data_dir, "check_rules"), _read(spark, data_dir, "check_results"))
+
+
 def export_check_results_csv(spark, data_dir):
     joined = _joined_results(spark, data_dir).select(*JOINED_RESULT_COLUMNS)
     path = f"{run_folder(spark)}/exports/check_results"
@@ -454,6 +462,10 @@ def job_daily_trend(spark, data_dir):
     return reports.job_daily_trend(_read(spark, data_dir, "job_runs"), REPORT_AS_OF, 7)
 
 
+def job_duration_stats(spark, data_dir):
+    return reports.job_duration_stats(_joined_runs(spark, data_dir, ["execution_time_seconds"]))
+
+
 def export_job_history_csv(spark, data_dir):
     history = _joined_runs(spark, data_dir).select(*HISTORY_COLUMNS)
     path = f"{run_folder(spark)}/exports/job_history"
@@ -483,3 +495,8 @@ def table_row_counts(spark, data_dir):
 
 def table_inventory(spark, data_dir):
     return inventory.table_inventory(spark, {t: _path(data_dir, t) for t in WORKLOAD_TABLES}, n=20)
+
+
+def profile_lineitem(spark, data_dir):
+    """Full profile (samples included) of the shared lineitem table."""
+    return profiling.profile_table(_read(spark, data_dir, "lineitem"), "lineitem", sample_size=100)

@@ -86,7 +86,9 @@ def test_fill_constant(customers):
 
 
 def test_standardize_operations(customers):
-    rows = lambda df: [r["first_name"] for r in df.collect()]
+    def rows(df):
+        return [r["first_name"] for r in df.collect()]
+
     assert rows(cleaning.standardize_trim(customers, "first_name"))[:3] == ["Ann", "Ann", "Bo\t"]
     assert rows(cleaning.standardize_upper(customers, "first_name"))[4] == "ÇELIK"
     assert rows(cleaning.standardize_remove_special(customers, "first_name"))[4] == "elik"

@@ -88,3 +88,25 @@ def test_job_reports(spark):
     assert (counts["total_jobs"], counts["active_jobs"], counts["scheduled_jobs"]) == (3, 1, 2)
     by_name = {r["job_name"]: r["run_count"] for r in reports.executions_by_job(joined_runs(runs, jobs)).collect()}
     assert by_name == {"clean": 3}
+
+
+def test_job_duration_stats_match_brute_force(spark, data_root):
+    import math
+    import os
+
+    from tablesmith.plans import standard
+
+    folder = os.path.join(data_root, "sf0.01")
+    got = {r["job_id"]: r for r in standard.job_duration_stats(spark, folder).collect()}
+    runs = joined_runs(spark.read.parquet(os.path.join(folder, "job_runs.parquet")),
+                       spark.read.parquet(os.path.join(folder, "cleaning_jobs.parquet"))).toPandas()
+    assert set(got) == set(runs["job_id"])
+    for job_id, group in runs.groupby("job_id"):
+        values = sorted(v for v in group["execution_time_seconds"] if v == v and v is not None)
+        row = got[job_id]
+        assert row["run_count"] == len(group)
+        assert row["success_count"] == int((group["status"] == "SUCCESS").sum())
+        for q, name in ((0.5, "median_seconds"), (0.95, "p95_seconds")):
+            # the smallest value with at least a share q of the values at or below it
+            expected = values[max(math.ceil(q * len(values)) - 1, 0)] if values else None
+            assert row[name] == expected, (job_id, name)
