@@ -9,10 +9,10 @@ files become visible together when the job commits.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablesmith.sources import fs
 
 PARTITION_COLUMN = "log_date"
 
@@ -25,9 +25,10 @@ def append_log(df: DataFrame, path: str, time_column: str) -> None:
 
 def read_log(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     """Read a log without its partition column; an absent log reads as empty."""
-    if not fs.exists(spark, path):
+    try:
+        df = spark.read.parquet(path)
+    except AnalysisException:
         if schema is None:
-            raise FileNotFoundError(path)
+            raise
         return spark.createDataFrame([], schema)
-    df = spark.read.parquet(path)
     return df.drop(PARTITION_COLUMN)

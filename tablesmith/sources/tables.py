@@ -1,16 +1,21 @@
 """Named tables over Parquet, with atomic whole-table replacement.
 
 A ``TableStore`` resolves a table name to data. Tables written by the store live
-under ``write_dir/<name>/`` as immutable version folders
-``v-<utc time>-<id>/``; a version becomes visible only after Spark's output
-committer has written its ``_SUCCESS`` marker, i.e. after every task of the
-write committed. Consequences:
+under ``write_dir/<name>/`` as immutable version folders ``v-<utc time>-<id>/``
+plus a small commit log ``commits/`` (JSON records naming committed versions).
+Replacing a table writes a new version folder and then appends one commit
+record; the version becomes current only when that record is committed.
+Consequences:
 
 * replacing a table never deletes or rewrites the data being read, so a job may
   use the same table as source and target;
-* a failed or interrupted write leaves the previous version current;
+* a failed or interrupted write leaves the previous version current (the
+  unfinished folder is never named by a commit record);
 * a lost executor only causes task retries inside Spark's commit protocol.
 
+Old versions stay in place for readers that already hold them; their retention
+is left to the storage's own lifecycle rules.
+
 Tables that the store did not write are read from ``read_dirs`` as
 ``<dir>/<name>.parquet`` (a file or a folder of part files).
 """
@@ -20,11 +25,12 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-
-from tablesmith.sources import fs
+from pyspark.sql import functions as F
 
 _VERSION_PREFIX = "v-"
+_COMMIT_SCHEMA = "version STRING, committed_at TIMESTAMP_NTZ"
 
 
 class TableNotFound(LookupError):
@@ -35,8 +41,17 @@ def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def parquet_exists(spark: SparkSession, path: str) -> bool:
+    """Whether Parquet data can be read at ``path``."""
+    try:
+        spark.read.parquet(path).schema
+        return True
+    except AnalysisException:
+        return False
+
+
 def _safe_name(name: str) -> str:
-    if not name or "/" in name or name.startswith("."):
+    if not name or "/" in name or name.startswith(".") or name.startswith("_"):
         raise ValueError(f"invalid table name {name!r}")
     return name
 
@@ -62,12 +77,12 @@ class TableStore:
         root = self._managed_root(name)
         if root is None:
             return None
-        versions = sorted(v for v in fs.list_dirs(self.spark, root) if v.startswith(_VERSION_PREFIX))
-        for version in reversed(versions):
-            path = f"{root}/{version}"
-            if fs.exists(self.spark, f"{path}/_SUCCESS"):
-                return path
-        return None
+        try:
+            commits = self.spark.read.schema(_COMMIT_SCHEMA).json(f"{root}/commits")
+            newest = commits.agg(F.max("version")).first()[0]
+        except AnalysisException:
+            return None
+        return f"{root}/{newest}" if newest else None
 
     def location(self, name: str) -> str:
         """Where the current data of ``name`` is read from."""
@@ -76,7 +91,7 @@ class TableStore:
             return managed
         for d in self.read_dirs:
             path = f"{d}/{_safe_name(name)}.parquet"
-            if fs.exists(self.spark, path):
+            if parquet_exists(self.spark, path):
                 return path
         raise TableNotFound(f"table {name!r} does not exist")
 
@@ -94,18 +109,16 @@ class TableStore:
     def replace(self, df: DataFrame, name: str) -> str:
         """Write ``df`` as the new current version of ``name`` and return its path.
 
-        The previous version stays readable until the write has committed, so the
-        source of ``df`` may be ``name`` itself. If the write fails, the partial
-        version folder made by this call is removed and the error is raised.
+        The previous version stays current until the new one is committed, so the
+        source of ``df`` may be ``name`` itself.
         """
         root = self._managed_root(name)
         if root is None:
             raise ValueError("this table store has no write_dir")
-        stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-        path = f"{root}/{_VERSION_PREFIX}{stamp}-{uuid.uuid4().hex[:8]}"
-        try:
-            df.write.mode("errorifexists").parquet(path)
-        except Exception:
-            fs.remove_own_folder(self.spark, path)
-            raise
+        now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+        version = f"{_VERSION_PREFIX}{now.strftime('%Y%m%dT%H%M%S%f')}-{uuid.uuid4().hex[:8]}"
+        path = f"{root}/{version}"
+        df.write.mode("errorifexists").parquet(path)
+        record = self.spark.createDataFrame([(version, now)], _COMMIT_SCHEMA)
+        record.coalesce(1).write.mode("append").json(f"{root}/commits")
         return path

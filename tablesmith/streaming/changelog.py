@@ -21,10 +21,10 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablesmith.sources import fs
 from tablesmith.sources.tables import TableStore
 
 
@@ -49,10 +49,11 @@ class ChangelogTable:
         batch.write.mode("errorifexists").parquet(target)
 
     def _changes(self, after_batch: int | None = None) -> DataFrame:
-        if not fs.exists(self.spark, self.changes_path):
+        try:
+            df = self.spark.read.parquet(self.changes_path)
+        except AnalysisException:
             return self.spark.createDataFrame([], self.schema).withColumns(
                 {"batch_id": F.lit(0).cast("long"), "attempt_id": F.lit("")})
-        df = self.spark.read.parquet(self.changes_path)
         if after_batch is not None:
             df = df.where(F.col("batch_id") > after_batch)
         return df
