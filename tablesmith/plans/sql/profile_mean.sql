@@ -18,14 +18,14 @@ UNION ALL
 SELECT 'quantity' AS column_name, avg(quantity)::DOUBLE AS avg_value
 FROM raw_orders
 UNION ALL
-SELECT 'unit_price' AS column_name, avg(unit_price)::DOUBLE AS avg_value
+SELECT 'unit_price' AS column_name, CAST(sum(unit_price) AS DOUBLE) / count(unit_price) AS avg_value
 FROM raw_orders
 UNION ALL
 SELECT 'price' AS column_name, avg(CASE WHEN regexp_full_match(trim(price, ' '), '[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?')
          THEN TRY_CAST(trim(price, ' ') AS DOUBLE) END) AS avg_value
 FROM raw_orders
 UNION ALL
-SELECT 'total_amount' AS column_name, avg(total_amount)::DOUBLE AS avg_value
+SELECT 'total_amount' AS column_name, CAST(sum(total_amount) AS DOUBLE) / count(total_amount) AS avg_value
 FROM raw_orders
 UNION ALL
 SELECT 'payment_method' AS column_name, avg(CASE WHEN regexp_full_match(trim(payment_method, ' '), '[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?')
