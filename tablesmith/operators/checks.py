@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from tablesmith.functions.columns import col_of, is_numeric_type
 from tablesmith.functions.numbers import pct
+from tablesmith.sources.definitions import collect_definitions, validate_check_rules
 
 RESULT_COLUMNS = ["status", "records_checked", "records_failed", "failure_rate", "details"]
 
@@ -204,3 +205,29 @@ def check_uniqueness(df: DataFrame, column: str | None = None) -> DataFrame:
     """One result row: rows whose non-NULL value of ``column`` repeats, or, with no
     column, rows repeated in full (NULL equal to NULL)."""
     return _single(df, Rule("uniqueness", "UNIQUENESS_CHECK", column or None))
+
+
+def run_quality_checks(df: DataFrame, rules: DataFrame, table_name: str, execution_time) -> tuple[DataFrame, list]:
+    """Evaluate the active, valid rules of ``rules`` (stored form) that name
+    ``table_name`` against ``df``.
+
+    Returns (one result row per evaluable rule with a new ``result_id`` and the
+    given ``execution_time``, [(check_id, reason) for rules that cannot run]).
+    Only the rule definitions are collected; ``df`` is aggregated on executors.
+    """
+    rows = collect_definitions(validate_check_rules(rules)
+                               .where(F.col("is_active") & (F.col("table_name") == F.lit(table_name))))
+    runnable, skipped = [], []
+    for row in rows:
+        rule = Rule.from_row(row)
+        problem = row["reject_reason"] or rule_problem(df, rule)
+        if problem:
+            skipped.append((rule.check_id, problem))
+        else:
+            runnable.append(rule)
+    counts = with_outcome(evaluate_rules(df, runnable))
+    ts = F.lit(execution_time).cast("timestamp_ntz")
+    results = counts.select(F.uuid().alias("result_id"), "check_id", F.lit(table_name).alias("table_name"),
+                            ts.alias("execution_time"), "status", "records_checked", "records_failed",
+                            "failure_rate", "details")
+    return results, skipped

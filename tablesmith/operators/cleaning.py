@@ -232,11 +232,15 @@ def normalize_text_key(c: Column) -> Column:
 
 
 def normalize_email(df: DataFrame, column: str = "email", keep: list[str] | None = None) -> DataFrame:
-    """Rows with an email, the email trimmed of spaces and lower-cased."""
-    keep = keep if keep is not None else [c for c in df.columns if c != column]
-    return (df.where(col_of(column).isNotNull())
-            .select(*[normalize_text_key(col_of(c)).alias(c) if c == column else col_of(c)
-                      for c in [x for x in df.columns if x == column or x in keep]]))
+    """Rows with an email, the email trimmed of spaces and lower-cased.
+
+    ``keep`` names the other columns to return (all when None); columns keep
+    their order in the input.
+    """
+    wanted = set(df.columns if keep is None else keep) | {column}
+    out = [normalize_text_key(col_of(c)).alias(c) if c == column else col_of(c)
+           for c in df.columns if c in wanted]
+    return df.where(col_of(column).isNotNull()).select(*out)
 
 
 # -- recipes -------------------------------------------------------------------

@@ -11,23 +11,30 @@ from tablesmith.operators.profiling import PROFILE_COLUMNS, PROFILE_SCHEMA, prof
 from tablesmith.sources.tables import TableStore
 
 
-def profile_table_job(store: TableStore, table_name: str, store_table: str = "profile_store",
-                      sample_size: int = 100, seed: int = 17,
-                      profiled_at: _dt.datetime | None = None) -> DataFrame:
-    """Profile every column of ``table_name`` (the whole table) and replace that
-    table's rows in the profile store, keeping all other tables' rows.
+def replace_profile(store: TableStore, profile: DataFrame, table_name: str,
+                    store_table: str = "profile_store") -> DataFrame:
+    """Replace ``table_name``'s rows in the profile store by ``profile`` and keep
+    every other table's rows. Returns the rows stored for the table.
 
     The store holds one row per profiled column, so it is small next to the
     data; it is rewritten as a new version, which is atomic for readers.
-    Returns the rows written for this table.
     """
     spark = store.spark
-    source = store.read(table_name)
-    fresh = profile_table(source, table_name, sample_size=sample_size, seed=seed, profiled_at=profiled_at)
     if store.exists(store_table):
         kept = store.read(store_table).where(~F.col("table_name").eqNullSafe(F.lit(table_name)))
         kept = kept.select(*PROFILE_COLUMNS)
     else:
         kept = spark.createDataFrame([], PROFILE_SCHEMA)
-    path = store.replace(kept.unionByName(fresh), store_table)
+    path = store.replace(kept.unionByName(profile.select(*PROFILE_COLUMNS)), store_table)
     return spark.read.parquet(path).where(F.col("table_name") == F.lit(table_name))
+
+
+def profile_table_job(store: TableStore, table_name: str, store_table: str = "profile_store",
+                      sample_size: int = 100, seed: int = 17,
+                      profiled_at: _dt.datetime | None = None) -> DataFrame:
+    """Profile every column of ``table_name`` (the whole table) and replace that
+    table's rows in the profile store, keeping all other tables' rows.
+    Returns the rows written for this table."""
+    source = store.read(table_name)
+    fresh = profile_table(source, table_name, sample_size=sample_size, seed=seed, profiled_at=profiled_at)
+    return replace_profile(store, fresh, table_name, store_table)

@@ -152,6 +152,15 @@ def load_cleaning_jobs(jobs: DataFrame) -> tuple[DataFrame, DataFrame]:
     return valid, rejected
 
 
+def load_definitions(df: DataFrame, kind: str) -> tuple[DataFrame, DataFrame]:
+    """Load stored definitions of a kind (``rules`` or ``jobs``): (valid, rejected)."""
+    if kind == "rules":
+        return load_check_rules(df)
+    if kind == "jobs":
+        return load_cleaning_jobs(df)
+    raise ValueError(f"unknown definition kind {kind!r}; expected rules or jobs")
+
+
 def collect_definitions(df: DataFrame, limit: int = 100_000) -> list:
     """Bring definition rows to the driver, refusing more than ``limit`` rows.
 

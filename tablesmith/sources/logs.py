@@ -32,3 +32,13 @@ def read_log(spark: SparkSession, path: str, schema: str | None = None) -> DataF
             raise
         return spark.createDataFrame([], schema)
     return df.drop(PARTITION_COLUMN)
+
+
+def append_results(df: DataFrame, path: str, id_column: str, time_column: str, as_of) -> DataFrame:
+    """Stamp each row with a new id and the time ``as_of``, append the rows to the
+    log at ``path`` and return the appended rows as stored."""
+    ts = F.lit(as_of).cast("timestamp_ntz")
+    stamped = df.withColumns({id_column: F.uuid(), time_column: ts})
+    append_log(stamped, path, time_column)
+    spark = df.sparkSession
+    return read_log(spark, path).where(F.col(time_column) == ts).select(*stamped.columns)

@@ -139,3 +139,31 @@ def test_check_columns_keep_partial_aggregation(spark):
     df = spark.range(0, 1000).select((F.col("id") % 3).alias("k"))
     plan = plan_text(checks.evaluate_rules(df, [checks.Rule("u", "UNIQUENESS_CHECK", "k")]))
     assert "partial_count" in plan and "Python" not in plan
+
+
+def test_run_quality_checks_operator(spark):
+    import datetime as dt
+
+    rules = spark.createDataFrame([
+        ("n", "email present", "people", "email", "NULL_CHECK", None, None, None, None),
+        ("x", "bad column", "people", "nope", "NULL_CHECK", None, None, True, None),
+        ("o", "other table", "other", "email", "NULL_CHECK", None, None, True, None),
+    ], RULE_SCHEMA)
+    when = dt.datetime(2025, 5, 1)
+    results, skipped = checks.run_quality_checks(_emails(spark), rules, "people", when)
+    rows = results.collect()
+    assert [(r["check_id"], r["records_failed"], r["execution_time"]) for r in rows] == [("n", 2, when)]
+    assert [s[0] for s in skipped] == ["x"]
+    assert definitions.load_definitions(rules, "rules")[0].count() == 3
+
+
+def test_append_results_stamps_ids_and_time(spark, scratch):
+    import datetime as dt
+
+    from tablesmith.sources.logs import append_results, read_log
+
+    rows = spark.createDataFrame([("c1", "PASSED"), ("c2", "FAILED")], "check_id STRING, status STRING")
+    when = dt.datetime(2025, 6, 1, 12)
+    out = append_results(rows, scratch + "/log", "result_id", "execution_time", when).collect()
+    assert len({r["result_id"] for r in out}) == 2 and {r["execution_time"] for r in out} == {when}
+    assert read_log(spark, scratch + "/log").count() == 2
