@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablesmith.operators.checks import Rule, evaluate_rules, rule_problem, with_outcome
+from tablesmith.operators.checks import run_quality_checks
 from tablesmith.sources.definitions import collect_definitions, validate_check_rules
 from tablesmith.sources.logs import append_log, read_log
 from tablesmith.sources.tables import TableNotFound, TableStore
@@ -42,57 +42,40 @@ def _now() -> _dt.datetime:
     return _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
 
 
-def _active_rules(rules: DataFrame, table_name: str | None):
-    checked = validate_check_rules(rules).where(F.col("is_active"))
-    if table_name is not None:
-        checked = checked.where(F.col("table_name") == F.lit(table_name))
-    return collect_definitions(checked)
-
-
 def run_checks(store: TableStore, rules: DataFrame, result_log: str, table_name: str | None = None,
                execution_time: _dt.datetime | None = None) -> CheckRun:
-    """Evaluate the active rules of one table (or of every table when None),
-    append one result row per evaluable rule to ``result_log`` and return them."""
+    """Evaluate the active rules of one table (or of every table named by an
+    active rule when None), append one result row per evaluable rule to
+    ``result_log`` in a single write, and return the appended rows together with
+    the rules that could not be evaluated and why."""
     spark = store.spark
     execution_time = execution_time or _now()
-    skipped: list[tuple[str, str, str]] = []
-    by_table: dict[str, list[Rule]] = {}
-    for row in _active_rules(rules, table_name):
-        if row["reject_reason"]:
-            skipped.append((row["check_id"], row["table_name"], row["reject_reason"]))
-            continue
-        by_table.setdefault(row["table_name"], []).append(Rule.from_row(row))
-    parts = []
-    for table, table_rules in sorted(by_table.items()):
+    if table_name is None:
+        named = validate_check_rules(rules).where(F.col("is_active")).select("table_name").distinct()
+        tables = sorted(r["table_name"] for r in collect_definitions(named))
+    else:
+        tables = [table_name]
+    parts, skipped = [], []
+    for table in tables:
         try:
             df = store.read(table)
         except (TableNotFound, ValueError):
-            skipped += [(r.check_id, table, f"table {table!r} does not exist") for r in table_rules]
+            ids = collect_definitions(validate_check_rules(rules)
+                                      .where(F.col("is_active") & (F.col("table_name") == F.lit(table)))
+                                      .select("check_id"))
+            skipped += [(r["check_id"], table, f"table {table!r} does not exist") for r in ids]
             continue
-        runnable = []
-        for r in table_rules:
-            problem = rule_problem(df, r)
-            if problem:
-                skipped.append((r.check_id, table, problem))
-            else:
-                runnable.append(r)
-        if runnable:
-            parts.append(with_outcome(evaluate_rules(df, runnable)).withColumn("table_name", F.lit(table)))
+        results, problems = run_quality_checks(df, rules, table, execution_time)
+        parts.append(results)
+        skipped += [(check_id, table, reason) for check_id, reason in problems]
     skipped_df = spark.createDataFrame(skipped, "check_id STRING, table_name STRING, reason STRING")
-    ts = F.lit(execution_time).cast("timestamp_ntz")
     if parts:
-        counts = parts[0]
+        rows = parts[0]
         for p in parts[1:]:
-            counts = counts.unionByName(p)
-        rows = counts.select(F.uuid().alias("result_id"), "check_id", ts.alias("execution_time"),
-                             "status", "records_checked", "records_failed", "failure_rate", "details")
-        append_log(rows, result_log, "execution_time")
-    tables = F.create_map(*[x for t, rs in by_table.items() for r in rs for x in (F.lit(r.check_id), F.lit(t))]) \
-        if by_table else None
+            rows = rows.unionByName(p)
+        append_log(rows.drop("table_name"), result_log, "execution_time")
+    ts = F.lit(execution_time).cast("timestamp_ntz")
     logged = read_log(spark, result_log, RESULT_LOG_SCHEMA).where(F.col("execution_time") == ts)
-    if tables is not None:
-        logged = logged.where(F.col("check_id").isin(*[r.check_id for rs in by_table.values() for r in rs]))
-        logged = logged.withColumn("table_name", tables[F.col("check_id")])
-    else:
-        logged = logged.withColumn("table_name", F.lit(None).cast("string"))
-    return CheckRun(logged.select(*JOB_RESULT_COLUMNS), skipped_df)
+    names = (validate_check_rules(rules).where(F.col("table_name").isin(*tables) if tables else F.lit(False))
+             .select("check_id", "table_name"))
+    return CheckRun(logged.join(F.broadcast(names), "check_id", "inner").select(*JOB_RESULT_COLUMNS), skipped_df)
