@@ -68,12 +68,21 @@ def run_state_table(spark: SparkSession, path: str) -> ChangelogTable:
     return ChangelogTable(spark, path, RUN_SCHEMA, run_state)
 
 
+def _maybe_compact(table: ChangelogTable, batch_id: int, compact_every: int | None) -> None:
+    if compact_every and (batch_id + 1) % compact_every == 0:
+        table.compact()
+
+
 def stream_run_states(spark: SparkSession, source: str, out: str, checkpoint: str,
-                      available_now: bool = True, max_files: int | None = None) -> StreamingQuery:
+                      available_now: bool = True, max_files: int | None = None,
+                      compact_every: int | None = None) -> StreamingQuery:
+    """Keep the state of every run current; ``compact_every`` batches the
+    changelog is folded into a snapshot so reads stay cheap."""
     table = run_state_table(spark, out)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         table.write_batch(run_state(batch), batch_id)
+        _maybe_compact(table, batch_id, compact_every)
 
     return _start(_source(spark, source, RUN_SCHEMA, max_files), sink, checkpoint, available_now)
 
@@ -89,7 +98,11 @@ def order_table(spark: SparkSession, path: str) -> ChangelogTable:
 
 
 def stream_order_upsert(spark: SparkSession, source: str, out: str, set_aside: str, checkpoint: str,
-                        available_now: bool = True, max_files: int | None = None) -> StreamingQuery:
+                        available_now: bool = True, max_files: int | None = None,
+                        compact_every: int | None = None) -> StreamingQuery:
+    """Keep the newest version of every order; rows without an id go to
+    ``set_aside``. Each load costs its own batch, not the whole table; reads fold
+    the changelog, compacted every ``compact_every`` batches."""
     table = order_table(spark, out)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
@@ -100,6 +113,7 @@ def stream_order_upsert(spark: SparkSession, source: str, out: str, set_aside: s
              .write.mode("append").parquet(f"{set_aside}/batch_id={batch_id}"))
         finally:
             batch.unpersist()
+        _maybe_compact(table, batch_id, compact_every)
 
     return _start(_source(spark, source, ORDER_SCHEMA, max_files), sink, checkpoint, available_now)
 
@@ -117,7 +131,7 @@ def trend_table(spark: SparkSession, path: str) -> ChangelogTable:
 
 def stream_check_trend(spark: SparkSession, source: str, out: str, checkpoint: str,
                        allowed_lateness: str = "4 days", available_now: bool = True,
-                       max_files: int | None = None) -> StreamingQuery:
+                       max_files: int | None = None, compact_every: int | None = None) -> StreamingQuery:
     """Count results per day and status as the result log arrives.
 
     ``allowed_lateness`` bounds how late (in result time) a result may arrive
@@ -134,6 +148,7 @@ def stream_check_trend(spark: SparkSession, source: str, out: str, checkpoint: s
         counts = (batch.groupBy(F.to_date("execution_time").alias("check_date"), "status")
                   .agg(F.count(F.lit(1)).alias("result_count")))
         table.write_batch(counts, batch_id)
+        _maybe_compact(table, batch_id, compact_every)
 
     return _start(results, sink, checkpoint, available_now)
 

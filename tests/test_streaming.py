@@ -66,7 +66,7 @@ def test_run_states_end_snapshot_wins(spark, scratch):
     _write(spark, [_snap("e1", "RUNNING"), _snap("e2", "RUNNING")], jobs.RUN_SCHEMA, src, "f1")
     _write(spark, [_snap("e1", "SUCCESS", T(2025, 5, 1, 9), 10)], jobs.RUN_SCHEMA, src, "f2")
     _write(spark, [_snap("e1", "RUNNING"), _snap("e1", "SUCCESS", T(2025, 5, 1, 9), 10)], jobs.RUN_SCHEMA, src, "f3")
-    jobs.stream_run_states(spark, src + "/*", out, ck, max_files=1).awaitTermination()
+    jobs.stream_run_states(spark, src + "/*", out, ck, max_files=1, compact_every=2).awaitTermination()
     got = {r["execution_id"]: r for r in jobs.run_state_table(spark, out).current().collect()}
     assert got["e1"]["status"] == "SUCCESS" and got["e1"]["rows_processed"] == 10
     assert got["e2"]["status"] == "RUNNING" and got["e2"]["completed_at"] is None
