@@ -14,7 +14,8 @@ empty table).
                       copy counts); with no column, rows repeated in full.
 
 Plan shape for many rules on one table: the NULL, RANGE and PATTERN rules share
-one aggregate pass; DUPLICATE rules share distinct aggregates (batched); each
+one aggregate pass, which also carries up to four DUPLICATE rules' distinct
+counts; further DUPLICATE rules share distinct aggregates (batched); each
 UNIQUENESS rule is a grouped count with map-side partial aggregation, so a hot
 value held by a third of the rows is pre-counted on every executor before the
 shuffle. The number of table scans therefore does not grow with the number of
@@ -93,15 +94,18 @@ def _failed_expr(rule: Rule) -> Column:
     raise ValueError(rule.check_type)
 
 
-def _scan_part(df: DataFrame, rules: list[Rule]) -> DataFrame:
-    """NULL, RANGE and PATTERN rules: one aggregate pass for all of them."""
+def _scan_part(df: DataFrame, rules: list[Rule], dups: list[Rule] = ()) -> DataFrame:
+    """NULL, RANGE and PATTERN rules, plus a few DUPLICATE rules whose distinct
+    counts ride along in the same expanded pass: one aggregate for all of them."""
     aggs = [F.count(F.lit(1)).alias("rows")]
     aggs += [_failed_expr(r).alias(f"f{i}") for i, r in enumerate(rules)]
+    aggs += [F.count_distinct(col_of(r.column_name)).alias(f"d{i}") for i, r in enumerate(dups)]
     wide = df.agg(*aggs)
-    return wide.select(F.inline(F.array(*[
-        F.struct(F.lit(r.check_id).alias("check_id"), F.col("rows").alias("records_checked"),
-                 F.col(f"f{i}").alias("records_failed"))
-        for i, r in enumerate(rules)])))
+    structs = [F.struct(F.lit(r.check_id).alias("check_id"), F.col("rows").alias("records_checked"),
+                        F.col(f"f{i}").alias("records_failed")) for i, r in enumerate(rules)]
+    structs += [F.struct(F.lit(r.check_id).alias("check_id"), F.col("rows").alias("records_checked"),
+                         (F.col("rows") - F.col(f"d{i}")).alias("records_failed")) for i, r in enumerate(dups)]
+    return wide.select(F.inline(F.array(*structs)))
 
 
 def _duplicate_part(df: DataFrame, rules: list[Rule], batch: int = 4) -> list[DataFrame]:
@@ -149,8 +153,9 @@ def evaluate_rules(df: DataFrame, rules: list[Rule]) -> DataFrame:
     dups = [r for r in rules if r.check_type == "DUPLICATE_CHECK"]
     uniq = [r for r in rules if r.check_type == "UNIQUENESS_CHECK"]
     parts = []
-    if scan:
-        parts.append(_scan_part(df, scan))
+    if scan or dups:
+        parts.append(_scan_part(df, scan, dups[:4]))
+        dups = dups[4:]
     parts += _duplicate_part(df, dups)
     parts += [_uniqueness_part(df, r) for r in uniq]
     if not parts:
@@ -207,16 +212,20 @@ def check_uniqueness(df: DataFrame, column: str | None = None) -> DataFrame:
     return _single(df, Rule("uniqueness", "UNIQUENESS_CHECK", column or None))
 
 
-def run_quality_checks(df: DataFrame, rules: DataFrame, table_name: str, execution_time) -> tuple[DataFrame, list]:
-    """Evaluate the active, valid rules of ``rules`` (stored form) that name
-    ``table_name`` against ``df``.
+def run_quality_checks(df: DataFrame, rules, table_name: str, execution_time) -> tuple[DataFrame, list]:
+    """Evaluate the active, valid rules that name ``table_name`` against ``df``.
 
-    Returns (one result row per evaluable rule with a new ``result_id`` and the
-    given ``execution_time``, [(check_id, reason) for rules that cannot run]).
-    Only the rule definitions are collected; ``df`` is aggregated on executors.
+    ``rules`` is the stored rule table (a DataFrame) or rows already produced by
+    ``validate_check_rules`` and collected (so a run over many tables validates
+    the definitions once). Returns (one result row per evaluable rule with a new
+    ``result_id`` and the given ``execution_time``, [(check_id, reason) for rules
+    that cannot run]). Only rule definitions reach the driver; ``df`` is
+    aggregated on the executors.
     """
-    rows = collect_definitions(validate_check_rules(rules)
-                               .where(F.col("is_active") & (F.col("table_name") == F.lit(table_name))))
+    if isinstance(rules, DataFrame):
+        rules = collect_definitions(validate_check_rules(rules)
+                                    .where(F.col("is_active") & (F.col("table_name") == F.lit(table_name))))
+    rows = [r for r in rules if r["is_active"] and r["table_name"] == table_name]
     runnable, skipped = [], []
     for row in rows:
         rule = Rule.from_row(row)

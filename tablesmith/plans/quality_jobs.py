@@ -50,22 +50,18 @@ def run_checks(store: TableStore, rules: DataFrame, result_log: str, table_name:
     the rules that could not be evaluated and why."""
     spark = store.spark
     execution_time = execution_time or _now()
-    if table_name is None:
-        named = validate_check_rules(rules).where(F.col("is_active")).select("table_name").distinct()
-        tables = sorted(r["table_name"] for r in collect_definitions(named))
-    else:
-        tables = [table_name]
+    active = [r for r in collect_definitions(validate_check_rules(rules).where(F.col("is_active")))
+              if table_name is None or r["table_name"] == table_name]
+    tables = sorted({r["table_name"] for r in active})
     parts, skipped = [], []
     for table in tables:
         try:
             df = store.read(table)
         except (TableNotFound, ValueError):
-            ids = collect_definitions(validate_check_rules(rules)
-                                      .where(F.col("is_active") & (F.col("table_name") == F.lit(table)))
-                                      .select("check_id"))
-            skipped += [(r["check_id"], table, f"table {table!r} does not exist") for r in ids]
+            skipped += [(r["check_id"], table, f"table {table!r} does not exist")
+                        for r in active if r["table_name"] == table]
             continue
-        results, problems = run_quality_checks(df, rules, table, execution_time)
+        results, problems = run_quality_checks(df, active, table, execution_time)
         parts.append(results)
         skipped += [(check_id, table, reason) for check_id, reason in problems]
     skipped_df = spark.createDataFrame(skipped, "check_id STRING, table_name STRING, reason STRING")
@@ -76,6 +72,6 @@ def run_checks(store: TableStore, rules: DataFrame, result_log: str, table_name:
         append_log(rows.drop("table_name"), result_log, "execution_time")
     ts = F.lit(execution_time).cast("timestamp_ntz")
     logged = read_log(spark, result_log, RESULT_LOG_SCHEMA).where(F.col("execution_time") == ts)
-    names = (validate_check_rules(rules).where(F.col("table_name").isin(*tables) if tables else F.lit(False))
-             .select("check_id", "table_name"))
+    names = spark.createDataFrame([(r["check_id"], r["table_name"]) for r in active],
+                                  "check_id STRING, table_name STRING")
     return CheckRun(logged.join(F.broadcast(names), "check_id", "inner").select(*JOB_RESULT_COLUMNS), skipped_df)

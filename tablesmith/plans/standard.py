@@ -175,19 +175,28 @@ def check_uniqueness_rows(spark, data_dir):
 
 
 def load_check_rules(spark, data_dir):
-    valid, _ = definitions.load_check_rules(_read(spark, data_dir, "check_rules"))
+    """Typed valid rules; rejected rules are quarantined with their reason."""
+    store, _ = _run_store(spark, data_dir)
+    valid, rejected = definitions.load_check_rules(_read(spark, data_dir, "check_rules"))
+    store.replace(rejected, "check_rules_quarantine")
     return valid
 
 
 def load_cleaning_jobs(spark, data_dir):
-    valid, _ = definitions.load_cleaning_jobs(_read(spark, data_dir, "cleaning_jobs"))
+    """Typed valid jobs; rejected jobs are quarantined with their reason."""
+    store, _ = _run_store(spark, data_dir)
+    valid, rejected = definitions.load_cleaning_jobs(_read(spark, data_dir, "cleaning_jobs"))
+    store.replace(rejected, "cleaning_jobs_quarantine")
     return valid
 
 
 def run_quality_checks_job(spark, data_dir):
+    """Results appended for the customer table's rules; rules that cannot run are
+    written to the run's ``unevaluated_rules`` table with a reason."""
     store, folder = _run_store(spark, data_dir)
     run = quality_jobs.run_checks(store, _read(spark, data_dir, "check_rules"),
                                   f"{folder}/logs/check_results", table_name="customer_records")
+    store.replace(run.skipped, "unevaluated_rules")
     return run.results
 
 
@@ -195,6 +204,7 @@ def run_all_quality_checks_job(spark, data_dir):
     store, folder = _run_store(spark, data_dir)
     run = quality_jobs.run_checks(store, _read(spark, data_dir, "check_rules"),
                                   f"{folder}/logs/check_results")
+    store.replace(run.skipped, "unevaluated_rules")
     return run.results
 
 
@@ -288,9 +298,17 @@ def select_by_type(spark, data_dir):
 
 # -- cleaning jobs ----------------------------------------------------------------------
 
+def _count_report(spark, store, name, before, after):
+    report = spark.createDataFrame([(before, after, before - after)],
+                                   "rows_before BIGINT, rows_after BIGINT, duplicates_removed BIGINT")
+    store.replace(report, name)
+
+
 def deduplicate_table_job(spark, data_dir):
+    """The deduplicated copy; its row counts go to the run's ``dedup_report`` table."""
     store, _ = _run_store(spark, data_dir)
     out = cleaning_jobs.deduplicate_table(store, "customer_records", "customer_records_dedup", ["email"])
+    _count_report(spark, store, "dedup_report", out.rows_before, out.rows_after)
     return spark.read.parquet(out.target_path)
 
 
@@ -344,8 +362,11 @@ def deduplicate_latest_orders(spark, data_dir):
 
 
 def customer_email_dedup(spark, data_dir):
+    """One customer per normalized email; counts go to the run's ``dedup_report``."""
     store, _ = _run_store(spark, data_dir)
-    return customers.dedup_customers_by_email(store, "customer_records", "customers_by_email").table
+    rep = customers.dedup_customers_by_email(store, "customer_records", "customers_by_email")
+    _count_report(spark, store, "dedup_report", rep.rows_before, rep.rows_after)
+    return rep.table
 
 
 def clean_orders_load(spark, data_dir):

@@ -2,7 +2,8 @@
 
 A ``TableStore`` resolves a table name to data. Tables written by the store live
 under ``write_dir/<name>/`` as immutable version folders ``v-<utc time>-<id>/``
-plus a small commit log ``commits/`` (JSON records naming committed versions).
+plus a small commit log ``commits/version=<version>/`` (one JSON record per
+committed version).
 Replacing a table writes a new version folder and then appends one commit
 record; the version becomes current only when that record is committed.
 Consequences:
@@ -73,38 +74,48 @@ class TableStore:
         return f"{self.write_dir}/{_safe_name(name)}"
 
     def current_version(self, name: str) -> str | None:
-        """Path of the newest committed version written by this store, if any."""
+        """Path of the newest committed version written by this store, if any.
+
+        Commit records sit in ``commits/version=<version>/`` folders, so the
+        committed versions are read off the file listing without running a job.
+        """
         root = self._managed_root(name)
         if root is None:
             return None
         try:
-            commits = self.spark.read.schema(_COMMIT_SCHEMA).json(f"{root}/commits")
-            newest = commits.agg(F.max("version")).first()[0]
+            files = self.spark.read.schema(_COMMIT_SCHEMA).json(f"{root}/commits").inputFiles()
         except AnalysisException:
             return None
-        return f"{root}/{newest}" if newest else None
+        versions = [seg.split("=", 1)[1] for f in files for seg in f.split("/")
+                    if seg.startswith("version=" + _VERSION_PREFIX)]
+        return f"{root}/{max(versions)}" if versions else None
 
-    def location(self, name: str) -> str:
-        """Where the current data of ``name`` is read from."""
+    def _open(self, name: str) -> tuple[str, DataFrame]:
         managed = self.current_version(name)
         if managed:
-            return managed
+            return managed, self.spark.read.parquet(managed)
         for d in self.read_dirs:
             path = f"{d}/{_safe_name(name)}.parquet"
-            if parquet_exists(self.spark, path):
-                return path
+            try:
+                return path, self.spark.read.parquet(path)
+            except AnalysisException:
+                continue
         raise TableNotFound(f"table {name!r} does not exist")
 
+    def location(self, name: str) -> str:
+        """Where the current data of ``name`` is read from."""
+        return self._open(name)[0]
+
     def exists(self, name: str) -> bool:
         try:
-            self.location(name)
+            self._open(name)
             return True
         except (TableNotFound, ValueError):
             return False
 
     # -- reading and writing -----------------------------------------------
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.location(name))
+        return self._open(name)[1]
 
     def replace(self, df: DataFrame, name: str) -> str:
         """Write ``df`` as the new current version of ``name`` and return its path.
@@ -120,5 +131,5 @@ class TableStore:
         path = f"{root}/{version}"
         df.write.mode("errorifexists").parquet(path)
         record = self.spark.createDataFrame([(version, now)], _COMMIT_SCHEMA)
-        record.coalesce(1).write.mode("append").json(f"{root}/commits")
+        record.coalesce(1).write.mode("append").partitionBy("version").json(f"{root}/commits")
         return path
