@@ -12,7 +12,7 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_queries() -> dict[str, str]:
+def expected_queries() -> dict[str, str]:
     """Map query name -> DuckDB SQL."""
     folder = resources.files("tablesmith.plans").joinpath("sql")
     return {p.name[:-4]: p.read_text() for p in folder.iterdir() if p.name.endswith(".sql")}

@@ -1,4 +1,4 @@
-"""Every ready-made query with a reference statement equals it, on the regular
+"""Every ready-made query with a expected-result statement equals it, on the regular
 data and on the folder of odd rows (NULLs, repeated rows, repeated keys)."""
 
 import os
@@ -6,11 +6,11 @@ import os
 import pytest
 
 from tablesmith.plans import standard
-from tablesmith.plans.reference_sql import reference_queries
+from tablesmith.plans.expected_sql import expected_queries
 from tablesmith.streaming import jobs as stream_jobs
 from tests.compare import diff_results, duckdb_rows
 
-SQL = reference_queries()
+SQL = expected_queries()
 
 
 def _query(name):
@@ -32,7 +32,7 @@ def _folders(root):
 
 
 @pytest.mark.parametrize("name", sorted(SQL))
-def test_query_matches_reference_sql(spark, data_root, name):
+def test_query_matches_expected_sql(spark, data_root, name):
     for folder in _folders(data_root):
         df = _query(name)(spark, folder)
         rows = [tuple(r) for r in df.collect()]
