@@ -59,34 +59,42 @@ def _run_store(spark: SparkSession, data_dir: str) -> tuple[TableStore, str]:
 # -- profiling of a table ------------------------------------------------------
 
 def profile_nulls(spark, data_dir):
+    """Rows, NULL rows and NULL share of every column of the raw order table."""
     return profiling.profile_nulls(_read(spark, data_dir, "raw_orders"))
 
 
 def profile_distinct(spark, data_dir):
+    """Exact distinct non-NULL values of every raw order column and their share of non-NULL rows."""
     return profiling.profile_distinct(_read(spark, data_dir, "raw_orders"))
 
 
 def profile_distinct_approx(spark, data_dir):
+    """Sketch-based distinct estimates for every raw order column (within a few percent)."""
     return profiling.profile_distinct_approx(_read(spark, data_dir, "raw_orders"))
 
 
 def profile_min_max(spark, data_dir):
+    """Smallest and largest value of every raw order column, as text in the column's own order."""
     return profiling.profile_min_max(_read(spark, data_dir, "raw_orders"))
 
 
 def profile_mean(spark, data_dir):
+    """Mean of every raw order column over numbers and over text that reads as a number."""
     return profiling.profile_mean(_read(spark, data_dir, "raw_orders"))
 
 
 def profile_samples(spark, data_dir):
+    """Up to 100 random non-NULL values of every raw order column, as text."""
     return profiling.profile_samples(_read(spark, data_dir, "raw_orders"), n=100, seed=17)
 
 
 def profile_findings(spark, data_dir):
+    """Which raw order columns could be keys and which are mostly missing."""
     return profiling.profile_findings(_read(spark, data_dir, "raw_orders"))
 
 
 def profile_table_job(spark, data_dir):
+    """Profile the customer table and replace its rows in a copy of the profile store."""
     store, _ = _run_store(spark, data_dir)
     return profile_jobs.profile_table_job(store, "customer_records", sample_size=100)
 
@@ -94,54 +102,67 @@ def profile_table_job(spark, data_dir):
 # -- findings over the profile store ----------------------------------------------
 
 def current_profiles(spark, data_dir):
+    """The newest stored profile of every table and column."""
     return profile_store.current_profiles(_read(spark, data_dir, "profile_store"))
 
 
 def profile_detail(spark, data_dir):
+    """Current statistics of one stored table, by column."""
     return profile_store.profile_detail(_read(spark, data_dir, "profile_store"), "WH.SALES.WEB_SESSIONS")
 
 
 def profile_summary(spark, data_dir):
+    """Per profiled table: rows, columns, mostly-NULL and near-constant columns."""
     return profile_store.profile_summary(_read(spark, data_dir, "profile_store"))
 
 
 def null_ranking(spark, data_dir):
+    """Columns of every profiled table ranked by missing share."""
     return profile_store.null_ranking(_read(spark, data_dir, "profile_store"))
 
 
 def cardinality_ranking(spark, data_dir):
+    """Columns of every profiled table ranked by distinct share."""
     return profile_store.cardinality_ranking(_read(spark, data_dir, "profile_store"))
 
 
 def high_null_columns(spark, data_dir):
+    """Profiled columns missing more than 20% of their values."""
     return profile_store.high_null_columns(_read(spark, data_dir, "profile_store"), over=20)
 
 
 def key_candidates(spark, data_dir):
+    """Profiled columns whose non-NULL values are more than 95% distinct."""
     return profile_store.key_candidates(_read(spark, data_dir, "profile_store"), over=95)
 
 
 def low_cardinality_columns(spark, data_dir):
+    """Profiled columns with under 5% distinct values."""
     return profile_store.low_cardinality_columns(_read(spark, data_dir, "profile_store"), under=5)
 
 
 def profile_overview(spark, data_dir):
+    """How many tables and columns are profiled and their mean missing share."""
     return profile_store.profile_overview(_read(spark, data_dir, "profile_store"))
 
 
 def profiled_tables(spark, data_dir):
+    """Names of the tables that have a stored profile."""
     return profile_store.profiled_tables(_read(spark, data_dir, "profile_store"))
 
 
 def latest_profiles(spark, data_dir):
+    """The ten most recently profiled tables."""
     return profile_store.latest_profiles(_read(spark, data_dir, "profile_store"), n=10)
 
 
 def profile_drift(spark, data_dir):
+    """Change between the two latest profiles of every table and column."""
     return profile_store.profile_drift(_read(spark, data_dir, "profile_store"))
 
 
 def export_profile_csv(spark, data_dir):
+    """Write the raw order table's current profile as CSV and return what was written."""
     detail = profile_store.profile_detail(_read(spark, data_dir, "profile_store"), "raw_orders")
     path = f"{run_folder(spark)}/exports/raw_orders_profile"
     export.export_csv(detail, path)
@@ -151,26 +172,32 @@ def export_profile_csv(spark, data_dir):
 # -- quality checks -------------------------------------------------------------------
 
 def check_null(spark, data_dir):
+    """NULL check on customer emails."""
     return checks.check_null(_read(spark, data_dir, "customer_records"), "email")
 
 
 def check_duplicate(spark, data_dir):
+    """Duplicate check on customer emails (every NULL counts as a failure)."""
     return checks.check_duplicate(_read(spark, data_dir, "customer_records"), "email")
 
 
 def check_range(spark, data_dir):
+    """Range check 0 to 2000 on customer lifetime value."""
     return checks.check_range(_read(spark, data_dir, "customer_records"), "lifetime_value", 0, 2000)
 
 
 def check_pattern(spark, data_dir):
+    """Date-shape pattern check on the raw order date text."""
     return checks.check_pattern(_read(spark, data_dir, "raw_orders"), "date_string", DATE_PATTERN)
 
 
 def check_uniqueness(spark, data_dir):
+    """Uniqueness check on customer emails: every row of a repeated value fails."""
     return checks.check_uniqueness(_read(spark, data_dir, "customer_records"), "email")
 
 
 def check_uniqueness_rows(spark, data_dir):
+    """Whole-row uniqueness check on the customer table."""
     return checks.check_uniqueness(_read(spark, data_dir, "customer_records"), None)
 
 
@@ -201,6 +228,7 @@ def run_quality_checks_job(spark, data_dir):
 
 
 def run_all_quality_checks_job(spark, data_dir):
+    """Results appended for every active rule of every table the rules name."""
     store, folder = _run_store(spark, data_dir)
     run = quality_jobs.run_checks(store, _read(spark, data_dir, "check_rules"),
                                   f"{folder}/logs/check_results")
@@ -214,85 +242,104 @@ NAME_PHONE_KEYS = ["first_name", "last_name", "phone"]
 
 
 def deduplicate(spark, data_dir):
+    """One customer row per first name, last name and phone."""
     return cleaning.deduplicate(_read(spark, data_dir, "customer_records"), NAME_PHONE_KEYS)
 
 
 def deduplicate_stats(spark, data_dir):
+    """Rows before and after deduplicating customers by name and phone."""
     return cleaning.deduplicate_stats(_read(spark, data_dir, "customer_records"), NAME_PHONE_KEYS)
 
 
 def drop_nulls(spark, data_dir):
+    """Customers that have both an email and a phone."""
     return cleaning.drop_nulls(_read(spark, data_dir, "customer_records"), ["email", "phone"])
 
 
 def drop_nulls_all(spark, data_dir):
+    """Products with no missing value in any column."""
     return cleaning.drop_nulls_all(_read(spark, data_dir, "product_catalog"))
 
 
 def fill_zero(spark, data_dir):
+    """Products with missing numbers replaced by zero."""
     return cleaning.fill_zero(_read(spark, data_dir, "product_catalog"))
 
 
 def fill_mean(spark, data_dir):
+    """Products with missing price, stock and weight replaced by the column mean."""
     return cleaning.fill_mean(_read(spark, data_dir, "product_catalog"),
                               ["price", "stock_quantity", "weight_kg"])
 
 
 def fill_mode(spark, data_dir):
+    """Customers with missing country and status replaced by the most frequent value."""
     return cleaning.fill_mode(_read(spark, data_dir, "customer_records"), ["country", "status"])
 
 
 def fill_constant(spark, data_dir):
+    """Customers with missing country and status replaced by 'Unknown'."""
     return cleaning.fill_constant(_read(spark, data_dir, "customer_records"),
                                   {"country": "Unknown", "status": "Unknown"})
 
 
 def standardize_upper(spark, data_dir):
+    """Customers with the country upper-cased."""
     return cleaning.standardize_upper(_read(spark, data_dir, "customer_records"), "country")
 
 
 def standardize_lower(spark, data_dir):
+    """Customers with the email lower-cased."""
     return cleaning.standardize_lower(_read(spark, data_dir, "customer_records"), "email")
 
 
 def standardize_trim(spark, data_dir):
+    """Customers with the first name stripped of surrounding spaces."""
     return cleaning.standardize_trim(_read(spark, data_dir, "customer_records"), "first_name")
 
 
 def standardize_remove_special(spark, data_dir):
+    """Customers with the phone reduced to ASCII letters, digits and spaces."""
     return cleaning.standardize_remove_special(_read(spark, data_dir, "customer_records"), "phone")
 
 
 def normalize_email(spark, data_dir):
+    """Customers that have an email, with the email trimmed and lower-cased."""
     return cleaning.normalize_email(_read(spark, data_dir, "customer_records"), "email",
                                     keep=["customer_id", "first_name", "last_name"])
 
 
 def clean_numeric(spark, data_dir):
+    """Order lines with missing quantities and unreadable prices as zero, and their product."""
     return cleaning.clean_numeric(_read(spark, data_dir, "raw_orders"))
 
 
 def parse_dates(spark, data_dir):
+    """Order lines whose date text is a valid yyyy-MM-dd date, with that date."""
     parsed = cleaning.parse_dates(_read(spark, data_dir, "raw_orders"), "date_string", "__parsed")
     return parsed.select("order_id", F.col("__parsed").alias("order_date"), "total_amount", "order_status")
 
 
 def map_categories(spark, data_dir):
+    """Products with free-text categories mapped to canonical labels."""
     mapped = cleaning.map_categories(_read(spark, data_dir, "product_catalog"), "category")
     return mapped.select("product_id", "product_name", "standardized_category")
 
 
 def flatten_json(spark, data_dir):
+    """The message field of every quality result's JSON details."""
     return cleaning.flatten_json(_read(spark, data_dir, "check_results"), "details", "message STRING",
                                  keep=["result_id", "check_id"])
 
 
 def cast_columns(spark, data_dir):
+    """Order ids with the text price converted to a decimal (NULL when unreadable)."""
     cast = cleaning.cast_columns(_read(spark, data_dir, "raw_orders"), {"price": "decimal(10,2)"})
     return cast.select("order_id", "price")
 
 
 def select_by_type(spark, data_dir):
+    """The numeric columns of the raw order table."""
     return _select_by_type(_read(spark, data_dir, "raw_orders"), "numeric")
 
 
@@ -313,12 +360,14 @@ def deduplicate_table_job(spark, data_dir):
 
 
 def clean_nulls_job(spark, data_dir):
+    """Write a copy of the product table with missing numbers filled by column means."""
     store, _ = _run_store(spark, data_dir)
     out = cleaning_jobs.clean_null_values(store, "product_catalog", "product_catalog_clean", "FILL_MEAN")
     return spark.read.parquet(out.target_path)
 
 
 def standardize_text_job(spark, data_dir):
+    """Write a copy of the customer table with lower-cased emails."""
     store, _ = _run_store(spark, data_dir)
     out = cleaning_jobs.standardize_text_column(store, "customer_records", "customer_records_std",
                                                 "email", "LOWERCASE")
@@ -350,12 +399,14 @@ GROUP BY c.category
 
 
 def custom_sql_transform(spark, data_dir):
+    """Materialize a SELECT over orders and products as a new table."""
     store, _ = _run_store(spark, data_dir)
     return custom_sql.materialize_sql(store, CATEGORY_REVENUE_SQL, ["raw_orders", "product_catalog"],
                                       "category_revenue")
 
 
 def deduplicate_latest_orders(spark, data_dir):
+    """Upsert raw order rows into a clean table keeping each order's newest version."""
     store, _ = _run_store(spark, data_dir)
     return orders.upsert_orders(store, _read(spark, data_dir, "raw_orders"), "orders_clean",
                                 "orders_without_id").table
@@ -370,6 +421,7 @@ def customer_email_dedup(spark, data_dir):
 
 
 def clean_orders_load(spark, data_dir):
+    """Load raw order rows as typed rows; rows with unreadable dates are set aside."""
     store, _ = _run_store(spark, data_dir)
     return orders.load_typed_orders(store, _read(spark, data_dir, "raw_orders"), "orders_typed",
                                     "orders_bad_dates").table
@@ -378,59 +430,72 @@ def clean_orders_load(spark, data_dir):
 # -- quality result reports -----------------------------------------------------------------
 
 def _joined_results(spark, data_dir):
+    """The result log joined to its rules, each result once."""
     return joined_results(_read(spark, data_dir, "check_results"), _read(spark, data_dir, "check_rules"))
 
 
 def check_catalog(spark, data_dir):
+    """All stored quality rules as stored."""
     return reports.check_catalog(_read(spark, data_dir, "check_rules"))
 
 
 def recent_check_results(spark, data_dir):
+    """The 100 latest quality results with their rule's fields."""
     return reports.recent_check_results(_read(spark, data_dir, "check_results"),
                                         _read(spark, data_dir, "check_rules"), n=100)
 
 
 def check_kpis(spark, data_dir):
+    """Result counts and shares over the whole joined quality log."""
     return reports.check_kpis(_joined_results(spark, data_dir))
 
 
 def filter_check_results(spark, data_dir):
+    """Failed or warning results on the customer and order tables."""
     kept = reports.filter_check_results(_joined_results(spark, data_dir), statuses=["FAILED", "WARNING"],
                                         tables=["customer_records", "raw_orders"])
     return kept.select(*JOINED_RESULT_COLUMNS)
 
 
 def check_status_distribution(spark, data_dir):
+    """Joined quality results per status."""
     return reports.check_status_distribution(_joined_results(spark, data_dir))
 
 
 def check_severity_distribution(spark, data_dir):
+    """Joined quality results per rule severity."""
     return reports.check_severity_distribution(_joined_results(spark, data_dir))
 
 
 def checks_last_24h(spark, data_dir):
+    """Quality results logged in the day before the reporting time."""
     return reports.checks_last_24h(_read(spark, data_dir, "check_results"), REPORT_AS_OF)
 
 
 def check_daily_trend(spark, data_dir):
+    """Quality results per day and status over the last seven days."""
     return reports.check_daily_trend(_read(spark, data_dir, "check_results"), REPORT_AS_OF, 7)
 
 
 def check_failures_by_table(spark, data_dir):
+    """Failed results and failed records per checked table and day."""
     return reports.check_failures_by_table(_read(spark, data_dir, "check_results"),
                                            _read(spark, data_dir, "check_rules"))
 
 
 def rule_latest_status(spark, data_dir):
+    """Every stored rule with the outcome of its latest run."""
     return reports.rule_latest_status(_read(spark, data_dir, "check_rules"),
                                       _read(spark, data_dir, "check_results"))
 
 
 def rule_pass_rates(spark, data_dir):
+    """Every stored rule with its result count, failures and pass share."""
     return reports.rule_pass_rates(_read(spark, data_dir, "check_rules"), _read(spark, data_dir, "check_results"))
 
 
 def export_check_results_csv(spark, data_dir):
+    """Write the joined quality log as CSV and return what was written."""
     joined = _joined_results(spark, data_dir).select(*JOINED_RESULT_COLUMNS)
     path = f"{run_folder(spark)}/exports/check_results"
     export.export_csv(joined, path)
@@ -444,50 +509,62 @@ def _joined_runs(spark, data_dir, columns=None):
 
 
 def job_run_state(spark, data_dir):
+    """Current state of every job run, folded from the run log's snapshots."""
     return run_state(_read(spark, data_dir, "job_runs"))
 
 
 def job_last_run(spark, data_dir):
+    """Stored jobs with the end time of their latest run."""
     return reports.job_last_run(_read(spark, data_dir, "cleaning_jobs"), _read(spark, data_dir, "job_runs"))
 
 
 def job_counts(spark, data_dir):
+    """Stored jobs: all, active and scheduled."""
     return reports.job_counts(_read(spark, data_dir, "cleaning_jobs"))
 
 
 def job_history(spark, data_dir):
+    """The 100 latest job runs with their job's name."""
     return reports.job_history(_read(spark, data_dir, "job_runs"), _read(spark, data_dir, "cleaning_jobs"), 100)
 
 
 def job_kpis(spark, data_dir):
+    """Run counts, success share, mean duration and rows processed."""
     return reports.job_kpis(_joined_runs(spark, data_dir, ["execution_time_seconds", "rows_processed"]))
 
 
 def job_status_distribution(spark, data_dir):
+    """Joined job runs per final status."""
     return reports.job_status_distribution(_joined_runs(spark, data_dir, []))
 
 
 def executions_by_job(spark, data_dir):
+    """Joined job runs per job name."""
     return reports.executions_by_job(_joined_runs(spark, data_dir, []))
 
 
 def recent_jobs(spark, data_dir):
+    """The ten latest job runs in short form."""
     return reports.recent_jobs(_read(spark, data_dir, "job_runs"), _read(spark, data_dir, "cleaning_jobs"), 10)
 
 
 def job_success_rate(spark, data_dir):
+    """Share of runs started in the last seven days that succeeded."""
     return reports.job_success_rate(_read(spark, data_dir, "job_runs"), REPORT_AS_OF, 7)
 
 
 def job_daily_trend(spark, data_dir):
+    """Job runs per start day and status over the last seven days."""
     return reports.job_daily_trend(_read(spark, data_dir, "job_runs"), REPORT_AS_OF, 7)
 
 
 def job_duration_stats(spark, data_dir):
+    """Per job: runs, successes, median and 95th percentile run time."""
     return reports.job_duration_stats(_joined_runs(spark, data_dir, ["execution_time_seconds"]))
 
 
 def export_job_history_csv(spark, data_dir):
+    """Write the job run history with job names as CSV and return what was written."""
     history = _joined_runs(spark, data_dir).select(*HISTORY_COLUMNS)
     path = f"{run_folder(spark)}/exports/job_history"
     export.export_csv(history, path)
@@ -495,6 +572,7 @@ def export_job_history_csv(spark, data_dir):
 
 
 def dashboard_kpis(spark, data_dir):
+    """Headline figures: tables profiled, checks in the last day, active jobs, job success rate."""
     return reports.dashboard_kpis(_read(spark, data_dir, "profile_store"), _read(spark, data_dir, "check_results"),
                                   _read(spark, data_dir, "cleaning_jobs"), _read(spark, data_dir, "job_runs"),
                                   REPORT_AS_OF)
@@ -503,18 +581,22 @@ def dashboard_kpis(spark, data_dir):
 # -- business tables and inventory ---------------------------------------------------------------
 
 def customer_summary(spark, data_dir):
+    """Customers per country and status: count, mean and total lifetime value."""
     return reports.customer_summary(_read(spark, data_dir, "customer_records"))
 
 
 def product_inventory(spark, data_dir):
+    """Active products per category: count, stock, mean price and stock value."""
     return reports.product_inventory(_read(spark, data_dir, "product_catalog"))
 
 
 def table_row_counts(spark, data_dir):
+    """Row count of every workload table."""
     return inventory.table_row_counts({t: _read(spark, data_dir, t) for t in WORKLOAD_TABLES})
 
 
 def table_inventory(spark, data_dir):
+    """Row count, stored size and creation time of the workload tables."""
     return inventory.table_inventory(spark, {t: _path(data_dir, t) for t in WORKLOAD_TABLES}, n=20)
 
 

@@ -166,6 +166,7 @@ def _run_folder(spark: SparkSession, name: str) -> str:
 
 
 def stream_check_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the result log and return the maintained counts per day and status."""
     folder = _run_folder(spark, "check_trend")
     q = stream_check_trend(spark, _stream_path(data_dir, "check_results"), f"{folder}/table",
                            f"{folder}/checkpoint")
@@ -174,6 +175,7 @@ def stream_check_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_job_run_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the run log and return the maintained state of every run."""
     folder = _run_folder(spark, "run_state")
     q = stream_run_states(spark, _stream_path(data_dir, "job_runs"), f"{folder}/table",
                           f"{folder}/checkpoint")
@@ -182,6 +184,7 @@ def stream_job_run_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_order_upsert_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the raw order rows and return the maintained newest version of every order."""
     folder = _run_folder(spark, "order_upsert")
     q = stream_order_upsert(spark, _stream_path(data_dir, "raw_orders"), f"{folder}/table",
                             f"{folder}/set_aside", f"{folder}/checkpoint")
