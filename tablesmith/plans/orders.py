@@ -2,8 +2,8 @@
 
 * ``upsert_orders`` merges raw order rows into a clean orders table keyed by
   ``order_id``, keeping the newest delivered version (``ingested_at``); rows
-  without an id are set aside. Reruns over the same input leave the table
-  unchanged.
+  without an id are set aside. Each load writes only its own rows; reruns over
+  the same input leave the table unchanged.
 * ``load_typed_orders`` turns raw rows into typed rows (dates and prices parsed
   from text, missing quantities defaulted) and sets aside rows whose date text
   is unreadable, with their raw values, for inspection.
@@ -11,13 +11,15 @@
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablesmith.functions.text import decimal_text_value, strict_iso_date
-from tablesmith.operators.upsert import merge_latest, split_null_keys
+from tablesmith.operators.upsert import latest_per_key, split_null_keys
+from tablesmith.streaming.changelog import ChangelogTable
 from tablesmith.sources.tables import TableStore
 
 TYPED_ORDER_COLUMNS = ["order_id", "customer_id", "product_id", "order_date", "quantity", "price",
@@ -30,18 +32,39 @@ class LoadResult:
     set_aside: DataFrame
 
 
-def upsert_orders(store: TableStore, raw: DataFrame, target: str, set_aside: str) -> LoadResult:
-    """Merge ``raw`` into ``target`` (newer ``ingested_at`` wins) and append rows
-    with a NULL ``order_id`` to the ``set_aside`` table."""
-    keyed, unkeyed = split_null_keys(raw, "order_id")
-    current = store.read(target) if store.exists(target) else None
-    merged = merge_latest(current, keyed, "order_id", "ingested_at")
-    path = store.replace(merged, target)
-    previous = store.read(set_aside) if store.exists(set_aside) else None
-    aside_all = (unkeyed if previous is None else previous.unionByName(unkeyed)).distinct()
-    aside_path = store.replace(aside_all, set_aside)
+def _ddl(df: DataFrame) -> str:
+    return ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in df.schema.fields)
+
+
+def upsert_orders(store: TableStore, raw: DataFrame, target: str, set_aside: str,
+                  compact_every: int | None = 20) -> LoadResult:
+    """Merge ``raw`` into the clean orders table ``target`` (newer ``ingested_at``
+    wins) and add rows with a NULL ``order_id`` to ``set_aside``.
+
+    The table is a changelog under the store's folder: each load writes only its
+    own rows, folded to one per order, so a load costs the size of the load, not
+    of the table. Reading folds the latest snapshot with newer loads; every
+    ``compact_every`` loads the changelog is folded into a new snapshot. Because
+    the fold is idempotent, loading the same rows again (a rerun after a stop)
+    leaves the table unchanged.
+    """
     spark = store.spark
-    return LoadResult(spark.read.parquet(path), spark.read.parquet(aside_path))
+    if not store.write_dir:
+        raise ValueError("this table store has no write_dir")
+    keyed, unkeyed = split_null_keys(raw, "order_id")
+    table = ChangelogTable(spark, f"{store.write_dir}/{target}", _ddl(raw), _latest_order)
+    batch_id = table.next_batch_id()
+    table.write_batch(_latest_order(keyed), batch_id)
+    aside_root = f"{store.write_dir}/{set_aside}"
+    unkeyed.write.mode("errorifexists").parquet(f"{aside_root}/batch_id={batch_id}/attempt_id={uuid.uuid4().hex}")
+    if compact_every and (batch_id + 1) % compact_every == 0:
+        table.compact()
+    aside = spark.read.parquet(aside_root).drop("batch_id", "attempt_id").distinct()
+    return LoadResult(table.current(), aside)
+
+
+def _latest_order(df: DataFrame) -> DataFrame:
+    return latest_per_key(df, "order_id", "ingested_at")
 
 
 def typed_orders(raw: DataFrame) -> tuple[DataFrame, DataFrame]:

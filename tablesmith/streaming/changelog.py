@@ -43,6 +43,16 @@ class ChangelogTable:
     def changes_path(self) -> str:
         return f"{self.path}/changes"
 
+    def next_batch_id(self) -> int:
+        """One more than the highest batch written so far (0 for a new table),
+        read off the file listing; for callers that append batches themselves."""
+        try:
+            files = self.spark.read.parquet(self.changes_path).inputFiles()
+        except AnalysisException:
+            return 0
+        ids = [int(seg.split("=", 1)[1]) for f in files for seg in f.split("/") if seg.startswith("batch_id=")]
+        return max(ids) + 1 if ids else 0
+
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         """``foreachBatch`` sink: append this batch's rows as a new attempt."""
         target = f"{self.changes_path}/batch_id={batch_id}/attempt_id={uuid.uuid4().hex}"

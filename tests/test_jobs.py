@@ -118,12 +118,15 @@ def test_upsert_orders_is_rerunnable(spark, store):
                                    (None, "2025-01-02", 1, "1.00", t(2025, 1, 3))], ORDER_SCHEMA)
     later = spark.createDataFrame([(1, "2025-01-01", 5, "1.00", t(2025, 1, 5)), (1, "2025-01-01", 9, "1.00", t(2024, 12, 1))],
                                   ORDER_SCHEMA)
-    orders.upsert_orders(store, first, "clean", "aside")
-    res = orders.upsert_orders(store, later, "clean", "aside")
+    orders.upsert_orders(store, first, "clean", "aside", compact_every=2)
+    res = orders.upsert_orders(store, later, "clean", "aside", compact_every=2)  # compacts here
     assert {r["order_id"]: r["quantity"] for r in res.table.collect()} == {1: 5, 2: 2}
-    again = orders.upsert_orders(store, later, "clean", "aside")
+    again = orders.upsert_orders(store, later, "clean", "aside", compact_every=2)
     assert rows_of(again.table) == rows_of(res.table)
     assert again.set_aside.count() == 1
+    older = spark.createDataFrame([(2, "2025-01-02", 7, "1.00", t(2024, 1, 1))], ORDER_SCHEMA)
+    final = orders.upsert_orders(store, older, "clean", "aside", compact_every=2)
+    assert {r["order_id"]: r["quantity"] for r in final.table.collect()} == {1: 5, 2: 2}
 
 
 def test_email_dedup_keeps_smallest_id(spark, store):
