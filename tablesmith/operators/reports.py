@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablesmith.functions.numbers import exact_mean, round_half_up, share
+from tablesmith.sources.logs import PARTITION_COLUMN
 from tablesmith.operators.joins import bounded_broadcast
 from tablesmith.operators.latest import greatest_per_group
 from tablesmith.operators.topk import top_rows_for_keys
@@ -23,8 +24,18 @@ from tablesmith.operators.run_log import (
 )
 
 
-def _since(as_of: _dt.datetime, **delta) -> F.Column:
-    return F.lit(as_of - _dt.timedelta(**delta)).cast("timestamp_ntz")
+def _at_or_after(df: DataFrame, time_column: str, as_of: _dt.datetime, **delta) -> DataFrame:
+    """Rows with ``time_column`` at or after ``as_of`` minus ``delta``.
+
+    Logs written by this library are partitioned by ``log_date``; when that
+    column is present the same bound is applied to it, so whole day folders
+    are skipped instead of being scanned.
+    """
+    bound = as_of - _dt.timedelta(**delta)
+    out = df.where(F.col(time_column) >= F.lit(bound).cast("timestamp_ntz"))
+    if PARTITION_COLUMN in df.columns:
+        out = out.where(F.col(PARTITION_COLUMN) >= F.lit(bound.date()))
+    return out
 
 
 # -- quality results -------------------------------------------------------------
@@ -88,13 +99,13 @@ def check_severity_distribution(joined: DataFrame) -> DataFrame:
 
 def checks_last_24h(results: DataFrame, as_of: _dt.datetime) -> DataFrame:
     """Distinct results logged at or after ``as_of`` minus one day (orphans included)."""
-    recent = results.where(F.col("execution_time") >= _since(as_of, days=1))
+    recent = _at_or_after(results, "execution_time", as_of, days=1)
     return recent.agg(F.count_distinct("result_id").alias("result_count"))
 
 
 def check_daily_trend(results: DataFrame, as_of: _dt.datetime, days: int = 7) -> DataFrame:
     """Distinct results per calendar day and status since ``as_of`` minus ``days``."""
-    recent = results.where(F.col("execution_time") >= _since(as_of, days=days))
+    recent = _at_or_after(results, "execution_time", as_of, days=days)
     return (recent.groupBy(F.to_date("execution_time").alias("check_date"), "status")
             .agg(F.count_distinct("result_id").alias("result_count")))
 
@@ -208,7 +219,7 @@ def executions_by_job(joined: DataFrame) -> DataFrame:
 def _recent_runs(runs: DataFrame, as_of: _dt.datetime, days: int) -> DataFrame:
     # A run's start time is the same in all its snapshots, so the time filter can
     # run before the fold and reach the scan.
-    return run_state(runs.where(F.col("started_at") >= _since(as_of, days=days)), ["started_at"])
+    return run_state(_at_or_after(runs, "started_at", as_of, days=days), ["started_at"])
 
 
 def job_success_rate(runs: DataFrame, as_of: _dt.datetime, days: int = 7) -> DataFrame:

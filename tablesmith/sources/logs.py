@@ -23,15 +23,18 @@ def append_log(df: DataFrame, path: str, time_column: str) -> None:
      .write.mode("append").partitionBy(PARTITION_COLUMN).parquet(path))
 
 
-def read_log(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """Read a log without its partition column; an absent log reads as empty."""
+def read_log(spark: SparkSession, path: str, schema: str | None = None,
+             with_partition: bool = False) -> DataFrame:
+    """Read a log; an absent log reads as empty. The ``log_date`` partition
+    column is dropped unless ``with_partition`` (trailing-window reports use it
+    to skip old day folders)."""
     try:
         df = spark.read.parquet(path)
     except AnalysisException:
         if schema is None:
             raise
         return spark.createDataFrame([], schema)
-    return df.drop(PARTITION_COLUMN)
+    return df if with_partition else df.drop(PARTITION_COLUMN)
 
 
 def append_results(df: DataFrame, path: str, id_column: str, time_column: str, as_of) -> DataFrame:

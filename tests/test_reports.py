@@ -110,3 +110,20 @@ def test_job_duration_stats_match_brute_force(spark, data_root):
             # the smallest value with at least a share q of the values at or below it
             expected = values[max(math.ceil(q * len(values)) - 1, 0)] if values else None
             assert row[name] == expected, (job_id, name)
+
+
+def test_trailing_reports_prune_day_folders(spark, scratch):
+    from tablesmith.sources.logs import append_log, read_log
+    from tests.plan_text import plan_text
+
+    # made-up result log spread over three days
+    results = spark.createDataFrame([
+        ("a", "c", T(2025, 6, 28, 5), "PASSED", 1, 0, 0.0, None),
+        ("b", "c", T(2025, 6, 30, 5), "FAILED", 1, 1, 100.0, None),
+        ("c", "c", T(2025, 6, 30, 23), "PASSED", 1, 0, 0.0, None),
+    ], RESULT)
+    append_log(results, scratch + "/log", "execution_time")
+    log = read_log(spark, scratch + "/log", with_partition=True)
+    report = reports.checks_last_24h(log, T(2025, 7, 1))
+    assert report.first()["result_count"] == 2
+    assert "PartitionFilters: [isnotnull(log_date" in plan_text(report)
