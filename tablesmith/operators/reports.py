@@ -237,18 +237,23 @@ def job_daily_trend(runs: DataFrame, as_of: _dt.datetime, days: int = 7) -> Data
 
 def dashboard_kpis(profiles: DataFrame, results: DataFrame, jobs: DataFrame, runs: DataFrame,
                    as_of: _dt.datetime) -> DataFrame:
-    """One row of headline figures. The four parts are one-row aggregates joined
-    on a constant key."""
-    parts = [
-        profiles.agg(F.count_distinct("table_name").alias("tables_profiled")),
-        checks_last_24h(results, as_of).withColumnRenamed("result_count", "checks_last_24h"),
-        jobs.agg(F.count_if(F.col("is_active")).alias("active_jobs")),
-        job_success_rate(runs, as_of, 7).withColumnRenamed("success_rate", "job_success_rate"),
-    ]
-    out = parts[0].withColumn("_one", F.lit(1))
-    for p in parts[1:]:
-        out = out.join(F.broadcast(p.withColumn("_one", F.lit(1))), "_one")
-    return out.select("tables_profiled", "checks_last_24h", "active_jobs", "job_success_rate")
+    """One row of headline figures. Each figure is a one-row aggregate; they are
+    stacked (each row filling its own column) and collapsed with ``max``, so no
+    join is needed."""
+    figures = {
+        "tables_profiled": profiles.agg(F.count_distinct("table_name").alias("v")),
+        "checks_last_24h": checks_last_24h(results, as_of).select(F.col("result_count").alias("v")),
+        "active_jobs": jobs.agg(F.count_if(F.col("is_active")).alias("v")),
+        "job_success_rate": job_success_rate(runs, as_of, 7).select(F.col("success_rate").alias("v")),
+    }
+    types = {"tables_profiled": "bigint", "checks_last_24h": "bigint", "active_jobs": "bigint",
+             "job_success_rate": "double"}
+    stacked = None
+    for name, frame in figures.items():
+        row = frame.select(*[(F.col("v") if other == name else F.lit(None)).cast(types[other]).alias(other)
+                             for other in figures])
+        stacked = row if stacked is None else stacked.unionByName(row)
+    return stacked.agg(*[F.max(name).alias(name) for name in figures])
 
 
 # -- business summaries --------------------------------------------------------------
