@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablesmith.functions.columns import select_by_type as _select_by_type
-from tablesmith.operators import checks, cleaning, profile_store, profiling, reports
+from tablesmith.operators import checks, cleaning, profile_store, profiling, reports, streaks
 from tablesmith.operators.run_log import (
     HISTORY_COLUMNS, JOINED_RESULT_COLUMNS, joined_results, joined_runs, run_state,
 )
@@ -494,6 +494,12 @@ def rule_pass_rates(spark, data_dir):
     return reports.rule_pass_rates(_read(spark, data_dir, "check_rules"), _read(spark, data_dir, "check_results"))
 
 
+def rule_failure_streaks(spark, data_dir):
+    """Every stored rule with its longest and its current run of consecutive failures."""
+    return streaks.rule_failure_streaks(_read(spark, data_dir, "check_rules"),
+                                        _read(spark, data_dir, "check_results"))
+
+
 def export_check_results_csv(spark, data_dir):
     """Write the joined quality log as CSV and return what was written."""
     joined = _joined_results(spark, data_dir).select(*JOINED_RESULT_COLUMNS)

@@ -127,3 +127,43 @@ def test_trailing_reports_prune_day_folders(spark, scratch):
     report = reports.checks_last_24h(log, T(2025, 7, 1))
     assert report.first()["result_count"] == 2
     assert "PartitionFilters: [isnotnull(log_date" in plan_text(report)
+
+
+def _brute_streaks(rows):
+    by_rule = {}
+    for rid, cid, when, status in sorted(set(rows), key=lambda r: (r[1], r[2], r[0])):
+        by_rule.setdefault(cid, []).append(status)
+    out = {}
+    for cid, statuses in by_rule.items():
+        best = run = 0
+        for s in statuses:
+            run = run + 1 if s == "FAILED" else 0
+            best = max(best, run)
+        out[cid] = (len(statuses), best, run)
+    return out
+
+
+def test_failure_streaks_do_not_depend_on_partitioning(spark):
+    import random
+
+    from tablesmith.operators.streaks import failure_streaks
+
+    rng = random.Random(7)
+    rows = []
+    # made-up result log: one busy rule, two quiet ones, some results delivered twice
+    for i in range(3000):
+        cid = "busy" if i % 10 < 8 else ("quiet" if i % 10 == 8 else "rare")
+        status = "FAILED" if rng.random() < (0.7 if cid == "busy" else 0.3) else "PASSED"
+        rows.append((f"r{i:05d}", cid, T(2025, 1, 1) + dt.timedelta(minutes=i // 3), status))
+    rows += rows[100:160]
+    expected = _brute_streaks(rows)
+    df = spark.createDataFrame([(r[0], r[1], r[2], r[3], 1, 0, 0.0, None) for r in rows], RESULT)
+    old = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    try:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "37")
+        for parts in (1, 4, 13):
+            got = {r["check_id"]: (r["result_count"], r["longest_failed_streak"], r["current_failed_streak"])
+                   for r in failure_streaks(df, partitions=parts).collect()}
+            assert got == expected, parts
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", old)
