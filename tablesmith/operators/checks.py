@@ -28,6 +28,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tablesmith.functions.columns import col_of, is_numeric_type
 from tablesmith.functions.numbers import pct
@@ -70,7 +71,10 @@ def rule_problem(df: DataFrame, rule: Rule) -> str | None:
     if rule.check_type not in _MESSAGES:
         return f"unknown check type {rule.check_type!r}"
     if rule.column_name is None:
-        return None if rule.check_type == "UNIQUENESS_CHECK" else "column_name is required"
+        if rule.check_type != "UNIQUENESS_CHECK":
+            return "column_name is required"
+        unorderable = [f.name for f in df.schema.fields if not _groupable(f.dataType)]
+        return f"columns {unorderable} cannot be compared" if unorderable else None
     fields = {f.name: f for f in df.schema.fields}
     if rule.column_name not in fields:
         return f"column {rule.column_name!r} does not exist"
@@ -78,9 +82,21 @@ def rule_problem(df: DataFrame, rule: Rule) -> str | None:
         return f"column {rule.column_name!r} is not numeric"
     if rule.check_type == "PATTERN_CHECK" and rule.pattern is None:
         return "pattern is missing"
+    if rule.check_type in ("DUPLICATE_CHECK", "UNIQUENESS_CHECK") and not _groupable(fields[rule.column_name].dataType):
+        return f"column {rule.column_name!r} cannot be compared"
     return None
 
 
+def _groupable(dtype) -> bool:
+    if isinstance(dtype, (T.MapType, T.VariantType)):
+        return False
+    if isinstance(dtype, T.ArrayType):
+        return _groupable(dtype.elementType)
+    if isinstance(dtype, T.StructType):
+        return all(_groupable(f.dataType) for f in dtype.fields)
+    return True
+
+
 def _failed_expr(rule: Rule) -> Column:
     c = col_of(rule.column_name)
     if rule.check_type == "NULL_CHECK":

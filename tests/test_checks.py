@@ -167,3 +167,10 @@ def test_append_results_stamps_ids_and_time(spark, scratch):
     out = append_results(rows, scratch + "/log", "result_id", "execution_time", when).collect()
     assert len({r["result_id"] for r in out}) == 2 and {r["execution_time"] for r in out} == {when}
     assert read_log(spark, scratch + "/log").count() == 2
+
+
+def test_rules_on_uncomparable_columns_are_reported(spark):
+    df = spark.createDataFrame([({"a": 1}, 1)], "m MAP<STRING,INT>, i INT")
+    assert "cannot be compared" in checks.rule_problem(df, checks.Rule("u", "UNIQUENESS_CHECK", None))
+    assert "cannot be compared" in checks.rule_problem(df, checks.Rule("d", "DUPLICATE_CHECK", "m"))
+    assert checks.rule_problem(df, checks.Rule("n", "NULL_CHECK", "m")) is None
