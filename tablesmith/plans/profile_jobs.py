@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablesmith.operators.profiling import PROFILE_COLUMNS, PROFILE_SCHEMA, profile_table
-from tablesmith.sources.tables import TableStore
+from tablesmith.sources.tables import TableNotFound, TableStore
 
 
 def replace_profile(store: TableStore, profile: DataFrame, table_name: str,
@@ -20,10 +20,10 @@ def replace_profile(store: TableStore, profile: DataFrame, table_name: str,
     data; it is rewritten as a new version, which is atomic for readers.
     """
     spark = store.spark
-    if store.exists(store_table):
-        kept = store.read(store_table).where(~F.col("table_name").eqNullSafe(F.lit(table_name)))
-        kept = kept.select(*PROFILE_COLUMNS)
-    else:
+    try:
+        kept = (store.read(store_table).where(~F.col("table_name").eqNullSafe(F.lit(table_name)))
+                .select(*PROFILE_COLUMNS))
+    except TableNotFound:
         kept = spark.createDataFrame([], PROFILE_SCHEMA)
     path = store.replace(kept.unionByName(profile.select(*PROFILE_COLUMNS)), store_table)
     return spark.read.parquet(path).where(F.col("table_name") == F.lit(table_name))
