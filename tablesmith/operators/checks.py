@@ -37,11 +37,11 @@ from tablesmith.sources.definitions import collect_definitions, validate_check_r
 RESULT_COLUMNS = ["status", "records_checked", "records_failed", "failure_rate", "details"]
 
 _MESSAGES = {
-    "NULL_CHECK": "null values",
-    "DUPLICATE_CHECK": "duplicate values",
-    "RANGE_CHECK": "values out of range",
-    "PATTERN_CHECK": "values not matching the pattern",
-    "UNIQUENESS_CHECK": "non-unique rows",
+    "NULL_CHECK": "rows with no value",
+    "DUPLICATE_CHECK": "rows beyond the first of their value",
+    "RANGE_CHECK": "values outside the allowed range",
+    "PATTERN_CHECK": "values that do not match the pattern",
+    "UNIQUENESS_CHECK": "rows sharing their value with another row",
 }
 
 
@@ -189,8 +189,8 @@ def with_outcome(counts: DataFrame) -> DataFrame:
     """Add status, failure rate and a JSON ``details`` message to rule counts."""
     failed, checked = F.col("records_failed"), F.col("records_checked")
     noun = F.coalesce(F.create_map(*[x for k, v in _MESSAGES.items() for x in (F.lit(k), F.lit(v))])
-                      [F.col("check_type")], F.lit("failing values"))
-    message = F.concat(F.lit("Found "), failed.cast("string"), F.lit(" "), noun)
+                      [F.col("check_type")], F.lit("failing rows"))
+    message = F.concat(failed.cast("string"), F.lit(" "), noun)
     return counts.withColumns({
         "status": F.when(failed == 0, F.lit("PASSED")).otherwise(F.lit("FAILED")),
         "failure_rate": pct(failed, checked),

@@ -3,5 +3,5 @@ WITH c AS (SELECT count(*) AS checked, count(*) - count(DISTINCT email) AS faile
 SELECT CASE WHEN failed = 0 THEN 'PASSED' ELSE 'FAILED' END AS status,
        checked AS records_checked, failed AS records_failed,
        CASE WHEN checked = 0 THEN NULL ELSE (failed * 20000 + checked) // (2 * checked) / 100.0 END AS failure_rate,
-       '{"message":"Found ' || failed || ' duplicate values"}' AS details
+       '{"message":"' || failed || ' rows beyond the first of their value"}' AS details
 FROM c

@@ -3,5 +3,5 @@ WITH c AS (SELECT (SELECT count(*) FROM customer_records) AS checked, (SELECT co
 SELECT CASE WHEN failed = 0 THEN 'PASSED' ELSE 'FAILED' END AS status,
        checked AS records_checked, failed AS records_failed,
        CASE WHEN checked = 0 THEN NULL ELSE (failed * 20000 + checked) // (2 * checked) / 100.0 END AS failure_rate,
-       '{"message":"Found ' || failed || ' non-unique rows"}' AS details
+       '{"message":"' || failed || ' rows sharing their value with another row"}' AS details
 FROM c

@@ -23,7 +23,7 @@ def _emails(spark):
 def test_null_check(spark):
     r = _one(checks.check_null(_emails(spark), "email"))
     assert (r["status"], r["records_checked"], r["records_failed"], r["failure_rate"]) == ("FAILED", 8, 2, 25.0)
-    assert r["details"] == '{"message":"Found 2 null values"}'
+    assert r["details"] == '{"message":"2 rows with no value"}'
 
 
 def test_duplicate_check_counts_every_null(spark):
