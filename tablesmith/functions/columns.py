@@ -52,3 +52,9 @@ def require_columns(df: DataFrame, names) -> None:
     missing = [n for n in names if n not in df.columns]
     if missing:
         raise ValueError(f"unknown column(s): {', '.join(missing)}")
+
+
+def ntz_literal(value) -> Column:
+    """A ``TIMESTAMP_NTZ`` literal with exactly the wall-clock time of a naive
+    ``datetime``, whatever the Python or session time zone."""
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")

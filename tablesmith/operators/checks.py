@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablesmith.functions.columns import col_of, is_numeric_type
+from tablesmith.functions.columns import col_of, is_numeric_type, ntz_literal
 from tablesmith.functions.numbers import pct
 from tablesmith.sources.definitions import collect_definitions, validate_check_rules
 
@@ -251,7 +251,7 @@ def run_quality_checks(df: DataFrame, rules, table_name: str, execution_time) ->
         else:
             runnable.append(rule)
     counts = with_outcome(evaluate_rules(df, runnable))
-    ts = F.lit(execution_time).cast("timestamp_ntz")
+    ts = ntz_literal(execution_time)
     results = counts.select(F.uuid().alias("result_id"), "check_id", F.lit(table_name).alias("table_name"),
                             ts.alias("execution_time"), "status", "records_checked", "records_failed",
                             "failure_rate", "details")

@@ -14,6 +14,8 @@ import datetime as _dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablesmith.functions.columns import ntz_literal
+
 from tablesmith.functions.numbers import exact_mean, round_half_up, share
 from tablesmith.sources.logs import PARTITION_COLUMN
 from tablesmith.operators.joins import bounded_broadcast
@@ -32,7 +34,7 @@ def _at_or_after(df: DataFrame, time_column: str, as_of: _dt.datetime, **delta)
     are skipped instead of being scanned.
     """
     bound = as_of - _dt.timedelta(**delta)
-    out = df.where(F.col(time_column) >= F.lit(bound).cast("timestamp_ntz"))
+    out = df.where(F.col(time_column) >= ntz_literal(bound))
     if PARTITION_COLUMN in df.columns:
         out = out.where(F.col(PARTITION_COLUMN) >= F.lit(bound.date()))
     return out

@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablesmith.functions.columns import col_of, is_numeric_type, require_columns
+from tablesmith.functions.columns import col_of, is_numeric_type, ntz_literal, require_columns
 from tablesmith.operators import cleaning
 from tablesmith.sources.definitions import (
     NULL_STRATEGIES, collect_definitions, validate_cleaning_jobs,
@@ -125,7 +125,7 @@ def _log_row(spark: SparkSession, **values) -> DataFrame:
 def _set_last_run(store: TableStore, jobs_table: str, job_id: str, when: _dt.datetime) -> None:
     jobs = store.read(jobs_table)
     updated = jobs.withColumn(
-        "last_run", F.when(F.col("job_id") == F.lit(job_id), F.lit(when).cast("timestamp_ntz"))
+        "last_run", F.when(F.col("job_id") == F.lit(job_id), ntz_literal(when))
         .otherwise(F.col("last_run")))
     store.replace(updated, jobs_table)
 

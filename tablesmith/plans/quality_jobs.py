@@ -15,6 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablesmith.functions.columns import ntz_literal
+
 from tablesmith.operators.checks import run_quality_checks
 from tablesmith.sources.definitions import collect_definitions, validate_check_rules
 from tablesmith.sources.logs import append_log, read_log
@@ -70,7 +72,7 @@ def run_checks(store: TableStore, rules: DataFrame, result_log: str, table_name:
         for p in parts[1:]:
             rows = rows.unionByName(p)
         append_log(rows.drop("table_name"), result_log, "execution_time")
-    ts = F.lit(execution_time).cast("timestamp_ntz")
+    ts = ntz_literal(execution_time)
     logged = read_log(spark, result_log, RESULT_LOG_SCHEMA).where(F.col("execution_time") == ts)
     names = spark.createDataFrame([(r["check_id"], r["table_name"]) for r in active],
                                   "check_id STRING, table_name STRING")

@@ -13,6 +13,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablesmith.functions.columns import ntz_literal
+
 
 PARTITION_COLUMN = "log_date"
 
@@ -40,7 +42,7 @@ def read_log(spark: SparkSession, path: str, schema: str | None = None,
 def append_results(df: DataFrame, path: str, id_column: str, time_column: str, as_of) -> DataFrame:
     """Stamp each row with a new id and the time ``as_of``, append the rows to the
     log at ``path`` and return the appended rows as stored."""
-    ts = F.lit(as_of).cast("timestamp_ntz")
+    ts = ntz_literal(as_of)
     stamped = df.withColumns({id_column: F.uuid(), time_column: ts})
     append_log(stamped, path, time_column)
     spark = df.sparkSession

@@ -167,3 +167,19 @@ def test_failure_streaks_do_not_depend_on_partitioning(spark):
             assert got == expected, parts
     finally:
         spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", old)
+
+
+def test_reporting_bounds_do_not_depend_on_the_session_time_zone(spark):
+    rows = [_result_row("a", T(2025, 6, 30, 0, 0, 0)), _result_row("b", T(2025, 6, 29, 23, 59, 59))]
+    df = spark.createDataFrame(rows, RESULT)
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("UTC", "America/Los_Angeles", "Asia/Tokyo"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            assert reports.checks_last_24h(df, T(2025, 7, 1)).first()["result_count"] == 1, zone
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def _result_row(rid, when):
+    return (rid, "c", when, "PASSED", 1, 0, 0.0, None)
