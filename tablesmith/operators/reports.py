@@ -258,6 +258,33 @@ def dashboard_kpis(profiles: DataFrame, results: DataFrame, jobs: DataFrame, run
     return stacked.agg(*[F.max(name).alias(name) for name in figures])
 
 
+def table_freshness(profiles: DataFrame, rules: DataFrame, results: DataFrame, jobs: DataFrame,
+                    runs: DataFrame) -> DataFrame:
+    """Per table named by a profile, a rule or a job's source: when it was last
+    profiled, last checked (latest timed result of its rules) and last cleaned
+    (latest end of a successful run of a job reading it); NULL when never.
+
+    Each figure is a grouped ``max`` (repeated log rows do not change a maximum,
+    so no deduplication is needed); the three are stacked and collapsed per
+    table, with definitions joined by size-checked broadcast only.
+    """
+    profiled = profiles.groupBy("table_name").agg(F.max("profiled_at").alias("t"))
+    checked = (results.where(F.col("execution_time").isNotNull())
+               .join(bounded_broadcast(rules.select("check_id", "table_name")), "check_id", "inner")
+               .groupBy("table_name").agg(F.max("execution_time").alias("t")))
+    cleaned = (runs.where(F.col("status") == "SUCCESS")
+               .join(bounded_broadcast(jobs.select("job_id", F.col("source_table").alias("table_name"))),
+                     "job_id", "inner")
+               .groupBy("table_name").agg(F.max("completed_at").alias("t")))
+    names = ["last_profiled_at", "last_checked_at", "last_cleaned_at"]
+    stacked = None
+    for name, frame in zip(names, (profiled, checked, cleaned)):
+        row = frame.select("table_name", *[(F.col("t") if other == name else F.lit(None))
+                                           .cast("timestamp_ntz").alias(other) for other in names])
+        stacked = row if stacked is None else stacked.unionByName(row)
+    return stacked.groupBy("table_name").agg(*[F.max(n).alias(n) for n in names])
+
+
 # -- business summaries --------------------------------------------------------------
 
 def customer_summary(customers: DataFrame) -> DataFrame:

@@ -577,6 +577,13 @@ def export_job_history_csv(spark, data_dir):
     return export.read_csv(spark, path, history.schema)
 
 
+def table_freshness(spark, data_dir):
+    """Per table: when it was last profiled, checked and successfully cleaned."""
+    return reports.table_freshness(_read(spark, data_dir, "profile_store"), _read(spark, data_dir, "check_rules"),
+                                   _read(spark, data_dir, "check_results"), _read(spark, data_dir, "cleaning_jobs"),
+                                   _read(spark, data_dir, "job_runs"))
+
+
 def dashboard_kpis(spark, data_dir):
     """Headline figures: tables profiled, checks in the last day, active jobs, job success rate."""
     return reports.dashboard_kpis(_read(spark, data_dir, "profile_store"), _read(spark, data_dir, "check_results"),
