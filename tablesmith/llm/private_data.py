@@ -141,32 +141,39 @@ def _terms_near_items(marked: DataFrame, rule: Disclosure) -> DataFrame:
 
 
 def revealing_terms(documents: DataFrame, near: DataFrame, rule: Disclosure) -> DataFrame:
-    """Pairs of ``item`` and ``term`` with the share of the item's information that the term reveals.
+    """Pairs of ``item`` and ``term`` where the term reveals at least the share ``generalise`` of the item.
 
     Copies of a passage are no evidence: only different surroundings count for a
-    pair, while every text with the term counts against it.
+    pair, while every text with the term counts against it. Terms that are too common
+    beside the items alone are settled before the corpus is counted.
     """
+    texts = documents.count()
+
+    def revealed(term_texts: str) -> Column:
+        spread = F.greatest(F.col(term_texts) / F.col("together"), F.lit(1.0))
+        return F.when(F.col("item_texts") < texts, 1 - F.log(spread) / F.log(F.lit(float(texts)) / F.col("item_texts")))
+
+    items = near.groupBy("item").agg(F.countDistinct("context").alias("item_texts"))
+    at_least = near.groupBy("term").agg(F.countDistinct("doc_id", "text_hash").alias("at_least"))
     pairs = (near.groupBy("item", "term")
-             .agg(F.countDistinct("context").alias("together"), F.count_distinct("doc_id", "text_hash", "start").alias("seen"))
+             .agg(F.countDistinct("context").alias("together"), F.countDistinct("doc_id", "text_hash", "start").alias("seen"))
              .where((F.col("together") >= rule.least_contexts) & (F.col("together") >= rule.least_fresh * F.col("seen")))
-             .select("item", "term", "together").checkpoint())
-    items = near.groupBy("item").agg(F.countDistinct("context").alias("item_texts"))
+             .join(items, "item").join(at_least, "term").where(revealed("at_least") >= rule.generalise)
+             .select("item", "term", "together", "item_texts").checkpoint())
     terms = pairs.select("term").distinct()
     words = documents.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))).alias("term"))
     if pairs.count() <= BROADCAST_ROWS:  # terms have a bounded length, so this bounds the bytes too
         counts = words.join(F.broadcast(terms), "term", "left_semi").groupBy("term").agg(F.count("*").alias("term_texts"))
     else:
         counts = words.groupBy("term").agg(F.count("*").alias("term_texts")).join(terms, "term", "left_semi")
-    total = documents.agg(F.count("*").alias("texts"))
-    share = 1 - F.log(F.greatest(F.col("term_texts") / F.col("together"), F.lit(1.0))) / F.log(F.col("texts") / F.col("item_texts"))
-    return (pairs.join(counts, "term").join(items, "item").crossJoin(F.broadcast(total))
-            .where(F.col("texts") > F.col("item_texts")).select("item", "term", share.alias("revealed")))
+    return (pairs.join(counts, "term").select("item", "term", revealed("term_texts").alias("revealed"))
+            .where(F.col("revealed") >= rule.generalise))
 
 
 def _term_spans(documents: DataFrame, marked: DataFrame, rule: Disclosure) -> DataFrame:
     """By row (``doc_id``, ``text_hash``): spans of the terms to generalise and to remove."""
     near = _terms_near_items(marked, rule).checkpoint()
-    found = near.join(revealing_terms(documents, near, rule).where(F.col("revealed") >= rule.generalise), ["item", "term"])
+    found = near.join(revealing_terms(documents, near, rule), ["item", "term"])
     kind = F.when(F.col("revealed") >= rule.remove, "removed").otherwise("generalised")
     label = F.when(F.col("coded"), "[CODE]").when(F.col("named"), "[NAME]").otherwise("[TERM]")
     spans = found.groupBy("doc_id", "text_hash", "start", "end").agg(F.max(kind).alias("kind"), F.max(label).alias("label"))

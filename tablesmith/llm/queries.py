@@ -7,11 +7,13 @@ Tokenizer files are read from the folder in the environment variable ``TOKENIZER
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablesmith.llm import language_id, packing, private_data, simhash
+from tablesmith.llm import language_id, packing, piece_bpe, private_data, simhash, warc
+from tablesmith.session import shared_folder
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -51,3 +53,18 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Into which training sequences do the documents go?"""
     return packing.pack_documents(_table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"))
+
+
+def piece_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How does the SentencePiece model encode each document, and does decoding give it back?"""
+    return piece_bpe.encoding_digests(_table(spark, data_dir, "documents"), tokenizer_file("piece_bpe_32k.model"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages to web archives in the shared folder and list the records read back."""
+    folder = f"{shared_folder(spark)}/tablesmith/warc-{uuid.uuid4().hex}"
+    warc.archive_pages(_table(spark, data_dir, "pages"), folder, "2025-01-01T00:00:00Z")
+    page = lambda name: F.regexp_extract(name, "([0-9-]+)$", 1).cast("long")
+    return warc.read_archives(spark, folder).select(
+        page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        F.when(F.col("refers_to").isNotNull(), page("refers_to")).alias("refers_to"))
