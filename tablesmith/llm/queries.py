@@ -12,7 +12,8 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablesmith.llm import language_id, packing, piece_bpe, private_data, simhash, warc
+from tablesmith.llm import (language_id, main_text, nearest, packing, piece_bpe, private_data, simhash, token_rollup,
+                            vector_dedup, warc)
 from tablesmith.session import shared_folder
 
 
@@ -68,3 +69,26 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return warc.read_archives(spark, folder).select(
         page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
         F.when(F.col("refers_to").isNotNull(), page("refers_to")).alias("refers_to"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which five vectors are nearest to each fiftieth one?"""
+    return nearest.nearest_neighbours(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which embeddings are near copies of each other?"""
+    return vector_dedup.vector_near_duplicates(_table(spark, data_dir, "embeddings"), threshold=0.95)
+
+
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What does each web page say, without what surrounds its article?"""
+    return main_text.extract_main_text(_table(spark, data_dir, "pages"))
+
+
+def token_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many tokens does the corpus hold by source and language?"""
+    counts = token_rollup.count_tokens(_table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"))
+    rollup = token_rollup.TokenRollup(spark, f"{shared_folder(spark)}/tablesmith/tokens-{uuid.uuid4().hex}")
+    rollup.commit("documents", token_rollup.signed_changes(added=counts))
+    return rollup.totals()
