@@ -125,10 +125,10 @@ def _written(row, date: str) -> bytes:
     return VERSION + b"\r\n" + lines.encode() + b"\r\n" + block + b"\r\n\r\n"
 
 
-def write_archives(records: DataFrame, path: str, dictionary: bytes, date: str, archives: int) -> None:
-    """Write ``records`` (columns as in ``RECORD``) to about ``archives`` files in the new folder ``path``.
+def write_archives(records: DataFrame, path: str, dictionary: bytes, date: str) -> None:
+    """Write ``records`` (columns as in ``RECORD``) to the new folder ``path``, an archive for each partition.
 
-    ``payload`` may be null for revisits. Records are dealt out evenly, whatever they hold.
+    ``payload`` may be null for revisits.
     """
     def compress(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = zstandard.ZstdCompressionDict(dictionary)
@@ -138,7 +138,7 @@ def write_archives(records: DataFrame, path: str, dictionary: bytes, date: str,
         for batch in batches:
             yield pd.DataFrame({"frame": [writer.compress(_written(row, date)) for row in batch.itertuples()]})
 
-    (records.repartition(archives, F.xxhash64("record_id")).mapInPandas(compress, "frame binary")
+    (records.mapInPandas(compress, "frame binary")
      .select(F.col("frame").cast("string").alias("value"))
      .write.option("lineSep", SEPARATOR).option("compression", "none").text(path))
 
@@ -223,8 +223,10 @@ def archive_pages(pages: DataFrame, path: str, date: str, least_revisit_bytes: i
                 .select(F.col("page_id").alias("again"), "stored"))
     name = lambda c: F.concat(F.lit("urn:page:"), c)
     revisit = F.col("stored").isNotNull()
-    records = records.join(revisits, F.col("page_id") == F.col("again"), "left").select(
+    archives = max(1, -(-pages.count() // pages_per_archive))
+    # Payloads move once: to their archive, where the marks of revisits join them.
+    records = records.repartition(archives, "page_id").join(revisits, F.col("page_id") == F.col("again"), "left").select(
         name("page_id").alias("record_id"), F.when(revisit, "revisit").otherwise("response").alias("record_type"),
         F.col("url").alias("target_uri"), name("stored").alias("refers_to"), "payload_digest", "payload_bytes",
         F.when(~revisit, F.col("payload")).alias("payload"))
-    write_archives(records, path, dictionary, date, max(1, -(-pages.count() // pages_per_archive)))
+    write_archives(records, path, dictionary, date)
