@@ -23,9 +23,11 @@ from tablesmith.session import shared_folder
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents in which no language can be told, and set ``lang`` to the language found."""
-    others = [c for c in docs.columns if c not in ("lang", "text")]
-    found = queries.with_language(docs, *others, "text").where(F.col("lang_pred") != UNKNOWN)
-    return found.withColumn("lang", F.col("lang_pred")).select(docs.columns)
+    # Under names of their own, columns can't clash with those of the prediction.
+    held = {name: f"held_{at}" for at, name in enumerate(docs.columns)}
+    found = queries.with_language(docs, *[docs[name].alias(own) for name, own in held.items()])
+    return (found.where(F.col("lang_pred") != UNKNOWN)
+            .select(*[F.col("lang_pred" if name == "lang" else own).alias(name) for name, own in held.items()]))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

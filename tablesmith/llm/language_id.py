@@ -14,7 +14,7 @@ from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -93,16 +93,17 @@ def learn_profiles(labelled: DataFrame, per_language: int = 3000) -> dict[str, n
     share = F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, per_language / n))])
     drawn = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000)
 
-    def bundle(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}
-        for frame in frames:
-            for text, lang in zip(frame["text"], frame["lang"]):
+        for batch in batches:
+            for text, lang in zip(batch.column("text").to_pylist(), batch.column("lang").to_pylist()):
                 vector = text_vector(text)
                 if vector is not None:
                     sums[lang] = sums.get(lang, 0) + vector.astype(np.float64)
-        yield pd.DataFrame({"lang": list(sums), "vector": list(sums.values())})
+        vectors = pa.array([v.tolist() for v in sums.values()], pa.list_(pa.float64()))
+        yield pa.RecordBatch.from_arrays([pa.array(sums, pa.string()), vectors], ["lang", "vector"])
 
-    places = (drawn.select("text", "lang").mapInPandas(bundle, "lang string, vector array<double>")
+    places = (drawn.select("text", "lang").mapInArrow(bundle, "lang string, vector array<double>")
               .select("lang", F.posexplode("vector").alias("place", "value"))
               .groupBy("lang", "place").agg(F.sum("value").alias("value")).toPandas())
     return {lang: rows.sort_values("place")["value"].to_numpy() for lang, rows in places.groupby("lang")}
@@ -121,10 +122,10 @@ def predict_language(documents: DataFrame, profiles: dict[str, np.ndarray], *kee
     if {"lang_pred", "score"} & {c.lower() for c in kept.columns}:
         raise ValueError("the columns to keep include lang_pred or score")
 
-    def predict(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
+    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
             best = []
-            for text in frame.pop("_text"):
+            for text in batch.column(batch.num_columns - 1).to_pylist():
                 vector = text_vector(text) if matrix is not None else None
                 norm = 0 if vector is None else np.linalg.norm(vector)
                 if not norm:
@@ -133,9 +134,9 @@ def predict_language(documents: DataFrame, profiles: dict[str, np.ndarray], *kee
                 near = matrix @ vector / norm
                 at = int(near.argmax())
                 best.append((names[at], float(min(1.0, max(0.0, near[at])))))
-            frame["lang_pred"], frame["score"] = [b[0] for b in best], [b[1] for b in best]
-            yield frame
+            found = [pa.array([b[0] for b in best], pa.string()), pa.array([b[1] for b in best], pa.float64())]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *found], [*batch.schema.names[:-1], "lang_pred", "score"])
 
     schema = ", ".join(f"`{f.name.replace('`', '``')}` {f.dataType.simpleString()}" for f in kept.schema)
     return (documents.select(*keep, F.col("text").alias("_text"))
-            .mapInPandas(predict, f"{schema}, lang_pred string, score double"))
+            .mapInArrow(predict, f"{schema}, lang_pred string, score double"))

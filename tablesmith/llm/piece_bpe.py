@@ -12,11 +12,11 @@ from __future__ import annotations
 import hashlib
 import math
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import ahocorasick
-import pandas as pd
+import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 SPACE = "▁"
 # Pieces hold space marks at their start only, so no merge crosses these cuts.
 CHUNK = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+TEXTS_AT_ONCE = 500
 CACHED_CHUNKS, CACHED_PAIRS, CACHED_CHARS = 300_000, 500_000, 48
 
 
@@ -141,7 +142,8 @@ def encode_documents(documents: DataFrame, model_file: str) -> DataFrame:
     Takes ``doc_id`` and ``text``; returns ``doc_id``, ``ids`` and ``decoded``. Repeated
     rows give repeated results; other columns are ignored.
     """
-    return _encoded(documents, model_file, "ids array<int>, decoded string", lambda ids, text: (ids, text))
+    return _encoded(documents, model_file, {"ids": pa.list_(pa.int32()), "decoded": pa.string()},
+                    "ids array<int>, decoded string", lambda ids, text: (ids, text))
 
 
 def encoding_digests(documents: DataFrame, model_file: str) -> DataFrame:
@@ -150,19 +152,20 @@ def encoding_digests(documents: DataFrame, model_file: str) -> DataFrame:
         return (len(ids), hashlib.sha256(" ".join(map(str, ids)).encode()).hexdigest(),
                 hashlib.sha256(text.encode()).hexdigest())
 
-    return _encoded(documents, model_file, "n_tokens long, ids_sha256 string, decoded_sha256 string", digest)
+    return _encoded(documents, model_file, {"n_tokens": pa.int64(), "ids_sha256": pa.string(), "decoded_sha256": pa.string()},
+                    "n_tokens long, ids_sha256 string, decoded_sha256 string", digest)
 
 
-def _encoded(documents: DataFrame, model_file: str, schema: str, result) -> DataFrame:
-    names = [c.split(" ")[0] for c in schema.split(", ")]
-
-    def encode(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _encoded(documents: DataFrame, model_file: str, columns: dict[str, pa.DataType], schema: str,
+             result: Callable[[list[int], str], tuple]) -> DataFrame:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = load(model_file)
-        for frame in frames:
-            rows = []
-            for text in frame["text"]:
-                ids = model.encode(text or "")
-                rows.append(result(ids, model.decode(ids)))
-            yield pd.DataFrame(rows, columns=names).assign(doc_id=frame["doc_id"].to_numpy())
-
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInPandas(encode, f"{schema}, doc_id long").select("doc_id", *names)
+        for whole in batches:
+            for at in range(0, whole.num_rows, TEXTS_AT_ONCE):
+                batch = whole.slice(at, TEXTS_AT_ONCE)
+                encoded = [model.encode(t or "") for t in batch.column("text").to_pylist()]
+                rows = [result(ids, model.decode(ids)) for ids in encoded]
+                found = [pa.array([r[i] for r in rows], kind) for i, kind in enumerate(columns.values())]
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *found], ["doc_id", *columns])
+
+    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, f"doc_id long, {schema}")

@@ -20,6 +20,7 @@ from itertools import combinations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -60,13 +61,13 @@ def fingerprint(text: bytes | None, shingle_words: int) -> int:
 
 def fingerprints(documents: DataFrame, shingle_words: int) -> DataFrame:
     """``doc_id`` and ``bits`` (the fingerprint as a signed long) of every row."""
-    def score(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            yield pd.DataFrame({"doc_id": frame["doc_id"],
-                                "bits": [fingerprint(t, shingle_words) for t in frame["text"]]})
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bits = pa.array((fingerprint(t, shingle_words) for t in batch.column("text").to_pylist()), pa.int64())
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), bits], ["doc_id", "bits"])
 
     return (documents.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
-            .mapInPandas(score, "doc_id long, bits long"))
+            .mapInArrow(score, "doc_id long, bits long"))
 
 
 @cache
