@@ -35,6 +35,18 @@ def round_half_up(x: Column, places: int) -> Column:
     return F.round(x, places)
 
 
+def mean_of_hundredths(c: Column) -> Column:
+    """Mean of doubles that hold two decimal places, rounded half up to two places.
+
+    Whole hundredths are summed and divided as integers, so a mean of exactly
+    49.755 gives 49.76; NULL without values.
+    """
+    n = F.count(c)
+    total = F.sum(F.round(c * 100).try_cast("long"))
+    mean = F.call_function("div", total * 2 + n, n * 2).cast("double") / 100
+    return F.when(n > 0, mean)
+
+
 def exact_mean(c: Column, dtype) -> Column:
     """Mean as a double; decimal columns are summed exactly before one division.
 

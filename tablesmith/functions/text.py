@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # A plain decimal number: optional sign, digits, optional point followed by digits.
-PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 # The same with an optional exponent, as accepted when averaging numeric text.
-DECIMAL_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+DECIMAL_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 # A zero-padded year-month-day date with nothing around it.
-ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def trim_spaces(c: Column) -> Column:
@@ -37,6 +37,21 @@ def decimal_text_value(text: Column, precision: int = 10, scale: int = 2) -> Col
         F.lit(None).cast(target))
 
 
+# Follows a text in a list; whatever ends the list early leaves it out.
+_JSON_END = "end of text"
+
+
+def strict_json(text: Column) -> Column:
+    """Parse JSON text as a variant; NULL where it is not one valid JSON value.
+
+    Spark's parser stops after the first value; parsed as the first item of a list,
+    a text with anything after its value is told apart.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_JSON_END}"]')))
+    whole = (F.try_variant_get(listed, "$[1]", "string") == _JSON_END) & F.try_variant_get(listed, "$[2]", "variant").isNull()
+    return F.when(whole, F.try_parse_json(text))
+
+
 def strict_iso_date(text: Column) -> Column:
     """Parse ``yyyy-MM-dd`` text; NULL unless zero-padded, unpadded by spaces and a
     real calendar date (so 2025-02-30 and 2025-3-4 give NULL)."""

@@ -10,14 +10,15 @@ applied as literals in a narrow projection.
 
 from __future__ import annotations
 
+from datetime import datetime
 from decimal import ROUND_HALF_UP, Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablesmith.functions.columns import col_of, is_numeric_type, is_text_type, require_columns
-from tablesmith.functions.text import decimal_text_value, strict_iso_date, trim_spaces
+from tablesmith.functions.columns import col_of, is_numeric_type, is_text_type, ntz_literal, require_columns
+from tablesmith.functions.text import decimal_text_value, strict_iso_date, strict_json, trim_spaces
 from tablesmith.operators.latest import greatest_per_group
 
 # -- deduplication -------------------------------------------------------------
@@ -88,7 +89,9 @@ def fill_values(df: DataFrame, values: dict[str, object]) -> DataFrame:
     out = []
     for c in df.columns:
         if c in values and values[c] is not None:
-            out.append(F.coalesce(col_of(c), F.lit(values[c]).cast(types[c])).alias(c))
+            clock = isinstance(types[c], T.TimestampNTZType) and isinstance(values[c], datetime)
+            value = ntz_literal(values[c]) if clock else F.lit(values[c])
+            out.append(F.coalesce(col_of(c), value.cast(types[c])).alias(c))
         else:
             out.append(col_of(c))
     return df.select(*out)
@@ -115,7 +118,8 @@ def column_means(df: DataFrame, columns: list[str] | None = None) -> dict[str, o
         if isinstance(f.dataType, (T.FloatType, T.DoubleType)):
             aggs.append(F.avg(c).alias(f"m{i}"))
         else:
-            aggs.append(F.sum(c.cast("decimal(38,10)")).alias(f"s{i}"))
+            places = f.dataType.scale if isinstance(f.dataType, T.DecimalType) else 0
+            aggs.append(F.sum(c.cast(f"decimal(38,{places})")).alias(f"s{i}"))
             aggs.append(F.count(c).alias(f"n{i}"))
     row = df.agg(*aggs).first()
     means: dict[str, object] = {}
@@ -170,14 +174,6 @@ def fill_constant(df: DataFrame, values: dict[str, object]) -> DataFrame:
     return fill_values(df, values)
 
 
-def changed_row(before: DataFrame, after_cols: dict[str, Column]) -> Column:
-    """True when any of the given replacement expressions differs from the input."""
-    cond = F.lit(False)
-    for name, expr in after_cols.items():
-        cond = cond | ~col_of(name).eqNullSafe(expr)
-    return cond
-
-
 # -- text ----------------------------------------------------------------------
 
 TEXT_OPERATIONS = {
@@ -289,10 +285,11 @@ def map_categories(df: DataFrame, column: str = "category", synonyms: dict | Non
 def flatten_json(df: DataFrame, column: str, schema: str | T.StructType, keep: list[str] | None = None) -> DataFrame:
     """Turn the fields of a JSON-object text column into typed columns.
 
-    Text that is NULL, not a JSON object, or lacks a field gives NULL fields.
+    Text that is NULL, not one valid JSON object, or lacks a field gives NULL fields.
     """
     keep = [c for c in df.columns if c != column] if keep is None else keep
-    parsed = F.from_json(col_of(column), schema)
+    text = F.when(strict_json(col_of(column)).isNotNull(), col_of(column))
+    parsed = F.from_json(text, schema, {"allowSingleQuotes": "false"})
     struct_type = schema if isinstance(schema, T.StructType) else T.StructType.fromDDL(schema)
     return df.select(*[col_of(c) for c in keep],
                      *[parsed[f.name].alias(f.name) for f in struct_type.fields])

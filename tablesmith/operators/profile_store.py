@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablesmith.functions.numbers import round_half_up
+from tablesmith.functions.numbers import mean_of_hundredths, round_half_up
 from tablesmith.operators.latest import greatest_per_group
 
 STAT_COLUMNS = [
@@ -95,7 +95,7 @@ def profile_overview(profiles: DataFrame) -> DataFrame:
     return cur.agg(
         F.count_distinct("table_name").alias("tables_profiled"),
         F.count(F.lit(1)).alias("columns_profiled"),
-        F.coalesce(round_half_up(F.avg("null_percentage"), 2), F.lit(0.0)).alias("avg_null_percentage"))
+        F.coalesce(mean_of_hundredths(F.col("null_percentage")), F.lit(0.0)).alias("avg_null_percentage"))
 
 
 def profiled_tables(profiles: DataFrame) -> DataFrame:
@@ -111,33 +111,24 @@ def latest_profiles(profiles: DataFrame, n: int = 10) -> DataFrame:
     return per_table.orderBy(F.desc("last_profiled"), F.desc("table_name")).limit(n)
 
 
-def profile_drift(profiles: DataFrame) -> DataFrame:
-    """Per table and column profiled at least twice: its two latest profiles side
-    by side, with the change of row count, missing share and distinct share.
+def profile_drift(profiles: DataFrame, run_seconds: int = 60) -> DataFrame:
+    """Per table and column profiled in at least two runs: its latest profiles of the two
+    last runs side by side, with the change of row count, missing share and distinct share.
 
-    The two latest profiles per column come from ``row_number() <= 2``, which
-    Spark limits per group on both sides of the shuffle, so a column profiled
-    very often costs two rows per task, not all its history.
+    A run may list a column twice, so the earlier profile must be more than
+    ``run_seconds`` older than the latest. Both come from grouped maxima, so a column
+    profiled very often is reduced before the shuffle.
     """
-    w = Window.partitionBy("table_name", "column_name").orderBy(F.desc("profiled_at"), F.desc("profile_id"))
-    top2 = (profiles.select("table_name", "column_name", "profile_id", "profiled_at", "row_count",
-                            "null_percentage", "distinct_percentage")
-            .withColumn("rn", F.row_number().over(w)).where(F.col("rn") <= 2))
-
-    def at(rank, c):
-        return F.max(F.when(F.col("rn") == rank, F.col(c)))
-
-    pairs = (top2.groupBy("table_name", "column_name")
-             .agg(F.count(F.lit(1)).alias("n"),
-                  at(2, "profiled_at").alias("previous_profiled_at"), at(1, "profiled_at").alias("latest_profiled_at"),
-                  at(2, "row_count").alias("previous_row_count"), at(1, "row_count").alias("latest_row_count"),
-                  at(2, "null_percentage").alias("prev_null"), at(1, "null_percentage").alias("last_null"),
-                  at(2, "distinct_percentage").alias("prev_distinct"),
-                  at(1, "distinct_percentage").alias("last_distinct"))
-             .where(F.col("n") == 2))
+    keys, order = ["table_name", "column_name"], [F.col("profiled_at"), F.col("profile_id")]
+    rows = profiles.select(*keys, "profile_id", "profiled_at", "row_count", "null_percentage", "distinct_percentage")
+    latest = greatest_per_group(rows, keys, order).select(*keys, *[F.col(c).alias(f"latest_{c}") for c in rows.columns if c not in keys])
+    earlier = (rows.join(latest.select(*keys, "latest_profiled_at"), keys)
+               .where(F.col("profiled_at") < F.col("latest_profiled_at") - F.expr(f"interval {run_seconds} seconds"))
+               .drop("latest_profiled_at"))
+    pairs = greatest_per_group(earlier, keys, order).join(latest, keys)
     return pairs.select(
-        "table_name", "column_name", "previous_profiled_at", "latest_profiled_at",
-        "previous_row_count", "latest_row_count",
-        (F.col("latest_row_count") - F.col("previous_row_count")).alias("row_count_change"),
-        round_half_up(F.col("last_null") - F.col("prev_null"), 2).alias("null_percentage_change"),
-        round_half_up(F.col("last_distinct") - F.col("prev_distinct"), 2).alias("distinct_percentage_change"))
+        *keys, F.col("profiled_at").alias("previous_profiled_at"), "latest_profiled_at",
+        F.col("row_count").alias("previous_row_count"), "latest_row_count",
+        (F.col("latest_row_count") - F.col("row_count")).alias("row_count_change"),
+        round_half_up(F.col("latest_null_percentage") - F.col("null_percentage"), 2).alias("null_percentage_change"),
+        round_half_up(F.col("latest_distinct_percentage") - F.col("distinct_percentage"), 2).alias("distinct_percentage_change"))

@@ -16,9 +16,8 @@ from pyspark.sql import functions as F
 
 from tablesmith.functions.columns import ntz_literal
 
-from tablesmith.functions.numbers import exact_mean, round_half_up, share
+from tablesmith.functions.numbers import exact_mean, mean_of_hundredths, round_half_up, share
 from tablesmith.sources.logs import PARTITION_COLUMN
-from tablesmith.operators.joins import bounded_broadcast
 from tablesmith.operators.latest import greatest_per_group
 from tablesmith.operators.topk import top_rows_for_keys
 from tablesmith.operators.run_log import (
@@ -68,12 +67,12 @@ def check_kpis(joined: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("total"),
         F.count_if(F.col("status") == "PASSED").alias("passed"),
         F.count_if(F.col("status") == "FAILED").alias("failed"),
-        F.avg("failure_rate").alias("avg_rate"))
+        mean_of_hundredths(F.col("failure_rate")).alias("avg_failure_rate"))
     return agg.select(
         "total", "passed", "failed",
         share(F.col("passed"), F.col("total"), 1).alias("passed_share"),
         share(F.col("failed"), F.col("total"), 1).alias("failed_share"),
-        round_half_up(F.col("avg_rate"), 2).alias("avg_failure_rate"))
+        "avg_failure_rate")
 
 
 def filter_check_results(joined: DataFrame, statuses=None, tables=None, severities=None) -> DataFrame:
@@ -148,14 +147,14 @@ def rule_pass_rates(rules: DataFrame, results: DataFrame) -> DataFrame:
                 .agg(F.count(F.lit(1)).alias("result_count"),
                      F.count_if(F.col("status") == "FAILED").alias("failed_count"),
                      F.count_if(F.col("status") == "PASSED").alias("passed"),
-                     F.avg("failure_rate").alias("avg_rate")))
+                     mean_of_hundredths(F.col("failure_rate")).alias("avg_failure_rate")))
     return (rules.select("check_id", "check_name", "table_name", "check_type")
             .join(per_rule, "check_id", "left")
             .select("check_id", "check_name", "table_name", "check_type",
                     F.coalesce("result_count", F.lit(0)).alias("result_count"),
                     F.coalesce("failed_count", F.lit(0)).alias("failed_count"),
                     share(F.col("passed"), F.col("result_count"), 1).alias("pass_share"),
-                    round_half_up(F.col("avg_rate"), 2).alias("avg_failure_rate")))
+                    "avg_failure_rate"))
 
 
 # -- jobs --------------------------------------------------------------------------
@@ -184,7 +183,7 @@ def job_history(runs: DataFrame, jobs: DataFrame, n: int | None = 100) -> DataFr
     order = [F.desc("started_at"), F.desc("execution_id")]
     if n is None:
         return joined_runs(runs, jobs).select(*HISTORY_COLUMNS).orderBy(*order)
-    known = runs.join(bounded_broadcast(jobs.select("job_id")), "job_id", "left_semi")
+    known = runs.join(jobs.select("job_id"), "job_id", "left_semi")
     top = top_rows_for_keys(known.select(*runs.columns), order, "execution_id", n)
     return joined_runs(top, jobs).select(*HISTORY_COLUMNS).orderBy(*order).limit(n)
 
@@ -266,14 +265,14 @@ def table_freshness(profiles: DataFrame, rules: DataFrame, results: DataFrame, j
 
     Each figure is a grouped ``max`` (repeated log rows do not change a maximum,
     so no deduplication is needed); the three are stacked and collapsed per
-    table, with definitions joined by size-checked broadcast only.
+    table. Every named table has a row, also one that was never profiled, checked or cleaned.
     """
     profiled = profiles.groupBy("table_name").agg(F.max("profiled_at").alias("t"))
     checked = (results.where(F.col("execution_time").isNotNull())
-               .join(bounded_broadcast(rules.select("check_id", "table_name")), "check_id", "inner")
+               .join(rules.select("check_id", "table_name"), "check_id", "inner")
                .groupBy("table_name").agg(F.max("execution_time").alias("t")))
     cleaned = (runs.where(F.col("status") == "SUCCESS")
-               .join(bounded_broadcast(jobs.select("job_id", F.col("source_table").alias("table_name"))),
+               .join(jobs.select("job_id", F.col("source_table").alias("table_name")),
                      "job_id", "inner")
                .groupBy("table_name").agg(F.max("completed_at").alias("t")))
     names = ["last_profiled_at", "last_checked_at", "last_cleaned_at"]
@@ -282,7 +281,9 @@ def table_freshness(profiles: DataFrame, rules: DataFrame, results: DataFrame, j
         row = frame.select("table_name", *[(F.col("t") if other == name else F.lit(None))
                                            .cast("timestamp_ntz").alias(other) for other in names])
         stacked = row if stacked is None else stacked.unionByName(row)
-    return stacked.groupBy("table_name").agg(*[F.max(n).alias(n) for n in names])
+    named = rules.select("table_name").unionByName(jobs.select(F.col("source_table").alias("table_name")))
+    return (stacked.unionByName(named, allowMissingColumns=True)
+            .groupBy("table_name").agg(*[F.max(n).alias(n) for n in names]))
 
 
 # -- business summaries --------------------------------------------------------------
@@ -307,9 +308,10 @@ def product_inventory(products: DataFrame) -> DataFrame:
                  F.sum(F.col("price") * F.col("stock_quantity")).alias("inventory_value")))
 
 
-def job_duration_stats(joined: DataFrame, accuracy: int = 10000) -> DataFrame:
-    """Per job: runs, successful runs, and the median and 95th percentile of run
-    time in seconds (runs without a duration are ignored).
+def job_duration_stats(jobs: DataFrame, runs: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Per stored job: runs, successful runs, and the median and 95th percentile of run
+    time in seconds (runs without a duration are ignored). Takes folded ``runs``; a job
+    that never ran has zero counts and NULL times.
 
     Percentiles come from ``percentile_approx``, a bounded sketch per group, so a
     job with a third of all runs does not gather its durations in one task; the
@@ -317,9 +319,11 @@ def job_duration_stats(joined: DataFrame, accuracy: int = 10000) -> DataFrame:
     fewer runs than ``accuracy``).
     """
     q = F.percentile_approx("execution_time_seconds", [0.5, 0.95], accuracy)
-    agg = joined.groupBy("job_id", "job_name").agg(
+    agg = runs.groupBy("job_id").agg(
         F.count(F.lit(1)).alias("run_count"),
         F.count_if(F.col("status") == "SUCCESS").alias("success_count"),
         q.alias("q"))
-    return agg.select("job_id", "job_name", "run_count", "success_count",
+    zero = F.lit(0)
+    return jobs.select("job_id", "job_name").join(agg, "job_id", "left").select(
+        "job_id", "job_name", F.coalesce("run_count", zero).alias("run_count"), F.coalesce("success_count", zero).alias("success_count"),
                       F.col("q")[0].alias("median_seconds"), F.col("q")[1].alias("p95_seconds"))

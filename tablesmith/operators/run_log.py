@@ -16,7 +16,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablesmith.operators.joins import bounded_broadcast
 from tablesmith.operators.latest import greatest_per_group
 
 RUN_COLUMNS = [
@@ -42,13 +41,15 @@ def joined_results(results: DataFrame, rules: DataFrame, distinct: bool = True)
     """Results (each once, unless ``distinct`` is False) with their rule's fields;
     results of deleted rules drop out.
 
-    The rule table is broadcast after a size check, so the log is joined where it
-    lies and busy rules cause no skew.
+    Copies of a result are equal rows, so they are removed from the columns in use, and
+    filters on these reach the scan. Spark broadcasts the rules while they are small,
+    and splits busy rules otherwise.
     """
     rule_side = rules.select("check_id", "check_name", "table_name", "column_name", "check_type",
                              "severity")
-    joined = results.join(bounded_broadcast(rule_side), "check_id", "inner")
-    return distinct_results(joined) if distinct else joined
+    if distinct:
+        results = results.select("check_id", *[c for c in JOINED_RESULT_COLUMNS if c in results.columns]).distinct()
+    return results.join(rule_side, "check_id", "inner")
 
 
 def snapshot_priority(status: Column) -> Column:
@@ -77,9 +78,9 @@ def joined_runs(runs: DataFrame, jobs: DataFrame, columns: list[str] | None = No
     """Folded runs with their job's name; runs of deleted jobs drop out.
 
     Runs of unknown jobs are dropped before the fold (a semi-join against the
-    broadcast job ids), so the shuffle carries only runs that can appear.
+    job ids), so the shuffle carries only runs that can appear.
     """
-    job_side = bounded_broadcast(jobs.select("job_id", "job_name"))
+    job_side = jobs.select("job_id", "job_name")
     known = runs.join(job_side.select("job_id"), "job_id", "left_semi")
     keep = None if columns is None else list(dict.fromkeys(["job_id", *columns]))
     return run_state(known, keep).join(job_side, "job_id", "inner")

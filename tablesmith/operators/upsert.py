@@ -28,9 +28,3 @@ def latest_per_key(df: DataFrame, key: str, version: str) -> DataFrame:
 def split_null_keys(df: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     """(rows with a key, rows without one) - the latter are set aside, not merged."""
     return df.where(col_of(key).isNotNull()), df.where(col_of(key).isNull())
-
-
-def merge_latest(current: DataFrame | None, incoming: DataFrame, key: str, version: str) -> DataFrame:
-    """The upserted table: ``incoming`` merged into ``current``, newer versions win."""
-    both = incoming if current is None else current.unionByName(incoming)
-    return latest_per_key(both, key, version)

@@ -141,9 +141,11 @@ def execute_cleaning_job(store: TableStore, job_id: str, run_log: str,
     """
     spark = store.spark
     jobs = store.read(jobs_table)
-    found = collect_definitions(validate_cleaning_jobs(jobs.where(F.col("job_id") == F.lit(job_id))), 1)
+    found = collect_definitions(validate_cleaning_jobs(jobs.where(F.col("job_id") == F.lit(job_id))))
     if not found:
         raise KeyError(f"no cleaning job with id {job_id!r}")
+    if len(found) > 1:
+        raise ValueError(f"{len(found)} cleaning jobs have the id {job_id!r}")
     job = found[0]
     execution_id = str(uuid.uuid4())
     started = _now()

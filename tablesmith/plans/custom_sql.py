@@ -11,14 +11,14 @@ def materialize_sql(store: TableStore, query: str, tables: list[str], target: st
     """Run a Spark SQL SELECT over the named tables and replace ``target`` with it.
 
     Each table is exposed to the statement as a temporary view under its own
-    name; the statement is planned by Catalyst like any other query, so filters
-    and projections reach the table scans.
+    name, in a session of its own, so the caller's views stay as they are. The
+    statement runs as a subquery, where Spark accepts nothing but a query.
     """
     stripped = query.lstrip().lower()
     if not (stripped.startswith("select") or stripped.startswith("with")):
         raise ValueError("only SELECT statements can be materialized")
-    spark = store.spark
+    own = TableStore(store.spark.newSession(), store.read_dirs, store.write_dir)
     for name in tables:
-        store.read(name).createOrReplaceTempView(name)
-    path = store.replace(spark.sql(query), target)
-    return spark.read.parquet(path)
+        own.read(name).createOrReplaceTempView(name)
+    path = own.replace(own.spark.sql(f"SELECT * FROM (\n{query}\n)"), target)
+    return store.spark.read.parquet(path)

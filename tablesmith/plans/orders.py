@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tablesmith.functions.text import decimal_text_value, strict_iso_date
 from tablesmith.operators.upsert import latest_per_key, split_null_keys
-from tablesmith.streaming.changelog import ChangelogTable
+from tablesmith.streaming.changelog import ChangelogTable, appended_rows
 from tablesmith.sources.tables import TableStore
 
 TYPED_ORDER_COLUMNS = ["order_id", "customer_id", "product_id", "order_date", "quantity", "price",
@@ -59,7 +59,7 @@ def upsert_orders(store: TableStore, raw: DataFrame, target: str, set_aside: str
     unkeyed.write.mode("errorifexists").parquet(f"{aside_root}/batch_id={batch_id}/attempt_id={uuid.uuid4().hex}")
     if compact_every and (batch_id + 1) % compact_every == 0:
         table.compact()
-    aside = spark.read.parquet(aside_root).drop("batch_id", "attempt_id").distinct()
+    aside = appended_rows(spark, aside_root, reruns=True)
     return LoadResult(table.current(), aside)
 
 

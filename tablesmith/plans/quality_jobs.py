@@ -73,7 +73,7 @@ def run_checks(store: TableStore, rules: DataFrame, result_log: str, table_name:
             rows = rows.unionByName(p)
         append_log(rows.drop("table_name"), result_log, "execution_time")
     ts = ntz_literal(execution_time)
-    logged = read_log(spark, result_log, RESULT_LOG_SCHEMA).where(F.col("execution_time") == ts)
+    logged = read_log(spark, result_log, RESULT_LOG_SCHEMA, day=execution_time.date()).where(F.col("execution_time") == ts)
     names = spark.createDataFrame([(r["check_id"], r["table_name"]) for r in active],
                                   "check_id STRING, table_name STRING")
     return CheckRun(logged.join(F.broadcast(names), "check_id", "inner").select(*JOB_RESULT_COLUMNS), skipped_df)

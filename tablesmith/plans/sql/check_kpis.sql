@@ -9,5 +9,5 @@ SELECT count(*) AS total, count(*) FILTER (WHERE status = 'PASSED') AS passed,
        count(*) FILTER (WHERE status = 'FAILED') AS failed,
        CASE WHEN count(*) = 0 THEN NULL ELSE (count(*) FILTER (WHERE status = 'PASSED') * 2000 + count(*)) // (2 * count(*)) / 10.0 END AS passed_share,
        CASE WHEN count(*) = 0 THEN NULL ELSE (count(*) FILTER (WHERE status = 'FAILED') * 2000 + count(*)) // (2 * count(*)) / 10.0 END AS failed_share,
-       round(avg(failure_rate), 2) AS avg_failure_rate
+       (2 * sum(CAST(round(failure_rate * 100) AS BIGINT)) + count(failure_rate)) // (2 * count(failure_rate)) / 100.0 AS avg_failure_rate
 FROM joined

@@ -1,24 +1,17 @@
--- Per table and column with at least two stored profiles: the two latest side by side and their changes.
-WITH top2 AS (
-    SELECT *, row_number() OVER (PARTITION BY table_name, column_name
-                                 ORDER BY profiled_at DESC, profile_id DESC) AS rn
-    FROM profile_store
-    QUALIFY rn <= 2
+-- Per table and column profiled in at least two runs: the latest profiles of the two last runs and their changes.
+WITH latest AS (
+    SELECT * FROM profile_store
+    QUALIFY row_number() OVER (PARTITION BY table_name, column_name ORDER BY profiled_at DESC, profile_id DESC) = 1
 ),
 pairs AS (
-    SELECT table_name, column_name, count(*) AS n,
-           max(CASE WHEN rn = 2 THEN profiled_at END) AS previous_profiled_at,
-           max(CASE WHEN rn = 1 THEN profiled_at END) AS latest_profiled_at,
-           max(CASE WHEN rn = 2 THEN row_count END) AS previous_row_count,
-           max(CASE WHEN rn = 1 THEN row_count END) AS latest_row_count,
-           max(CASE WHEN rn = 2 THEN null_percentage END) AS prev_null,
-           max(CASE WHEN rn = 1 THEN null_percentage END) AS last_null,
-           max(CASE WHEN rn = 2 THEN distinct_percentage END) AS prev_distinct,
-           max(CASE WHEN rn = 1 THEN distinct_percentage END) AS last_distinct
-    FROM top2 GROUP BY table_name, column_name
+    SELECT l.*, p.profiled_at AS previous_profiled_at, p.row_count AS previous_row_count,
+           p.null_percentage AS prev_null, p.distinct_percentage AS prev_distinct
+    FROM latest l JOIN profile_store p
+      ON p.table_name = l.table_name AND p.column_name = l.column_name AND p.profiled_at < l.profiled_at - INTERVAL 60 SECONDS
+    QUALIFY row_number() OVER (PARTITION BY p.table_name, p.column_name ORDER BY p.profiled_at DESC, p.profile_id DESC) = 1
 )
-SELECT table_name, column_name, previous_profiled_at, latest_profiled_at, previous_row_count, latest_row_count,
-       latest_row_count - previous_row_count AS row_count_change,
-       round(last_null - prev_null, 2) AS null_percentage_change,
-       round(last_distinct - prev_distinct, 2) AS distinct_percentage_change
-FROM pairs WHERE n = 2
+SELECT table_name, column_name, previous_profiled_at, profiled_at AS latest_profiled_at, previous_row_count,
+       row_count AS latest_row_count, row_count - previous_row_count AS row_count_change,
+       round(null_percentage - prev_null, 2) AS null_percentage_change,
+       round(distinct_percentage - prev_distinct, 2) AS distinct_percentage_change
+FROM pairs

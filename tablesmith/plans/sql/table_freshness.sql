@@ -10,7 +10,8 @@ cleaned AS (
     FROM job_runs r JOIN cleaning_jobs j ON r.job_id = j.job_id
     WHERE r.status = 'SUCCESS' GROUP BY j.source_table
 ),
-names AS (SELECT table_name FROM profiled UNION SELECT table_name FROM checked UNION SELECT table_name FROM cleaned)
+names AS (SELECT table_name FROM profiled UNION SELECT table_name FROM checked UNION SELECT table_name FROM cleaned
+          UNION SELECT table_name FROM check_rules UNION SELECT source_table FROM cleaning_jobs)
 SELECT n.table_name, p.t AS last_profiled_at, c.t AS last_checked_at, l.t AS last_cleaned_at
 FROM names n LEFT JOIN profiled p ON n.table_name = p.table_name
 LEFT JOIN checked c ON n.table_name = c.table_name

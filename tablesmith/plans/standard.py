@@ -375,12 +375,13 @@ def standardize_text_job(spark, data_dir):
 
 
 def execute_cleaning_job(spark, data_dir):
-    """Run every stored job once, oldest first, against one shared run folder."""
-    store, folder = _run_store(spark, data_dir)
+    """Run every stored job once, oldest first, each from the tables as given."""
     jobs = definitions.collect_definitions(
         _read(spark, data_dir, "cleaning_jobs").select("job_id", "created_at").orderBy("created_at", "job_id"))
-    finals = [cleaning_jobs.execute_cleaning_job(store, row["job_id"], f"{folder}/logs/job_runs")
-              for row in jobs]
+    finals = []
+    for row in jobs:
+        store, folder = _run_store(spark, data_dir)
+        finals.append(cleaning_jobs.execute_cleaning_job(store, row["job_id"], f"{folder}/logs/job_runs"))
     out = finals[0]
     for f in finals[1:]:
         out = out.unionByName(f)
@@ -566,7 +567,8 @@ def job_daily_trend(spark, data_dir):
 
 def job_duration_stats(spark, data_dir):
     """Per job: runs, successes, median and 95th percentile run time."""
-    return reports.job_duration_stats(_joined_runs(spark, data_dir, ["execution_time_seconds"]))
+    return reports.job_duration_stats(
+        _read(spark, data_dir, "cleaning_jobs"), _joined_runs(spark, data_dir, ["execution_time_seconds"]))
 
 
 def export_job_history_csv(spark, data_dir):

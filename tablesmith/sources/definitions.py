@@ -16,8 +16,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablesmith.functions.text import strict_json
+
 CHECK_TYPES = ["NULL_CHECK", "DUPLICATE_CHECK", "RANGE_CHECK", "PATTERN_CHECK", "UNIQUENESS_CHECK"]
-SEVERITIES = ["INFO", "WARNING", "ERROR", "CRITICAL"]
 DEFAULT_SEVERITY = "WARNING"
 DEFAULT_RANGE = (0.0, 100.0)
 
@@ -64,10 +65,21 @@ def _json(text: Column) -> tuple[Column, Column]:
 
     Valid JSON that is not an object simply has none of the expected fields.
     """
-    v = F.try_parse_json(text)
+    v = strict_json(text)
     return v, text.isNotNull() & v.isNull()
 
 
+def _texts(v: Column, path: str) -> Column:
+    """The list of texts at ``path``; NULL for anything else, lists with other items included."""
+    items = F.try_variant_get(v, path, "array<variant>")
+    texts = F.forall(items, lambda x: F.schema_of_variant(x) == "STRING")
+    return F.when(F.coalesce(texts, F.lit(False)), F.try_variant_get(v, path, "array<string>"))
+
+
+def _text(v: Column, path: str) -> Column:
+    return F.when(_kind(v, path) == "STRING", F.try_variant_get(v, path, "string"))
+
+
 def validate_check_rules(rules: DataFrame) -> DataFrame:
     """All rules with typed parameters, defaults applied and a ``reject_reason``
     (NULL for rules that can run)."""
@@ -115,18 +127,19 @@ def validate_cleaning_jobs(jobs: DataFrame) -> DataFrame:
     """All jobs with their configuration unpacked and a ``reject_reason``."""
     v, bad_json = _json(F.col("transformation_config"))
     jtype = F.col("transformation_type")
-    keys = F.try_variant_get(v, "$.key_columns", "array<string>")
-    strategy = F.try_variant_get(v, "$.strategy", "string")
-    cols = F.try_variant_get(v, "$.columns", "array<string>")
-    column = F.try_variant_get(v, "$.column_name", "string")
-    operation = F.try_variant_get(v, "$.operation", "string")
+    keys = _texts(v, "$.key_columns")
+    strategy = _text(v, "$.strategy")
+    cols = _texts(v, "$.columns")
+    column = _text(v, "$.column_name")
+    operation = _text(v, "$.operation")
     is_dedup, is_nulls, is_std = jtype == "DEDUPLICATE", jtype == "CLEAN_NULLS", jtype == "STANDARDIZE"
     reason = _first_reason(
         (~jtype.isin(*JOB_TYPES) | jtype.isNull(), "unknown transformation type"),
         (F.col("transformation_config").isNull(), "configuration is missing"),
-        (bad_json, "configuration is not valid JSON"),
+        (bad_json | ~F.schema_of_variant(v).startswith("OBJECT"), "configuration is not a valid JSON object"),
         (is_dedup & (keys.isNull() | (F.size(keys) == 0)), "key_columns is missing or empty"),
         (is_nulls & (strategy.isNull() | ~strategy.isin(*NULL_STRATEGIES)), "unknown strategy"),
+        (is_nulls & _present(_kind(v, "$.columns")) & cols.isNull(), "columns is not a list of names"),
         (is_std & column.isNull(), "column_name is missing"),
         (is_std & (operation.isNull() | ~operation.isin(*TEXT_OPERATIONS)), "unknown operation"),
     )
@@ -161,13 +174,10 @@ def load_definitions(df: DataFrame, kind: str) -> tuple[DataFrame, DataFrame]:
     raise ValueError(f"unknown definition kind {kind!r}; expected rules or jobs")
 
 
-def collect_definitions(df: DataFrame, limit: int = 100_000) -> list:
-    """Bring definition rows to the driver, refusing more than ``limit`` rows.
+def collect_definitions(df: DataFrame) -> list:
+    """Bring definition rows to the Python driver.
 
     Only rule and job definitions are ever collected: they decide which Spark
     expressions to build, and their number does not grow with the data.
     """
-    rows = df.limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"more than {limit} definitions; raise the limit deliberately")
-    return rows
+    return df.collect()

@@ -1,8 +1,7 @@
 """Row counts, stored sizes and creation times of tables.
 
-Stored size and creation time come from each file's metadata (the hidden
-``_metadata`` column of file sources), so only Parquet footers are read: no
-data pages. One aggregate per table groups rows by file, then sums.
+Stored size and creation time come from the file listing and row counts from
+Parquet footers, so no data pages are read.
 """
 
 from __future__ import annotations
@@ -21,24 +20,20 @@ def table_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def table_files(name: str, df: DataFrame) -> DataFrame:
-    """One row for the table: rows, total file bytes and earliest file time."""
-    per_file = (df.select("_metadata.file_path", "_metadata.file_size",
-                          "_metadata.file_modification_time")
-                .groupBy("file_path")
-                .agg(F.count(F.lit(1)).alias("rows"), F.first("file_size").alias("size"),
-                     F.first("file_modification_time").alias("mtime")))
-    return per_file.agg(
-        F.lit(name).alias("table_name"),
-        F.coalesce(F.sum("rows"), F.lit(0)).cast("long").alias("row_count"),
-        F.coalesce(F.sum("size"), F.lit(0)).cast("long").alias("bytes"),
-        F.min("mtime").cast("timestamp_ntz").alias("created"))
+def table_files(spark: SparkSession, name: str, path: str) -> DataFrame:
+    """One row for the table: rows, total file bytes and earliest file time, from the file listing."""
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+             .select(F.lit(0).cast("long").alias("rows"), F.col("length").alias("size"), F.col("modificationTime").alias("time")))
+    rows = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows"))
+    return files.unionByName(rows, allowMissingColumns=True).agg(
+        F.lit(name).alias("table_name"), F.sum("rows").alias("row_count"),
+        F.coalesce(F.sum("size"), F.lit(0)).alias("bytes"), F.min("time").cast("timestamp_ntz").alias("created"))
 
 
 def table_inventory(spark: SparkSession, tables: dict[str, str], n: int = 20) -> DataFrame:
     """The ``n`` newest tables (by creation, ties by name descending) among
     ``tables`` (name -> Parquet location) with row count, bytes and creation time."""
-    parts = [table_files(name, spark.read.parquet(path)) for name, path in tables.items()]
+    parts = [table_files(spark, name, path) for name, path in tables.items()]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -26,16 +26,18 @@ def append_log(df: DataFrame, path: str, time_column: str) -> None:
 
 
 def read_log(spark: SparkSession, path: str, schema: str | None = None,
-             with_partition: bool = False) -> DataFrame:
+             with_partition: bool = False, day=None) -> DataFrame:
     """Read a log; an absent log reads as empty. The ``log_date`` partition
     column is dropped unless ``with_partition`` (trailing-window reports use it
-    to skip old day folders)."""
+    to skip old day folders). With ``day``, only that day's folder is read."""
     try:
         df = spark.read.parquet(path)
     except AnalysisException:
         if schema is None:
             raise
         return spark.createDataFrame([], schema)
+    if day is not None:
+        df = df.where(F.col(PARTITION_COLUMN) == F.lit(day))
     return df if with_partition else df.drop(PARTITION_COLUMN)
 
 
@@ -46,4 +48,4 @@ def append_results(df: DataFrame, path: str, id_column: str, time_column: str, a
     stamped = df.withColumns({id_column: F.uuid(), time_column: ts})
     append_log(stamped, path, time_column)
     spark = df.sparkSession
-    return read_log(spark, path).where(F.col(time_column) == ts).select(*stamped.columns)
+    return read_log(spark, path, day=as_of.date()).where(F.col(time_column) == ts).select(*stamped.columns)

@@ -18,7 +18,8 @@ Old versions stay in place for readers that already hold them; their retention
 is left to the storage's own lifecycle rules.
 
 Tables that the store did not write are read from ``read_dirs`` as
-``<dir>/<name>.parquet`` (a file or a folder of part files).
+``<dir>/<name>.parquet`` (a file or a folder of part files), or else from the
+session's catalog, where a name may be qualified (``catalog.database.table``).
 """
 
 from __future__ import annotations
@@ -42,15 +43,6 @@ def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def parquet_exists(spark: SparkSession, path: str) -> bool:
-    """Whether Parquet data can be read at ``path``."""
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except AnalysisException:
-        return False
-
-
 def _safe_name(name: str) -> str:
     if not name or "/" in name or name.startswith(".") or name.startswith("_"):
         raise ValueError(f"invalid table name {name!r}")
@@ -100,6 +92,10 @@ class TableStore:
                 return path, self.spark.read.parquet(path)
             except AnalysisException:
                 continue
+        try:
+            return name, self.spark.table(name)
+        except AnalysisException:
+            pass
         raise TableNotFound(f"table {name!r} does not exist")
 
     def location(self, name: str) -> str:

@@ -28,6 +28,21 @@ from pyspark.sql import functions as F
 from tablesmith.sources.tables import TableStore
 
 
+def appended_rows(spark: SparkSession, path: str, reruns: bool = False) -> DataFrame:
+    """Rows appended under ``path`` by batch, repeats included, whatever was written twice.
+
+    Attempts of one batch hold the same rows, so a row counts as often as in one of
+    them. With ``reruns``, batches may be reruns of each other too, and a row counts as
+    often as in the batch that has it most often.
+    """
+    rows = spark.read.parquet(path)
+    columns = [c for c in rows.columns if c not in ("batch_id", "attempt_id")]
+    counted = (rows.groupBy(*rows.columns).agg(F.count("*").alias("__n"))
+               .groupBy(*columns, "batch_id").agg(F.max("__n").alias("__n"))
+               .groupBy(*columns).agg((F.max if reruns else F.sum)("__n").cast("int").alias("__n")))
+    return counted.withColumn("__n", F.explode(F.sequence(F.lit(1), "__n"))).select(*columns)
+
+
 class ChangelogTable:
     """Changes appended per micro-batch, folded into the current table on read."""
 
@@ -68,21 +83,23 @@ class ChangelogTable:
             df = df.where(F.col("batch_id") > after_batch)
         return df
 
-    def current(self) -> DataFrame:
-        """The folded table: latest snapshot (if any) plus newer changes."""
+    def _rows(self) -> DataFrame:
+        """The latest snapshot, if any, and newer changes."""
         snap = self._snapshots.current_version("state")
-        columns = [c.strip().split(" ")[0] for c in self.schema.split(", ")]
         if snap is None:
-            rows = self._changes()
-        else:
-            snapshot = self.spark.read.parquet(snap)
-            upto = snapshot.agg(F.max("batch_id")).first()[0]
-            rows = snapshot.unionByName(self._changes(upto).drop("attempt_id"), allowMissingColumns=True)
-        return self.fold(rows).select(*columns)
+            return self._changes()
+        snapshot = self.spark.read.parquet(snap)
+        upto = snapshot.agg(F.max("batch_id")).first()[0]
+        return snapshot.unionByName(self._changes(upto).drop("attempt_id"), allowMissingColumns=True)
+
+    def current(self) -> DataFrame:
+        """The folded table."""
+        columns = [c.strip().split(" ")[0] for c in self.schema.split(", ")]
+        return self.fold(self._rows()).select(*columns)
 
     def compact(self) -> str:
-        """Fold all changes into a new snapshot version and return its path."""
-        rows = self._changes()
+        """Fold the last snapshot and newer changes into a new snapshot version and return its path."""
+        rows = self._rows()
         upto = rows.agg(F.max("batch_id")).first()[0]
         folded = self.fold(rows).withColumn("batch_id", F.lit(upto).cast("long"))
         return self._snapshots.replace(folded, "state")

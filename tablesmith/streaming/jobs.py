@@ -13,15 +13,15 @@ restarted without losing or double counting rows.
   pattern, the fold keeps the greatest ``ingested_at``, so an old version
   arriving late never overwrites a newer one. Rows without an order id are
   written to a set-aside folder.
-* ``stream_check_trend``  - results per day and status. Repeated deliveries
-  of a result are dropped by a streaming deduplication whose state is bounded
-  by a watermark on the result time (results arrive at most a few days late);
-  each batch then adds its counts, and the reader sums them.
+* ``stream_check_trend``  - results per day and status. Each batch adds the ids of
+  its results, and the reader counts distinct ids, so a result counts once however
+  often, and however late, it is delivered.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,7 +46,9 @@ RESULT_SCHEMA = (
     "result_id STRING, check_id STRING, execution_time TIMESTAMP_NTZ, status STRING, "
     "records_checked BIGINT, records_failed BIGINT, failure_rate DOUBLE, details STRING"
 )
-TREND_SCHEMA = "check_date DATE, status STRING, result_count BIGINT"
+TREND_SCHEMA = "check_date DATE, status STRING, result_id STRING"
+MAX_FILES = 200      # new files in one micro-batch
+COMPACT_EVERY = 20   # batches between snapshots
 
 
 def _source(spark: SparkSession, path: str, schema: str, max_files: int | None) -> DataFrame:
@@ -74,8 +76,8 @@ def _maybe_compact(table: ChangelogTable, batch_id: int, compact_every: int | No
 
 
 def stream_run_states(spark: SparkSession, source: str, out: str, checkpoint: str,
-                      available_now: bool = True, max_files: int | None = None,
-                      compact_every: int | None = None) -> StreamingQuery:
+                      available_now: bool = True, max_files: int | None = MAX_FILES,
+                      compact_every: int | None = COMPACT_EVERY) -> StreamingQuery:
     """Keep the state of every run current; ``compact_every`` batches the
     changelog is folded into a snapshot so reads stay cheap."""
     table = run_state_table(spark, out)
@@ -98,21 +100,17 @@ def order_table(spark: SparkSession, path: str) -> ChangelogTable:
 
 
 def stream_order_upsert(spark: SparkSession, source: str, out: str, set_aside: str, checkpoint: str,
-                        available_now: bool = True, max_files: int | None = None,
-                        compact_every: int | None = None) -> StreamingQuery:
+                        available_now: bool = True, max_files: int | None = MAX_FILES,
+                        compact_every: int | None = COMPACT_EVERY) -> StreamingQuery:
     """Keep the newest version of every order; rows without an id go to
-    ``set_aside``. Each load costs its own batch, not the whole table; reads fold
+    ``set_aside``, to be read with ``appended_rows``. Each load costs its own batch, not the whole table; reads fold
     the changelog, compacted every ``compact_every`` batches."""
     table = order_table(spark, out)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            table.write_batch(_latest_order(batch), batch_id)
-            (batch.where(F.col("order_id").isNull())
-             .write.mode("append").parquet(f"{set_aside}/batch_id={batch_id}"))
-        finally:
-            batch.unpersist()
+        table.write_batch(_latest_order(batch), batch_id)
+        (batch.where(F.col("order_id").isNull())
+         .write.parquet(f"{set_aside}/batch_id={batch_id}/attempt_id={uuid.uuid4().hex}"))
         _maybe_compact(table, batch_id, compact_every)
 
     return _start(_source(spark, source, ORDER_SCHEMA, max_files), sink, checkpoint, available_now)
@@ -120,34 +118,29 @@ def stream_order_upsert(spark: SparkSession, source: str, out: str, set_aside: s
 
 # -- quality results per day ------------------------------------------------------------
 
-def _sum_counts(df: DataFrame) -> DataFrame:
-    once = df.dropDuplicates(["batch_id", "check_date", "status"]) if "batch_id" in df.columns else df
-    return once.groupBy("check_date", "status").agg(F.sum("result_count").cast("long").alias("result_count"))
+def _each_once(df: DataFrame) -> DataFrame:
+    return df.select("check_date", "status", "result_id").distinct()
 
 
 def trend_table(spark: SparkSession, path: str) -> ChangelogTable:
-    return ChangelogTable(spark, path, TREND_SCHEMA, _sum_counts)
+    return ChangelogTable(spark, path, TREND_SCHEMA, _each_once)
 
 
-def stream_check_trend(spark: SparkSession, source: str, out: str, checkpoint: str,
-                       allowed_lateness: str = "4 days", available_now: bool = True,
-                       max_files: int | None = None, compact_every: int | None = None) -> StreamingQuery:
-    """Count results per day and status as the result log arrives.
+def daily_counts(spark: SparkSession, path: str) -> DataFrame:
+    """``result_count`` per ``check_date`` and ``status``, from the table that ``stream_check_trend`` keeps."""
+    return trend_table(spark, path).current().groupBy("check_date", "status").agg(F.count("*").alias("result_count"))
+
 
-    ``allowed_lateness`` bounds how late (in result time) a result may arrive
-    after newer results; the deduplication state is evicted past it.
-    """
+def stream_check_trend(spark: SparkSession, source: str, out: str, checkpoint: str,
+                       available_now: bool = True, max_files: int | None = MAX_FILES, compact_every: int | None = COMPACT_EVERY) -> StreamingQuery:
+    """Keep the results of every day and status as the result log arrives; read them with ``daily_counts``."""
     table = trend_table(spark, out)
     results = (_source(spark, source, RESULT_SCHEMA, max_files)
                .where(F.col("execution_time").isNotNull())
-               .withColumn("event_time", F.timestamp_seconds(F.unix_timestamp("execution_time")))
-               .withWatermark("event_time", allowed_lateness)
-               .dropDuplicates(["result_id", "event_time"]))
+               .select(F.to_date("execution_time").alias("check_date"), "status", "result_id"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        counts = (batch.groupBy(F.to_date("execution_time").alias("check_date"), "status")
-                  .agg(F.count(F.lit(1)).alias("result_count")))
-        table.write_batch(counts, batch_id)
+        table.write_batch(_each_once(batch), batch_id)
         _maybe_compact(table, batch_id, compact_every)
 
     return _start(results, sink, checkpoint, available_now)
@@ -171,7 +164,7 @@ def stream_check_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     q = stream_check_trend(spark, _stream_path(data_dir, "check_results"), f"{folder}/table",
                            f"{folder}/checkpoint")
     q.awaitTermination()
-    return trend_table(spark, f"{folder}/table").current()
+    return daily_counts(spark, f"{folder}/table")
 
 
 def stream_job_run_state(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tablesmith.operators import reports
 from tablesmith.operators.run_log import run_state
 from tablesmith.streaming import jobs
+from tablesmith.streaming.changelog import appended_rows
 
 T = dt.datetime
 
@@ -27,33 +28,37 @@ def test_check_trend_counts_late_and_repeated_results_and_restarts(spark, scratc
                    _result("r5", None)], jobs.RESULT_SCHEMA, src, "f2")
     _write(spark, [_result("r4", T(2025, 3, 1, 23))], jobs.RESULT_SCHEMA, src, "f3")
     jobs.stream_check_trend(spark, src + "/*", out, ck, max_files=1).awaitTermination()
-    table = jobs.trend_table(spark, out)
-    got = {(r["check_date"], r["status"]): r["result_count"] for r in table.current().collect()}
+    current = lambda: jobs.daily_counts(spark, out).collect()
+    got = {(r["check_date"], r["status"]): r["result_count"] for r in current()}
     assert got == {(dt.date(2025, 3, 1), "PASSED"): 2, (dt.date(2025, 3, 1), "FAILED"): 1,
                    (dt.date(2025, 3, 3), "PASSED"): 1}
     # a restart with the same checkpoint picks up only the new file
     _write(spark, [_result("r6", T(2025, 3, 3, 12)), _result("r3", T(2025, 3, 3, 9))], jobs.RESULT_SCHEMA, src, "f4")
     jobs.stream_check_trend(spark, src + "/*", out, ck, max_files=1).awaitTermination()
-    got = {(r["check_date"], r["status"]): r["result_count"] for r in table.current().collect()}
+    got = {(r["check_date"], r["status"]): r["result_count"] for r in current()}
     assert got[(dt.date(2025, 3, 3), "PASSED")] == 2 and got[(dt.date(2025, 3, 1), "PASSED")] == 2
     # equal to the batch count over everything delivered
     batch = spark.read.schema(jobs.RESULT_SCHEMA).parquet(src + "/*")
     expected = (batch.where(F.col("execution_time").isNotNull())
                 .groupBy(F.to_date("execution_time").alias("check_date"), "status")
                 .agg(F.count_distinct("result_id").alias("result_count")))
-    assert sorted(map(tuple, expected.collect())) == sorted(map(tuple, table.current().collect()))
+    assert sorted(map(tuple, expected.collect())) == sorted(map(tuple, current()))
 
 
 def test_replayed_batch_is_counted_once(spark, scratch):
-    table = jobs.trend_table(spark, os.path.join(scratch, "t"))
-    counts = spark.createDataFrame([(dt.date(2025, 1, 1), "PASSED", 3)], jobs.TREND_SCHEMA)
-    table.write_batch(counts, 0)
-    table.write_batch(counts, 0)  # the same batch written again after a crash
-    table.write_batch(counts, 1)
-    assert table.current().first()["result_count"] == 6
+    path = os.path.join(scratch, "t")
+    table = jobs.trend_table(spark, path)
+    day = lambda *ids: spark.createDataFrame([(dt.date(2025, 1, 1), "PASSED", i) for i in ids], jobs.TREND_SCHEMA)
+    count = lambda: jobs.daily_counts(spark, path).first()["result_count"]
+    table.write_batch(day("a", "b", "c"), 0)
+    table.write_batch(day("a", "b", "c"), 0)  # the same batch written again after a crash
+    table.write_batch(day("d", "e", "f"), 1)
+    assert count() == 6
     table.compact()
-    table.write_batch(counts, 2)
-    assert table.current().first()["result_count"] == 9
+    table.write_batch(day("a", "g", "h"), 2)
+    assert count() == 8
+    table.compact()
+    assert count() == 8
 
 
 def _snap(eid, status, end=None, rows=None):
@@ -87,7 +92,25 @@ def test_order_upsert_ignores_older_late_versions(spark, scratch):
     jobs.stream_order_upsert(spark, src + "/*", out, aside, ck, max_files=1).awaitTermination()
     got = {r["order_id"]: r["order_status"] for r in jobs.order_table(spark, out).current().collect()}
     assert got == {1: "Shipped", 2: "New"}
-    assert spark.read.parquet(aside).count() == 1
+    assert appended_rows(spark, aside).count() == 1
+
+
+def test_rows_set_aside_keep_repeats_and_count_a_replayed_batch_once(spark, scratch):
+    rows = spark.createDataFrame([(None, "x"), (None, "x"), (None, "y")], "order_id long, note string")
+    for batch, attempt in ((0, "a"), (0, "b"), (1, "c")):
+        rows.write.parquet(f"{scratch}/aside/batch_id={batch}/attempt_id={attempt}")
+    notes = lambda **k: sorted(r["note"] for r in appended_rows(spark, f"{scratch}/aside", **k).collect())
+    assert notes() == ["x"] * 4 + ["y"] * 2
+    assert notes(reruns=True) == ["x", "x", "y"]
+
+
+def test_results_that_arrive_weeks_late_are_counted(spark, scratch):
+    src, out, ck = (os.path.join(scratch, x) for x in ("src", "out", "ck"))
+    _write(spark, [_result("r1", T(2025, 3, 30))], jobs.RESULT_SCHEMA, src, "f1")
+    _write(spark, [_result("r2", T(2025, 3, 1))], jobs.RESULT_SCHEMA, src, "f2")
+    for _ in range(2):
+        jobs.stream_check_trend(spark, src + "/*", out, ck, max_files=1).awaitTermination()
+    assert jobs.daily_counts(spark, out).count() == 2
 
 
 def test_trailing_window_reports_include_the_bound(spark):
