@@ -18,6 +18,7 @@ from tablesmith.session import shared_folder
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    shared_folder(spark)  # operators write checkpoints there
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
