@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablesmith.functions.columns import ntz_literal
@@ -111,6 +111,42 @@ def check_daily_trend(results: DataFrame, as_of: _dt.datetime, days: int = 7) ->
             .agg(F.count_distinct("result_id").alias("result_count")))
 
 
+def check_result_lateness(results: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Per day of the results' times: how many were delivered late or never, how long the
+    slowest 5% took, and when the day was complete.
+
+    A result counts from its first delivery. The 95th percentile is exact without
+    gathering a day's results in one task: they are counted by whole seconds, and only
+    the second that holds the percentile is looked at more closely.
+    """
+    first = deliveries.groupBy("result_id").agg(F.min("delivered_at").alias("delivered_at"))
+    timed = (results.where(F.col("execution_time").isNotNull()).select("result_id", "execution_time").distinct()
+             .join(first, "result_id", "left")
+             .select(F.to_date("execution_time").alias("check_date"), "delivered_at",
+                     F.expr("timestampdiff(MICROSECOND, execution_time, delivered_at)").alias("micros"))
+             .withColumn("second", F.floor(F.col("micros") / 1_000_000)))
+    days = timed.groupBy("check_date").agg(
+        F.count("*").alias("result_count"), F.count_if(F.col("delivered_at").isNull()).alias("undelivered_count"),
+        F.count_if(F.to_date("delivered_at") > F.col("check_date")).alias("next_day_count"),
+        (F.max("micros") / 1_000_000).alias("max_delay_seconds"), F.max("delivered_at").alias("last_delivered_at"))
+
+    def reached(counted: DataFrame, value: str) -> DataFrame:
+        """Per day, the smallest ``value`` up to which ``wanted`` results lie, and how many lie below it."""
+        upto = F.sum("n").over(Window.partitionBy("check_date").orderBy(value))
+        return (counted.withColumn("below", F.col("below") + upto - F.col("n"))
+                .where((F.col("below") < F.col("wanted")) & (F.col("below") + F.col("n") >= F.col("wanted")))
+                .select("check_date", value, "below", "wanted"))
+
+    delivered = F.col("result_count") - F.col("undelivered_count")
+    wanted = days.select("check_date", F.ceil(delivered * 95 / 100).alias("wanted"), F.lit(0).cast("long").alias("below"))
+    seconds = timed.where("second is not null").groupBy("check_date", "second").agg(F.count("*").alias("n"))
+    inside = (timed.join(reached(seconds.join(wanted, "check_date"), "second"), ["check_date", "second"])
+              .groupBy("check_date", "micros", "below", "wanted").agg(F.count("*").alias("n")))
+    slow = reached(inside, "micros").select("check_date", (F.col("micros") / 1_000_000).alias("p95_delay_seconds"))
+    return days.join(slow, "check_date", "left").select(
+        "check_date", "result_count", "undelivered_count", "next_day_count", "p95_delay_seconds", "max_delay_seconds", "last_delivered_at")
+
+
 def check_failures_by_table(results: DataFrame, rules: DataFrame) -> DataFrame:
     """Failed results and failed records per rule table and day."""
     failed = results.where((F.col("status") == "FAILED") & F.col("execution_time").isNotNull())

@@ -478,6 +478,11 @@ def check_daily_trend(spark, data_dir):
     return reports.check_daily_trend(_read(spark, data_dir, "check_results"), REPORT_AS_OF, 7)
 
 
+def check_result_lateness(spark, data_dir):
+    """Per day, how late quality results were delivered and when the day was complete."""
+    return reports.check_result_lateness(_read(spark, data_dir, "check_results"), _read(spark, data_dir, "result_deliveries"))
+
+
 def check_failures_by_table(spark, data_dir):
     """Failed results and failed records per checked table and day."""
     return reports.check_failures_by_table(_read(spark, data_dir, "check_results"),

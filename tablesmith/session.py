@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
+
 from pyspark.sql import SparkSession
 
 
@@ -37,11 +40,15 @@ def shared_folder(spark: SparkSession) -> str:
     """Return the cluster's shared folder, as named by ``spark.checkpoint.dir``.
 
     Jobs write intermediate tables, stream checkpoints and staged outputs under
-    it, so it must be storage every executor can reach (HDFS, object store).
+    it, so it must be storage every executor can reach (HDFS, object store). Where it
+    is unset, a session that runs in this process alone gets a temporary folder.
     """
     folder = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not folder:
         folder = spark.sparkContext.getCheckpointDir()
+    if not folder and re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tablesmith-"))
+        folder = spark.sparkContext.getCheckpointDir()
     if not folder:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at storage shared by all executors")

@@ -10,7 +10,7 @@ import os
 import duckdb
 
 WORKLOAD_TABLES = ["customer_records", "product_catalog", "raw_orders", "check_rules",
-                   "check_results", "cleaning_jobs", "job_runs", "profile_store"]
+                   "check_results", "result_deliveries", "cleaning_jobs", "job_runs", "profile_store"]
 
 
 def data_root() -> str:

@@ -36,7 +36,7 @@ def test_means_round_half_up_exactly(spark):
 
 def test_empty_text_is_a_value_in_estimates(spark):
     df = spark.createDataFrame([("", bytearray()), ("a", bytearray(b"a")), (None, None)], "t string, b binary")
-    assert {r["distinct_count"] for r in profiling.profile_distinct_approx(df).collect()} == {2}
+    assert {r[1] for r in profiling.profile_distinct_approx(df).collect()} == {2}
 
 
 @pytest.mark.parametrize("zone", ["America/New_York", "UTC"])
