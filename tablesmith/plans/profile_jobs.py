@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,30 +12,57 @@ from tablesmith.operators.profiling import PROFILE_COLUMNS, PROFILE_SCHEMA, prof
 from tablesmith.sources.tables import TableNotFound, TableStore
 
 
+def _runs_path(store: TableStore, store_table: str) -> str:
+    if not store.write_dir:
+        raise ValueError("this table store has no write_dir")
+    return f"{store.write_dir}/{store_table}_runs"
+
+
+def _latest_runs(store: TableStore, store_table: str) -> DataFrame:
+    """The profile that was written last for every table profiled through this store."""
+    schema = f"{PROFILE_SCHEMA}, written_at STRING"
+    try:
+        runs = store.spark.read.schema(schema).parquet(_runs_path(store, store_table))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return store.spark.createDataFrame([], PROFILE_SCHEMA)
+    latest = runs.groupBy("table_name").agg(F.max("written_at").alias("written_at"))
+    return runs.join(latest, ["table_name", "written_at"], "left_semi").select(*PROFILE_COLUMNS)
+
+
+def read_profiles(store: TableStore, store_table: str = "profile_store") -> DataFrame:
+    """All stored profiles: of tables profiled through this store the latest run, of others the rows given."""
+    fresh = _latest_runs(store, store_table)
+    try:
+        given = store.read(store_table).select(*PROFILE_COLUMNS)
+    except TableNotFound:
+        return fresh
+    return given.join(fresh.select("table_name").distinct(), "table_name", "left_anti").select(*PROFILE_COLUMNS).unionByName(fresh)
+
+
 def replace_profile(store: TableStore, profile: DataFrame, table_name: str,
                     store_table: str = "profile_store") -> DataFrame:
     """Replace ``table_name``'s rows in the profile store by ``profile`` and keep
     every other table's rows. Returns the rows stored for the table.
 
-    The store holds one row per profiled column, so it is small next to the
-    data; it is rewritten as a new version, which is atomic for readers.
+    Only the new rows are written, to a folder of the table's own; ``read_profiles``
+    passes over what they replace. A profile has a row for each column, so it is
+    one file, which readers see whole or not at all.
     """
-    spark = store.spark
-    try:
-        kept = (store.read(store_table).where(~F.col("table_name").eqNullSafe(F.lit(table_name)))
-                .select(*PROFILE_COLUMNS))
-    except TableNotFound:
-        kept = spark.createDataFrame([], PROFILE_SCHEMA)
-    path = store.replace(kept.unionByName(profile.select(*PROFILE_COLUMNS)), store_table)
-    return spark.read.parquet(path).where(F.col("table_name") == F.lit(table_name))
+    written_at = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    (profile.select(*PROFILE_COLUMNS).withColumns({"table_name": F.lit(table_name), "written_at": F.lit(written_at)})
+     .repartition(1).write.mode("append").partitionBy("table_name").parquet(_runs_path(store, store_table)))
+    return _latest_runs(store, store_table).where(F.col("table_name") == F.lit(table_name))
 
 
 def profile_table_job(store: TableStore, table_name: str, store_table: str = "profile_store",
                       sample_size: int = 100, seed: int = 17,
-                      profiled_at: _dt.datetime | None = None) -> DataFrame:
+                      profiled_at: _dt.datetime | None = None, estimate_distinct: bool = False) -> DataFrame:
     """Profile every column of ``table_name`` (the whole table) and replace that
     table's rows in the profile store, keeping all other tables' rows.
     Returns the rows written for this table."""
     source = store.read(table_name)
-    fresh = profile_table(source, table_name, sample_size=sample_size, seed=seed, profiled_at=profiled_at)
+    fresh = profile_table(source, table_name, sample_size=sample_size, seed=seed, profiled_at=profiled_at,
+                          estimate_distinct=estimate_distinct)
     return replace_profile(store, fresh, table_name, store_table)

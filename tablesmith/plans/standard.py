@@ -14,6 +14,8 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +37,9 @@ REPORT_AS_OF = _dt.datetime(2025, 7, 1, 0, 0, 0)
 WORKLOAD_TABLES = ["customer_records", "product_catalog", "raw_orders", "check_rules",
                    "check_results", "cleaning_jobs", "job_runs", "profile_store"]
 
+# Stored cleaning jobs that share the cluster: small ones leave most of it idle.
+JOBS_AT_ONCE = 4
+
 DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
 
 
@@ -375,17 +380,17 @@ def standardize_text_job(spark, data_dir):
 
 
 def execute_cleaning_job(spark, data_dir):
-    """Run every stored job once, oldest first, each from the tables as given."""
+    """Run every stored job once, a few at a time, each from the tables as given."""
     jobs = definitions.collect_definitions(
         _read(spark, data_dir, "cleaning_jobs").select("job_id", "created_at").orderBy("created_at", "job_id"))
-    finals = []
-    for row in jobs:
+
+    def run(row):
         store, folder = _run_store(spark, data_dir)
-        finals.append(cleaning_jobs.execute_cleaning_job(store, row["job_id"], f"{folder}/logs/job_runs"))
-    out = finals[0]
-    for f in finals[1:]:
-        out = out.unionByName(f)
-    return out
+        return cleaning_jobs.execute_cleaning_job(store, row["job_id"], f"{folder}/logs/job_runs")
+
+    with ThreadPoolExecutor(JOBS_AT_ONCE) as pool:
+        finals = list(pool.map(run, jobs))
+    return reduce(DataFrame.unionByName, finals, spark.createDataFrame([], cleaning_jobs.RUN_LOG_SCHEMA))
 
 
 CATEGORY_REVENUE_SQL = """

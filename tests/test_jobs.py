@@ -1,9 +1,11 @@
 import datetime as dt
 import os
+from glob import glob
 
 import pytest
 from pyspark.sql import functions as F
 
+from tablesmith.operators import profiling
 from tablesmith.plans import cleaning_jobs, customers, orders, profile_jobs, quality_jobs
 from tablesmith.sources.logs import read_log
 from tablesmith.sources.tables import TableStore
@@ -101,13 +103,25 @@ def test_profile_job_replaces_only_its_table(spark, store):
     assert other.count() == 3
     store.replace(store.read("people").withColumnRenamed("id", "id2"), "people2")
     profile_jobs.profile_table_job(store, "people2", sample_size=2)
+    kept = glob(f"{store.write_dir}/profile_store_runs/table_name=people2/*")
     again = profile_jobs.profile_table_job(store, "people", sample_size=2)
-    prof = store.read("profile_store")
+    assert kept and glob(f"{store.write_dir}/profile_store_runs/table_name=people2/*") == kept
+    prof = profile_jobs.read_profiles(store)
     assert prof.where(F.col("table_name") == "people").count() == 3
     assert prof.where(F.col("table_name") == "people2").count() == 3
     assert again.first()["profiled_at"] != dt.datetime(2025, 1, 1)
 
 
+def test_profile_job_keeps_the_rows_that_other_tables_came_with(spark, store):
+    given = profiling.profile_table(store.read("people"), "people", sample_size=0)
+    odd = given.withColumn("table_name", F.lit("2025"))
+    nameless = given.withColumn("table_name", F.lit(None).cast("string"))
+    store.replace(given.unionByName(given).unionByName(odd).unionByName(nameless), "profile_store")
+    profile_jobs.profile_table_job(store, "people", estimate_distinct=True)
+    counts = {r["table_name"]: r["count"] for r in profile_jobs.read_profiles(store).groupBy("table_name").count().collect()}
+    assert counts == {"people": 3, "2025": 3, None: 3}
+
+
 ORDER_SCHEMA = "order_id BIGINT, date_string STRING, quantity INT, price STRING, ingested_at TIMESTAMP_NTZ"
 
 
