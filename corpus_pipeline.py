@@ -44,8 +44,8 @@ def remove_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut and pack the tokenized texts into sequences of 2048 tokens."""
-    return pack_documents(docs, queries.tokenizer_file("byte_bpe_50k.json"))
+    """Cut and pack the tokenized texts into sequences of 2048 tokens, with the token ids of every piece."""
+    return pack_documents(docs, queries.tokenizer_file("byte_bpe_50k.json"), with_ids=True)
 
 
 STAGES = [

@@ -229,3 +229,15 @@ def test_every_stage_of_the_corpus_pipeline_keeps_the_columns(spark, odd_texts):
         after = stage(spark, docs, "")
         assert after.count() > 0 and (name == "packing" or after.columns == docs.columns)
         docs = docs if name == "packing" else after
+
+
+def test_the_corpus_pipeline_ends_in_sequences_of_token_ids(spark):
+    import corpus_pipeline
+    texts = ["one two three", words(8, 5000), None, "héllo 😀"]
+    known, sequences, found = tokenizers.Tokenizer.from_file(TOKENIZER), {}, {}
+    for r in sorted(corpus_pipeline.pack_sequences(spark, table(spark, texts), "").collect(), key=lambda r: (r.sequence_id, r.offset)):
+        sequences.setdefault(r.sequence_id, []).extend(r.ids)
+        found[r.doc_id, r.start] = sequences[r.sequence_id][r.offset:r.offset + r.length]
+    for i, text in enumerate(texts):
+        ids = [x for key in sorted(found) if key[0] == i for x in found[key]]
+        assert ids == [*known.encode(text or "").ids, packing.SEPARATOR]
