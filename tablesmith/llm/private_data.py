@@ -40,8 +40,7 @@ class Disclosure:
     """When a term counts as revealing an item."""
 
     window_chars: int = 80      # how far around an item terms are looked at
-    least_contexts: int = 3     # different surroundings in which the two are seen together
-    least_fresh: float = 0.5    # share of the shared occurrences whose surroundings are not copies
+    least_contexts: int = 3     # different texts in which the two are seen together
     generalise: float = 0.8     # revealed share of the item's information
     remove: float = 0.9
     term_chars: int = 64        # longer runs of letters are not terms
@@ -126,46 +125,44 @@ def _terms_near_items(marked: DataFrame, rule: Disclosure) -> DataFrame:
     whole_after = F.filter(after, lambda s: (s["end"] < F.length(item["after"])) | ~item["cut"])
     near = near.select("doc_id", "text_hash", item["item"].alias("item"), item["left"].alias("left"),
                        item["right"].alias("right"), whole_before.alias("before"), whole_after.alias("after"))
-    nearest = F.xxhash64(F.transform(F.slice(F.reverse("before"), 1, 2), lambda s: F.lower(s["value"])),
-                         F.transform(F.slice("after", 1, 2), lambda s: F.lower(s["value"])))
 
     def placed(side: str, at: str) -> Column:
         return F.transform(side, lambda s: F.struct(
             F.lower(s["value"]).alias("term"), (F.col(at) + s["start"]).alias("start"), (F.col(at) + s["end"]).alias("end"),
             s["value"].rlike("[0-9]").alias("coded"), s["value"].rlike(r"^\p{Lu}").alias("named")))
 
-    near = near.select("doc_id", "text_hash", "item", nearest.alias("context"),
-                       F.explode(F.concat(placed("before", "left"), placed("after", "right"))).alias("t"))
+    near = near.select("doc_id", "text_hash", "item", F.explode(F.concat(placed("before", "left"), placed("after", "right"))).alias("t"))
     return (near.where(F.length("t.term").between(3, rule.term_chars) & F.col("t.term").rlike(r"\p{L}") & ~F.col("t.term").contains("@"))
-            .select("doc_id", "text_hash", "item", "context", "t.*"))
+            .select("doc_id", "text_hash", "item", "t.*"))
 
 
-def revealing_terms(documents: DataFrame, near: DataFrame, rule: Disclosure) -> DataFrame:
+def revealing_terms(documents: DataFrame, marked: DataFrame, near: DataFrame, rule: Disclosure) -> DataFrame:
     """Pairs of ``item`` and ``term`` where the term reveals at least the share ``generalise`` of the item.
 
-    Copies of a passage are no evidence: only different surroundings count for a
-    pair, while every text with the term counts against it. Terms that are too common
-    beside the items alone are settled before the corpus is counted.
+    Everything is counted in different texts, so copies of a text weigh nothing on
+    either side. Terms that are too common beside the items alone are settled before
+    the corpus is counted.
     """
-    texts = documents.count()
+    different = F.countDistinct("text_hash")
+    texts = marked.agg(different).first()[0]
 
     def revealed(term_texts: str) -> Column:
         spread = F.greatest(F.col(term_texts) / F.col("together"), F.lit(1.0))
         return F.when(F.col("item_texts") < texts, 1 - F.log(spread) / F.log(F.lit(float(texts)) / F.col("item_texts")))
 
-    items = near.groupBy("item").agg(F.countDistinct("context").alias("item_texts"))
-    at_least = near.groupBy("term").agg(F.countDistinct("doc_id", "text_hash").alias("at_least"))
-    pairs = (near.groupBy("item", "term")
-             .agg(F.countDistinct("context").alias("together"), F.countDistinct("doc_id", "text_hash", "start").alias("seen"))
-             .where((F.col("together") >= rule.least_contexts) & (F.col("together") >= rule.least_fresh * F.col("seen")))
+    items = marked.select("text_hash", F.explode("items.item").alias("item")).groupBy("item").agg(different.alias("item_texts"))
+    at_least = near.groupBy("term").agg(different.alias("at_least"))
+    pairs = (near.groupBy("item", "term").agg(different.alias("together")).where(F.col("together") >= rule.least_contexts)
              .join(items, "item").join(at_least, "term").where(revealed("at_least") >= rule.generalise)
              .select("item", "term", "together", "item_texts").checkpoint())
     terms = pairs.select("term").distinct()
-    words = documents.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))).alias("term"))
+    text = F.coalesce("text", F.lit(""))
+    words = documents.select(F.xxhash64(text).alias("text_hash"), F.explode(
+        F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(TERM), F.lit(0)))).alias("term"))
     if pairs.count() <= BROADCAST_ROWS:  # terms have a bounded length, so this bounds the bytes too
-        counts = words.join(F.broadcast(terms), "term", "left_semi").groupBy("term").agg(F.count("*").alias("term_texts"))
+        counts = words.join(F.broadcast(terms), "term", "left_semi").groupBy("term").agg(different.alias("term_texts"))
     else:
-        counts = words.groupBy("term").agg(F.count("*").alias("term_texts")).join(terms, "term", "left_semi")
+        counts = words.groupBy("term").agg(different.alias("term_texts")).join(terms, "term", "left_semi")
     return (pairs.join(counts, "term").select("item", "term", revealed("term_texts").alias("revealed"))
             .where(F.col("revealed") >= rule.generalise))
 
@@ -173,7 +170,7 @@ def revealing_terms(documents: DataFrame, near: DataFrame, rule: Disclosure) ->
 def _term_spans(documents: DataFrame, marked: DataFrame, rule: Disclosure) -> DataFrame:
     """By row (``doc_id``, ``text_hash``): spans of the terms to generalise and to remove."""
     near = _terms_near_items(marked, rule).checkpoint()
-    found = near.join(revealing_terms(documents, near, rule), ["item", "term"])
+    found = near.join(revealing_terms(documents, marked, near, rule), ["item", "term"])
     kind = F.when(F.col("revealed") >= rule.remove, "removed").otherwise("generalised")
     label = F.when(F.col("coded"), "[CODE]").when(F.col("named"), "[NAME]").otherwise("[TERM]")
     spans = found.groupBy("doc_id", "text_hash", "start", "end").agg(F.max(kind).alias("kind"), F.max(label).alias("label"))

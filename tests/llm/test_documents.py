@@ -195,6 +195,14 @@ def test_terms_that_reveal_an_item_are_hidden(spark):
     assert out[0].spans == "y" and out[0].score == 2
 
 
+def test_copies_weigh_nothing_and_one_closing_line_is_evidence(spark):
+    letters = [f"{words(i, 30)} Regards, Jane Quimbly, jane@x.org, Acme Ltd" for i in range(20)]
+    notes = [f"{words(i, 12)} agent Zorbulon wrote to zed@ex.org {words(i + 500, 12)}" for i in range(40, 50)]
+    texts = letters + notes + notes[:1] * 30 + [words(i, 30) for i in range(1000, 1200)]
+    out = {r.doc_id: r.text for r in private_data.sanitise(table(spark, texts)).collect()}
+    assert not [t for t in out.values() if "Quimbly" in t or "Zorbulon" in t]
+
+
 def test_totals_follow_signed_changes_and_batches_count_once(spark, scratch):
     known = tokenizers.Tokenizer.from_file(TOKENIZER)
     texts = ["one two three", None, "four", ""]
