@@ -46,18 +46,19 @@ class Disclosure:
     term_chars: int = 64        # longer runs of letters are not terms
 
 
-def found_spans(text: Column, pattern: str) -> Column:
-    """Matches of a pattern in order, with start and end in code points (end exclusive)."""
+def found_spans(text: Column, pattern: str, valid: Callable[[Column], Column] | None = None) -> Column:
+    """Valid matches of a pattern in order, with start and end in code points (end exclusive)."""
     parts = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("value"))
 
     def add(state: Column, part: Column) -> Column:
         start = state["at"] + F.length(part["gap"])
         end = start + F.coalesce(F.length(part["value"]), F.lit(0))
         span = F.struct(start.alias("start"), end.alias("end"), part["value"].alias("value"))
-        return F.struct(end.alias("at"), F.array_append(state["spans"], span).alias("spans"))
+        keep = part["value"].isNotNull() & (valid(part["value"]) if valid else F.lit(True))
+        return F.struct(end.alias("at"), F.when(keep, F.array_append(state["spans"], span)).otherwise(state["spans"]).alias("spans"))
 
     empty = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPAN}>").alias("spans"))
-    return F.filter(F.aggregate(parts, empty, add)["spans"], lambda s: s["value"].isNotNull())
+    return F.aggregate(parts, empty, add)["spans"]
 
 
 def _digits(value: Column) -> Column:
@@ -78,9 +79,7 @@ def _luhn(value: Column) -> Column:
 def base_spans(text: Column) -> dict[str, Column]:
     """Spans by kind; patterns run only over texts with a character that they need."""
     def when_has(sign: str, pattern: str, valid: Callable[[Column], Column] | None = None) -> Column:
-        spans = found_spans(text, pattern)
-        spans = F.filter(spans, lambda s: valid(s["value"])) if valid else spans
-        return F.when(text.rlike(sign), spans).otherwise(F.array().cast(f"array<{SPAN}>"))
+        return F.when(text.rlike(sign), found_spans(text, pattern, valid)).otherwise(F.array().cast(f"array<{SPAN}>"))
 
     return {
         "email": when_has("@", EMAIL),
@@ -94,18 +93,22 @@ def _written(kind: str, spans: Column) -> Column:
     return F.transform(spans, lambda s: F.concat_ws(":", F.lit(kind), s["start"], s["end"]))
 
 
+def _texts(documents: DataFrame) -> DataFrame:
+    """``doc_id``, ``text`` (null: empty) and its hash; the two name a row."""
+    text = F.coalesce("text", F.lit(""))
+    return documents.select("doc_id", text.alias("text"), F.xxhash64(text).alias("text_hash"))
+
+
 def mark_personal_data(documents: DataFrame, rule: Disclosure) -> DataFrame:
     """Base spans of every row, and the surroundings of its items, written to the shared folder."""
-    text = F.coalesce("text", F.lit(""))
-    rows = documents.select("doc_id", text.alias("text"), F.xxhash64(text).alias("text_hash"))
-    rows = rows.withColumns(base_spans(F.col("text")))
+    rows = _texts(documents).withColumns(base_spans(F.col("text")))
     width = rule.window_chars
 
     def around(kind: str) -> Column:
         def one(s: Column) -> Column:
             left = F.greatest(s["start"] - width, F.lit(0))
             name = F.lower(s["value"]) if kind == "email" else F.regexp_replace(s["value"], "[^0-9.]", "")
-            return F.struct(F.concat(F.lit(f"{kind}:"), name).alias("item"), left.alias("left"), s["end"].alias("right"),
+            return F.struct(F.concat(F.lit(f"{kind}:"), name).alias("item"), left.alias("left"),
                             F.substring(F.col("text"), left + 1, s["start"] - left).alias("before"),
                             F.substring(F.col("text"), s["end"] + 1, F.lit(width)).alias("after"),
                             (F.length("text") > s["end"] + width).alias("cut"))
@@ -115,25 +118,27 @@ def mark_personal_data(documents: DataFrame, rule: Disclosure) -> DataFrame:
     return rows.select("doc_id", "text_hash", *bare, F.concat(*map(around, KINDS)).alias("items")).checkpoint()
 
 
+def _is_term(word: Column, rule: Disclosure) -> Column:
+    return F.length(word).between(3, rule.term_chars) & word.rlike(r"\p{L}") & ~word.contains("@")
+
+
+def _words(texts: DataFrame, rule: Disclosure) -> DataFrame:
+    """The different terms of every text, in lower case."""
+    words = F.transform(F.regexp_extract_all("text", F.lit(TERM), F.lit(0)), F.lower)
+    return texts.select("doc_id", "text_hash", F.explode(F.array_distinct(words)).alias("term")).where(_is_term(F.col("term"), rule))
+
+
 def _terms_near_items(marked: DataFrame, rule: Disclosure) -> DataFrame:
-    """A row for each term beside an item; mail addresses and what the window cuts are no terms."""
+    """The terms beside each item (``text_hash``, ``item``, ``term``); what the window cuts is no term."""
     item = F.col("i")
-    near = marked.where(F.size("items") > 0).select(
-        "doc_id", "text_hash", F.explode("items").alias("i"))
+    near = marked.select("text_hash", F.explode("items").alias("i"))
     before, after = found_spans(item["before"], TERM), found_spans(item["after"], TERM)
     whole_before = F.filter(before, lambda s: (s["start"] > 0) | (item["left"] == 0))
     whole_after = F.filter(after, lambda s: (s["end"] < F.length(item["after"])) | ~item["cut"])
-    near = near.select("doc_id", "text_hash", item["item"].alias("item"), item["left"].alias("left"),
-                       item["right"].alias("right"), whole_before.alias("before"), whole_after.alias("after"))
-
-    def placed(side: str, at: str) -> Column:
-        return F.transform(side, lambda s: F.struct(
-            F.lower(s["value"]).alias("term"), (F.col(at) + s["start"]).alias("start"), (F.col(at) + s["end"]).alias("end"),
-            s["value"].rlike("[0-9]").alias("coded"), s["value"].rlike(r"^\p{Lu}").alias("named")))
+    near = near.select("text_hash", item["item"].alias("item"), whole_before.alias("before"), whole_after.alias("after"))
 
-    near = near.select("doc_id", "text_hash", "item", F.explode(F.concat(placed("before", "left"), placed("after", "right"))).alias("t"))
-    return (near.where(F.length("t.term").between(3, rule.term_chars) & F.col("t.term").rlike(r"\p{L}") & ~F.col("t.term").contains("@"))
-            .select("doc_id", "text_hash", "item", "t.*"))
+    near = near.select("text_hash", "item", F.explode(F.transform(F.concat("before", "after"), lambda s: F.lower(s["value"]))).alias("term"))
+    return near.where(_is_term(F.col("term"), rule)).distinct()
 
 
 def revealing_terms(documents: DataFrame, marked: DataFrame, near: DataFrame, rule: Disclosure) -> DataFrame:
@@ -156,9 +161,7 @@ def revealing_terms(documents: DataFrame, marked: DataFrame, near: DataFrame, ru
              .join(items, "item").join(at_least, "term").where(revealed("at_least") >= rule.generalise)
              .select("item", "term", "together", "item_texts").checkpoint())
     terms = pairs.select("term").distinct()
-    text = F.coalesce("text", F.lit(""))
-    words = documents.select(F.xxhash64(text).alias("text_hash"), F.explode(
-        F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(TERM), F.lit(0)))).alias("term"))
+    words = _words(_texts(documents), rule)
     if pairs.count() <= BROADCAST_ROWS:  # terms have a bounded length, so this bounds the bytes too
         counts = words.join(F.broadcast(terms), "term", "left_semi").groupBy("term").agg(different.alias("term_texts"))
     else:
@@ -167,15 +170,35 @@ def revealing_terms(documents: DataFrame, marked: DataFrame, near: DataFrame, ru
             .where(F.col("revealed") >= rule.generalise))
 
 
+def _few(rows: DataFrame) -> DataFrame:
+    """Broadcast ``rows`` where they are few; else both sides of a join are shuffled."""
+    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS // 10 else rows
+
+
 def _term_spans(documents: DataFrame, marked: DataFrame, rule: Disclosure) -> DataFrame:
-    """By row (``doc_id``, ``text_hash``): spans of the terms to generalise and to remove."""
+    """By row (``doc_id``, ``text_hash``): spans of the terms to generalise and to remove.
+
+    A term that reveals an item is hidden wherever it stands in a text with that item.
+    """
     near = _terms_near_items(marked, rule).checkpoint()
-    found = near.join(revealing_terms(documents, marked, near, rule), ["item", "term"])
-    kind = F.when(F.col("revealed") >= rule.remove, "removed").otherwise("generalised")
-    label = F.when(F.col("coded"), "[CODE]").when(F.col("named"), "[NAME]").otherwise("[TERM]")
-    spans = found.groupBy("doc_id", "text_hash", "start", "end").agg(F.max(kind).alias("kind"), F.max(label).alias("label"))
-    return (spans.groupBy("doc_id", "text_hash")
-            .agg(F.sort_array(F.collect_list(F.struct("kind", "start", "end", "label"))).alias("terms")))
+    revealing = revealing_terms(documents, marked, near, rule).checkpoint()
+    items = marked.select(F.col("doc_id").alias("_doc"), F.col("text_hash").alias("_hash"), F.explode(F.array_distinct("items.item")).alias("_item"))
+    same = F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("text_hash") == F.col("_hash"))
+    held = (_words(_texts(documents), rule).join(_few(revealing), "term")
+            .join(items, same & (F.col("item") == F.col("_item")), "left_semi")
+            .groupBy(F.col("doc_id").alias("_doc"), F.col("text_hash").alias("_hash"))
+            .agg(F.collect_set("term").alias("hidden"), F.collect_set(F.when(F.col("revealed") >= rule.remove, F.col("term"))).alias("removed"))
+            .checkpoint())
+    texts = _texts(documents).join(_few(held), same)
+    spans = found_spans(F.col("text"), TERM, lambda v: F.array_contains("hidden", F.lower(v)))
+
+    def named(s: Column) -> Column:
+        kind = F.when(F.array_contains("removed", F.lower(s["value"])), "removed").otherwise("generalised")
+        label = F.when(s["value"].rlike("[0-9]"), "[CODE]").when(s["value"].rlike(r"^\p{Lu}"), "[NAME]").otherwise("[TERM]")
+        return F.struct(kind.alias("kind"), s["start"].alias("start"), s["end"].alias("end"), label.alias("label"))
+
+    return (texts.select("doc_id", "text_hash", F.sort_array(F.transform(spans, named)).alias("terms"))
+            .dropDuplicates(["doc_id", "text_hash"]))
 
 
 def find_personal_data(documents: DataFrame, rule: Disclosure = Disclosure()) -> DataFrame:
@@ -211,9 +234,7 @@ def sanitise(documents: DataFrame, rule: Disclosure = Disclosure()) -> DataFrame
     marked = mark_personal_data(documents, rule)
     terms = _term_spans(documents, marked, rule).checkpoint()
     own = {"_doc": F.col("doc_id"), "_hash": F.col("text_hash"), "_terms": F.col("terms")}
-    terms = terms.select(*[c.alias(k) for k, c in own.items()])
-    if terms.count() <= BROADCAST_ROWS // 10:  # few rows of a few spans; else both sides are shuffled
-        terms = F.broadcast(terms)
+    terms = _few(terms.select(*[c.alias(k) for k, c in own.items()]))
     same = F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.xxhash64("text") == F.col("_hash"))
 
     def labelled(kind: str, spans: Column) -> Column:

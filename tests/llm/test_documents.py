@@ -203,6 +203,14 @@ def test_copies_weigh_nothing_and_one_closing_line_is_evidence(spark):
     assert not [t for t in out.values() if "Quimbly" in t or "Zorbulon" in t]
 
 
+def test_revealing_terms_are_hidden_in_the_whole_text(spark):
+    texts = [f"{words(i, 12)} agent Zorbulon wrote to zed@ex.org {words(i + 500, 90)} Zorbulon. {words(i, 3)}" for i in range(12)]
+    texts += [words(i, 30) for i in range(1000, 1200)] + ["Zorbulon without the item"]
+    out = {r.doc_id: r.text for r in private_data.sanitise(table(spark, texts)).collect()}
+    assert not [i for i in range(12) if "Zorbulon" in out[i]]
+    assert out[len(texts) - 1] == texts[-1]
+
+
 def test_totals_follow_signed_changes_and_batches_count_once(spark, scratch):
     known = tokenizers.Tokenizer.from_file(TOKENIZER)
     texts = ["one two three", None, "four", ""]
