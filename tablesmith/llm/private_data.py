@@ -28,8 +28,10 @@ IP = r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 IP_IN_RANGE = r"^(?:0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])(?:\.|\z)){4}\z"
 CARD = r"(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?[0-9]){12,18}+(?![ -]?[0-9])"
 PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
-# A run without white space, less the punctuation around it.
-TERM = r"[\p{L}\p{N}](?:\S*[\p{L}\p{N}])?"
+# What stands between words, and between the fields of CSV, JSON and log lines.
+BETWEEN = r"\s,;:=|\"<>(){}\[\]"
+# A run without any of these, less the punctuation around it.
+TERM = rf"[\p{{L}}\p{{N}}](?:[^{BETWEEN}]*[\p{{L}}\p{{N}}])?"
 
 SPAN = "struct<start:int,end:int,value:string>"
 BROADCAST_ROWS = 1_000_000
@@ -76,17 +78,35 @@ def _luhn(value: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.length(digits)), F.lit(0), add) % 10 == 0
 
 
+# By kind: a sign that every text with such an item has, the pattern, and which matches are valid.
+ITEMS: dict[str, tuple[str, str, Callable[[Column], Column] | None]] = {
+    "email": ("@", EMAIL, None),
+    "ip": (r"[0-9]\.[0-9]", IP, lambda v: v.rlike(IP_IN_RANGE)),
+    "card": ("[0-9]", CARD, _luhn),
+    "phone": (r"\+[0-9]", PHONE, lambda v: F.length(_digits(v)).between(9, 15)),
+}
+
+
 def base_spans(text: Column) -> dict[str, Column]:
     """Spans by kind; patterns run only over texts with a character that they need."""
-    def when_has(sign: str, pattern: str, valid: Callable[[Column], Column] | None = None) -> Column:
-        return F.when(text.rlike(sign), found_spans(text, pattern, valid)).otherwise(F.array().cast(f"array<{SPAN}>"))
+    none = F.array().cast(f"array<{SPAN}>")
+    return {kind: F.when(text.rlike(sign), found_spans(text, pattern, valid)).otherwise(none)
+            for kind, (sign, pattern, valid) in ITEMS.items()}
+
+
+def _with_open_text(texts: DataFrame) -> DataFrame:
+    """Add ``open``: the text with a blank for every character of its items, so that terms end where items begin."""
+    for at, (sign, pattern, valid) in enumerate(ITEMS.values()):
+        text = F.col("open" if at else "text")
 
-    return {
-        "email": when_has("@", EMAIL),
-        "ip": when_has(r"[0-9]\.[0-9]", IP, lambda v: v.rlike(IP_IN_RANGE)),
-        "card": when_has("[0-9]", CARD, _luhn),
-        "phone": when_has(r"\+[0-9]", PHONE, lambda v: F.length(_digits(v)).between(9, 15)),
-    }
+        def blanked(part: Column) -> Column:
+            blank = F.repeat(F.lit(" "), F.length(part["value"]))
+            value = F.when(valid(part["value"]), blank).otherwise(part["value"]) if valid else blank
+            return F.concat(part["gap"], F.coalesce(value, F.lit("")))  # nothing follows the last gap
+
+        parts = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("value"))
+        texts = texts.withColumn("open", F.when(text.rlike(sign), F.array_join(F.transform(parts, blanked), "")).otherwise(text))
+    return texts
 
 
 def _written(kind: str, spans: Column) -> Column:
@@ -101,44 +121,34 @@ def _texts(documents: DataFrame) -> DataFrame:
 
 def mark_personal_data(documents: DataFrame, rule: Disclosure) -> DataFrame:
     """Base spans of every row, and the surroundings of its items, written to the shared folder."""
-    rows = _texts(documents).withColumns(base_spans(F.col("text")))
-    width = rule.window_chars
+    rows = _with_open_text(_texts(documents)).withColumns(base_spans(F.col("text")))
+    width = rule.window_chars + 1  # one more character shows whether the outermost term is whole
 
     def around(kind: str) -> Column:
         def one(s: Column) -> Column:
             left = F.greatest(s["start"] - width, F.lit(0))
             name = F.lower(s["value"]) if kind == "email" else F.regexp_replace(s["value"], "[^0-9.]", "")
-            return F.struct(F.concat(F.lit(f"{kind}:"), name).alias("item"), left.alias("left"),
-                            F.substring(F.col("text"), left + 1, s["start"] - left).alias("before"),
-                            F.substring(F.col("text"), s["end"] + 1, F.lit(width)).alias("after"),
-                            (F.length("text") > s["end"] + width).alias("cut"))
+            before = F.substring(F.col("open"), left + 1, s["start"] - left)
+            after = F.substring(F.col("open"), s["end"] + 1, F.lit(width))
+            whole_before = F.when(left > 0, F.regexp_replace(before, f"^[^{BETWEEN}]+", "")).otherwise(before)
+            whole_after = F.when(F.length("open") > s["end"] + width, F.regexp_replace(after, f"[^{BETWEEN}]+$", "")).otherwise(after)
+            return F.struct(F.concat(F.lit(f"{kind}:"), name).alias("item"), F.concat_ws(" ", whole_before, whole_after).alias("near"))
         return F.transform(kind, one)
 
     bare = [F.transform(k, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"))).alias(k) for k in KINDS]
     return rows.select("doc_id", "text_hash", *bare, F.concat(*map(around, KINDS)).alias("items")).checkpoint()
 
 
-def _is_term(word: Column, rule: Disclosure) -> Column:
-    return F.length(word).between(3, rule.term_chars) & word.rlike(r"\p{L}") & ~word.contains("@")
-
-
-def _words(texts: DataFrame, rule: Disclosure) -> DataFrame:
-    """The different terms of every text, in lower case."""
-    words = F.transform(F.regexp_extract_all("text", F.lit(TERM), F.lit(0)), F.lower)
-    return texts.select("doc_id", "text_hash", F.explode(F.array_distinct(words)).alias("term")).where(_is_term(F.col("term"), rule))
+def _terms(text: Column, rule: Disclosure) -> Column:
+    """The different terms of a text without items, in lower case."""
+    words = F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(TERM), F.lit(0)), F.lower))
+    return F.filter(words, lambda w: F.length(w).between(3, rule.term_chars) & w.rlike(r"\p{L}") & ~w.contains("@"))
 
 
 def _terms_near_items(marked: DataFrame, rule: Disclosure) -> DataFrame:
     """The terms beside each item (``text_hash``, ``item``, ``term``); what the window cuts is no term."""
-    item = F.col("i")
     near = marked.select("text_hash", F.explode("items").alias("i"))
-    before, after = found_spans(item["before"], TERM), found_spans(item["after"], TERM)
-    whole_before = F.filter(before, lambda s: (s["start"] > 0) | (item["left"] == 0))
-    whole_after = F.filter(after, lambda s: (s["end"] < F.length(item["after"])) | ~item["cut"])
-    near = near.select("text_hash", item["item"].alias("item"), whole_before.alias("before"), whole_after.alias("after"))
-
-    near = near.select("text_hash", "item", F.explode(F.transform(F.concat("before", "after"), lambda s: F.lower(s["value"]))).alias("term"))
-    return near.where(_is_term(F.col("term"), rule)).distinct()
+    return near.select("text_hash", "i.item", F.explode(_terms(F.col("i.near"), rule)).alias("term")).distinct()
 
 
 def revealing_terms(documents: DataFrame, marked: DataFrame, near: DataFrame, rule: Disclosure) -> DataFrame:
@@ -161,7 +171,7 @@ def revealing_terms(documents: DataFrame, marked: DataFrame, near: DataFrame, ru
              .join(items, "item").join(at_least, "term").where(revealed("at_least") >= rule.generalise)
              .select("item", "term", "together", "item_texts").checkpoint())
     terms = pairs.select("term").distinct()
-    words = _words(_texts(documents), rule)
+    words = _with_open_text(_texts(documents)).select("text_hash", F.explode(_terms(F.col("open"), rule)).alias("term"))
     if pairs.count() <= BROADCAST_ROWS:  # terms have a bounded length, so this bounds the bytes too
         counts = words.join(F.broadcast(terms), "term", "left_semi").groupBy("term").agg(different.alias("term_texts"))
     else:
@@ -184,13 +194,15 @@ def _term_spans(documents: DataFrame, marked: DataFrame, rule: Disclosure) -> Da
     revealing = revealing_terms(documents, marked, near, rule).checkpoint()
     items = marked.select(F.col("doc_id").alias("_doc"), F.col("text_hash").alias("_hash"), F.explode(F.array_distinct("items.item")).alias("_item"))
     same = F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("text_hash") == F.col("_hash"))
-    held = (_words(_texts(documents), rule).join(_few(revealing), "term")
+    words = (_with_open_text(_texts(documents)).where("open != text")
+             .select("doc_id", "text_hash", F.explode(_terms(F.col("open"), rule)).alias("term")))
+    held = (words.join(_few(revealing), "term")
             .join(items, same & (F.col("item") == F.col("_item")), "left_semi")
             .groupBy(F.col("doc_id").alias("_doc"), F.col("text_hash").alias("_hash"))
             .agg(F.collect_set("term").alias("hidden"), F.collect_set(F.when(F.col("revealed") >= rule.remove, F.col("term"))).alias("removed"))
             .checkpoint())
-    texts = _texts(documents).join(_few(held), same)
-    spans = found_spans(F.col("text"), TERM, lambda v: F.array_contains("hidden", F.lower(v)))
+    texts = _with_open_text(_texts(documents).join(_few(held), same))
+    spans = found_spans(F.col("open"), TERM, lambda v: F.array_contains("hidden", F.lower(v)))
 
     def named(s: Column) -> Column:
         kind = F.when(F.array_contains("removed", F.lower(s["value"])), "removed").otherwise("generalised")

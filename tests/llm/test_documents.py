@@ -211,6 +211,14 @@ def test_revealing_terms_are_hidden_in_the_whole_text(spark):
     assert out[len(texts) - 1] == texts[-1]
 
 
+def test_terms_written_without_a_space_to_the_item_are_hidden(spark):
+    texts = [f"{words(i, 12)}\n{i},cust-88431,jane@x.org,{i * 7}\n{words(i + 500, 12)}" for i in range(12)]
+    texts += [f'{{"n":{i},"user":"Zorbulon","mail":"zed@ex.org","at":{i * 7}}}' for i in range(12)]
+    texts += [words(i, 30) for i in range(1000, 1200)]
+    out = {r.doc_id: r.text for r in private_data.sanitise(table(spark, texts)).collect()}
+    assert not [t for t in out.values() if "88431" in t or "Zorbulon" in t]
+
+
 def test_totals_follow_signed_changes_and_batches_count_once(spark, scratch):
     known = tokenizers.Tokenizer.from_file(TOKENIZER)
     texts = ["one two three", None, "four", ""]
