@@ -23,6 +23,11 @@ BLOCKS = frozenset("""address article aside blockquote body center dd details di
 # Nothing in these is text of the page.
 SILENT = frozenset("""script style title noscript template textarea select button iframe object svg canvas
     audio video noembed noframes xmp""".split())
+# Markup in these is text, so without an end tag they take the rest of the page.
+RAW = frozenset("script style title textarea iframe noembed noframes xmp".split())
+# A start tag of these ends an open element, so its own end tag is missing.
+BREAKS = {n: n for n in ("button", "select", "noscript", "canvas", "audio", "video")} | {
+    "svg": "p|div|h[1-6]|ul|ol|li|dl|dt|dd|table|blockquote|pre|center|body|foreignobject"}
 # A start tag ends an open element of these names, unless one of the second names stands between.
 ENDS = {
     "li": ({"li"}, {"ul", "ol", "menu", "dir"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
@@ -55,6 +60,17 @@ def words_of(marks: str) -> list[str]:
     return [w.lower() for w in WORD.findall(marks)]
 
 
+def silent_end(html: str, at: int, name: str) -> int | None:
+    """Where the silent element ends whose start tag ends at ``at``: there, if it was left open; None if no end tag follows."""
+    end = rf"</{name}(?=[\s/>])[^>]*+(?:>|\Z)"
+    if name in BREAKS:
+        found = re.compile(rf"{end}|<({BREAKS[name]})(?=[\s/>])", re.I).search(html, at)
+        if found and found[1] and found[1].lower() != "foreignobject":  # that one holds blocks within a drawing
+            return at
+    found = re.compile(end, re.I).search(html, at)
+    return found.end() if found else len(html) if name in RAW else None
+
+
 def parse(html: str) -> Page:
     """Read a page; the first node is the page itself."""
     page = Page()
@@ -97,6 +113,7 @@ def parse(html: str) -> Page:
                     return
 
     opened: dict[str, int] = {"#page": 1}
+    endless: set[str] = set()  # silent elements without a further end tag: only their start tags are passed over
     stack.append(add("#page", ""))
     while at < len(html):
         found = TOKEN.search(html, at)
@@ -126,9 +143,12 @@ def parse(html: str) -> Page:
         elif name == "a":
             link_from = 0 if closing else len(stack)
         elif name in SILENT and not closing:
-            if not attributes.endswith("/") or name in ("script", "style", "title", "textarea"):
-                last = re.compile(rf"</{name}(?=[\s/>])[^>]*+(?:>|\Z)", re.I).search(html, at)
-                at = last.end() if last else len(html)
+            if name not in endless and (not attributes.endswith("/") or name in RAW):
+                end = silent_end(html, at, name)
+                if end is None:
+                    endless.add(name)
+                else:
+                    at = end
         elif name == "br":
             held.append(" ")
         elif name == "hr":

@@ -88,6 +88,17 @@ def test_main_text_of_a_page_without_semantic_elements(spark):
     assert extract_main_text(table(spark, [])).collect() == []
 
 
+@pytest.mark.parametrize("page", [
+    "<button><p>The article.</p>", "<div><svg></div><p>The article.</p>", "<object><p>The article.</p>",
+    "<button><p>The article.</p><button>Ok</button>", "<svg><p>The article.</p><svg><text>x</text></svg>"])
+def test_an_element_left_open_does_not_hide_the_rest_of_the_page(page):
+    assert [t for t in parse(page).text if t] == ["The article."]
+
+
+def test_scripts_left_open_take_the_rest_of_the_page():
+    assert [t for t in parse("<p>Seen<script>var a = '<p>no</p>'").text if t] == ["Seen"]
+
+
 def test_no_node_is_kept_without_its_parent():
     parent = [-1, 0, 1, 1, 0, 4]
     assert decode(parent, [0, -2, 1.5, 1, -3, 2]) == [0, 1, 2, 3]
