@@ -22,12 +22,14 @@ from tablesmith.session import shared_folder
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents in which no language can be told, and set ``lang`` to the language found."""
+    """Drop documents without a letter, and set ``lang`` to the language found; where there is nothing to learn from, it stays."""
     # Under names of their own, columns can't clash with those of the prediction.
     held = {name: f"held_{at}" for at, name in enumerate(docs.columns)}
     found = queries.with_language(docs, *[docs[name].alias(own) for name, own in held.items()])
-    return (found.where(F.col("lang_pred") != UNKNOWN)
-            .select(*[F.col("lang_pred" if name == "lang" else own).alias(name) for name, own in held.items()]))
+    told = F.col("lang_pred") != UNKNOWN
+    lang = F.when(told, F.col("lang_pred")).otherwise(F.col(held["lang"]))
+    return (found.where(told | F.col(held["text"]).rlike(r"\p{L}"))
+            .select(*[(lang if name == "lang" else F.col(own)).alias(name) for name, own in held.items()]))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

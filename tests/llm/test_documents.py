@@ -265,3 +265,9 @@ def test_the_corpus_pipeline_ends_in_sequences_of_token_ids(spark):
     for i, text in enumerate(texts):
         ids = [x for key in sorted(found) if key[0] == i for x in found[key]]
         assert ids == [*known.encode(text or "").ids, packing.SEPARATOR]
+
+
+def test_documents_without_any_label_stay_in_the_corpus_pipeline(spark):
+    import corpus_pipeline
+    docs = table(spark, ["one two", None, "12 34", "three"], [None] * 4)
+    assert {(r.doc_id, r.lang) for r in corpus_pipeline.identify_language(spark, docs, "").collect()} == {(0, None), (3, None)}
