@@ -107,7 +107,10 @@ def pack_documents(documents: DataFrame, tokenizer_json: str, capacity: Capacity
     which leaves at most a few sequences of each group open; their pieces are
     dealt out by a hash, so every group has long and short ones.
     """
-    pieces = tokenized_pieces(documents, tokenizer_json, capacity.tokens, with_ids).transform(_kept)
+    pieces = tokenized_pieces(documents, tokenizer_json, capacity.tokens, with_ids)
+    if with_ids:  # packing needs only the lengths; the ids of a whole group would fill a worker's memory
+        pieces = pieces.withColumn("row", F.monotonically_increasing_id())
+    pieces = pieces.transform(_kept)
     groups = max(1, round(pieces.count() / GROUP_PIECES))
 
     def pack(frame: pd.DataFrame) -> pd.DataFrame:
@@ -116,10 +119,11 @@ def pack_documents(documents: DataFrame, tokenizer_json: str, capacity: Capacity
         frame["sequence_id"] = bins * groups + frame.pop("pack")
         return frame
 
-    schema = f"{PIECES}{', ids array<int>' * with_ids}, offset long, sequence_id long"
-    return (pieces.withColumn("pack", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(groups)))
-            .groupBy("pack").applyInPandas(pack, schema)
-            .select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", *["ids"] * with_ids))
+    schema = f"{PIECES}{', row long' * with_ids}, offset long, sequence_id long"
+    packed = (pieces.drop("ids").withColumn("pack", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(groups)))
+              .groupBy("pack").applyInPandas(pack, schema))
+    packed = packed.join(pieces.select("row", "ids"), "row") if with_ids else packed
+    return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", *["ids"] * with_ids)
 
 
 def _kept(pieces: DataFrame) -> DataFrame:
