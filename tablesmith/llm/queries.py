@@ -12,8 +12,8 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablesmith.llm import (language_id, main_text, nearest, packing, piece_bpe, private_data, simhash, token_rollup,
-                            vector_dedup, warc)
+from tablesmith.llm import (collocations, language_id, main_text, nearest, packing, piece_bpe, private_data, simhash,
+                            token_rollup, vector_dedup, warc)
 from tablesmith.session import shared_folder
 
 
@@ -93,3 +93,8 @@ def token_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     rollup = token_rollup.TokenRollup(spark, f"{shared_folder(spark)}/tablesmith/tokens-{uuid.uuid4().hex}")
     rollup.commit("documents", token_rollup.signed_changes(added=counts))
     return rollup.totals()
+
+
+def language_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which phrases are fixed expressions in each language of the corpus?"""
+    return collocations.phrase_collocations(_table(spark, data_dir, "documents"), least=100, top=2000)
