@@ -12,8 +12,8 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablesmith.llm import (collocations, language_id, main_text, nearest, packing, piece_bpe, private_data, simhash,
-                            token_rollup, vector_dedup, warc)
+from tablesmith.llm import (collocations, language_id, main_text, mixing, nearest, packing, piece_bpe, private_data,
+                            simhash, token_rollup, vector_dedup, warc)
 from tablesmith.session import shared_folder
 
 
@@ -98,3 +98,16 @@ def token_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which phrases are fixed expressions in each language of the corpus?"""
     return collocations.phrase_collocations(_table(spark, data_dir, "documents"), least=100, top=2000)
+
+
+def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document go into a mixture of all sources?"""
+    sized = mixing.with_sizes(_table(spark, data_dir, "documents")).checkpoint()
+    targets = mixing.source_targets(sized).checkpoint()
+    placed = mixing.place_documents(sized, targets)
+    own = ["doc_id", "size", "source_size", "target"]
+    # Documents with words have a place of their own, which tells repeated rows apart.
+    taken = (mixing.mix_sources(placed, targets).select(*own, "source_no", "start", "words")
+             .unionByName(placed.where(F.col("size") > 0).select(*own, "source_no", "start", F.lit(0).alias("words")))
+             .groupBy(*own, "source_no", "start").agg(F.sum("words").alias("taken")).select(*own, "taken"))
+    return taken.unionByName(placed.where(F.col("size") == 0).select(*own, F.lit(0).cast("long").alias("taken")))
