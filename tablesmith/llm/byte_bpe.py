@@ -7,10 +7,16 @@ from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
+import regex
 import tiktoken
+from tokenizers import Tokenizer
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# tiktoken's pattern engine gives up on white space of about a million characters.
+LONG_SPACE_CHARS = 500_000
+LONG_SPACE = regex.compile(rf"\s{{{LONG_SPACE_CHARS}}}")
+
 
 def _byte_letters() -> dict[str, int]:
     """The vocabulary writes printable Latin-1 characters as themselves and the other bytes as U+0100 onwards."""
@@ -23,7 +29,8 @@ def _byte_letters() -> dict[str, int]:
 def byte_bpe_encoder(tokenizer_json: str) -> Callable[[str], np.ndarray]:
     """Return a function from text to the ids that the file's tokenizer gives without added special tokens.
 
-    The strings of special tokens in a text become their ids, as with that library.
+    The strings of special tokens in a text become their ids, as with that library, which
+    itself encodes the few texts with white space too long for the faster one.
     """
     with open(tokenizer_json, encoding="utf-8") as file:
         described = json.load(file)
@@ -38,6 +45,8 @@ def byte_bpe_encoder(tokenizer_json: str) -> Callable[[str], np.ndarray]:
     names = set(special)
 
     def encode(text: str) -> np.ndarray:
+        if len(text) >= LONG_SPACE_CHARS and LONG_SPACE.search(text):
+            return np.array(Tokenizer.from_file(tokenizer_json).encode(text, add_special_tokens=False).ids, np.uint32)
         return np.asarray(encoding.encode_to_numpy(text, allowed_special=names, disallowed_special=()))
 
     return encode

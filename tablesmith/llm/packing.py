@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +23,7 @@ from tablesmith.llm.byte_bpe import byte_bpe_encoder
 
 SEPARATOR = 0
 GROUP_PIECES = 20_000
+SLICE_TEXTS = 200
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
@@ -51,19 +53,25 @@ def tokenized_pieces(documents: DataFrame, tokenizer_json: str, limit: int, with
     Returns ``doc_id``, ``piece``, ``start``, ``length``, ``ids_crc32`` (of the ids as
     little-endian unsigned 32-bit numbers) and, if asked for, the ``ids`` themselves.
     """
-    def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = byte_bpe_encoder(tokenizer_json)
-        for frame in frames:
-            rows = []
-            for doc_id, text in zip(frame["doc_id"], frame["text"]):
-                ids = np.append(encode(text or ""), SEPARATOR).astype("<u4")
-                for piece, (start, length) in enumerate(cut_pieces(len(ids), limit)):
-                    own = ids[start:start + length]
-                    rows.append((doc_id, piece, start, length, zlib.crc32(own), *[own.astype(np.int32)] * with_ids))
-            yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32", *["ids"] * with_ids])
+        for batch in batches:
+            # A few texts at a time: a whole batch of token ids would take many times its texts' memory.
+            for at in range(0, batch.num_rows, SLICE_TEXTS):
+                rows, tokens = [], []
+                for doc_id, text in zip(*[column.to_pylist() for column in batch.slice(at, SLICE_TEXTS).columns]):
+                    ids = np.append(encode(text or ""), SEPARATOR).astype("<u4")
+                    tokens += [ids] * with_ids
+                    rows += [(doc_id, piece, start, length, zlib.crc32(ids[start:start + length]))
+                             for piece, (start, length) in enumerate(cut_pieces(len(ids), limit))]
+                columns = [pa.array(column, kind) for column, kind in zip(zip(*rows), (pa.int64(), pa.int32(), *[pa.int64()] * 3))]
+                if with_ids:  # pieces follow each other without gaps, so their lengths alone cut the row of all ids
+                    ends = np.cumsum([0, *[row[3] for row in rows]])
+                    columns.append(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(tokens).astype(np.int32))))
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "piece", "start", "length", "ids_crc32", *["ids"] * with_ids])
 
     return (documents.select(F.col("doc_id").cast("long"), "text")
-            .mapInPandas(cut, PIECES + ", ids array<int>" * with_ids))
+            .mapInArrow(cut, PIECES + ", ids array<int>" * with_ids))
 
 
 def best_fit(lengths: np.ndarray, capacity: Capacity) -> tuple[np.ndarray, np.ndarray]:

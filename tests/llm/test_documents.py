@@ -117,6 +117,15 @@ def test_pieces_hold_the_tokenizers_ids_and_fill_sequences_without_gaps(spark, o
     assert len(by_sequence) <= sum(r.length for r in rows) // 2048 + 1
 
 
+def test_very_long_white_space_is_encoded_as_by_the_library(spark):
+    texts = ["a" + " " * 1_200_000 + "b", "\n" * 600_000, "c"]
+    known = tokenizers.Tokenizer.from_file(TOKENIZER)
+    lengths = {}
+    for row in packing.pack_documents(table(spark, texts), TOKENIZER).collect():
+        lengths[row.doc_id] = lengths.get(row.doc_id, 0) + row.length
+    assert lengths == {i: len(known.encode(text).ids) + 1 for i, text in enumerate(texts)}
+
+
 @pytest.mark.parametrize("choose_by", ["norm", "dot"])
 def test_best_fit_keeps_every_capacity(choose_by):
     import numpy as np
