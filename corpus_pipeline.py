@@ -33,10 +33,10 @@ def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies: the one with the smallest id, once."""
+    """Keep one document of each group of near copies: the one with the smallest id, once for each text under that id."""
     groups = near_duplicates(docs, shingle_words=4, max_bits=4)
     kept = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    named = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    named = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
     return named.unionByName(docs.where(F.col("doc_id").isNull())).select(docs.columns)
 
 
