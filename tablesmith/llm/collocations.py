@@ -27,7 +27,7 @@ BREAKS = b".,;:!?\n\x0b\x0c\r"
 PIECES = bytes.maketrans(BREAKS, b"\n" * len(BREAKS))
 END = 0  # number of the missing words after the end of a piece
 BURST_ENTRIES = 2048
-TRIE_ENTRIES = 1_000_000
+TRIE_ENTRIES = 400_000
 SAMPLED_KEYS = 100  # per partition, to find ranges of equal size
 RUNS = pa.schema([("phrase", pa.string()), ("occurrences", pa.int64())])
 
