@@ -26,6 +26,17 @@ def is_text_type(dtype: T.DataType) -> bool:
     return isinstance(dtype, (T.StringType, T.VarcharType, T.CharType))
 
 
+def is_comparable(dtype: T.DataType) -> bool:
+    """Whether values of a type can be grouped and ordered; maps and variants can't."""
+    if isinstance(dtype, (T.MapType, T.VariantType)):
+        return False
+    if isinstance(dtype, T.ArrayType):
+        return is_comparable(dtype.elementType)
+    if isinstance(dtype, T.StructType):
+        return all(is_comparable(f.dataType) for f in dtype.fields)
+    return True
+
+
 def columns_of_kind(df: DataFrame, kind: str) -> list[str]:
     """Names of the columns of a kind, in schema order.
 

@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablesmith.functions.columns import col_of, is_numeric_type, ntz_literal
+from tablesmith.functions.columns import col_of, is_comparable, is_numeric_type, ntz_literal
 from tablesmith.functions.numbers import pct
 from tablesmith.sources.definitions import collect_definitions, validate_check_rules
 
@@ -45,6 +45,10 @@ _MESSAGES = {
 }
 
 
+# Types that judge each row alone.
+ROW_CHECKS = ("NULL_CHECK", "RANGE_CHECK", "PATTERN_CHECK")
+
+
 @dataclass(frozen=True)
 class Rule:
     """One quality rule in evaluable form."""
@@ -73,7 +77,7 @@ def rule_problem(df: DataFrame, rule: Rule) -> str | None:
     if rule.column_name is None:
         if rule.check_type != "UNIQUENESS_CHECK":
             return "column_name is required"
-        unorderable = [f.name for f in df.schema.fields if not _groupable(f.dataType)]
+        unorderable = [f.name for f in df.schema.fields if not is_comparable(f.dataType)]
         return f"columns {unorderable} cannot be compared" if unorderable else None
     fields = {f.name: f for f in df.schema.fields}
     if rule.column_name not in fields:
@@ -82,31 +86,22 @@ def rule_problem(df: DataFrame, rule: Rule) -> str | None:
         return f"column {rule.column_name!r} is not numeric"
     if rule.check_type == "PATTERN_CHECK" and rule.pattern is None:
         return "pattern is missing"
-    if rule.check_type in ("DUPLICATE_CHECK", "UNIQUENESS_CHECK") and not _groupable(fields[rule.column_name].dataType):
+    if rule.check_type in ("DUPLICATE_CHECK", "UNIQUENESS_CHECK") and not is_comparable(fields[rule.column_name].dataType):
         return f"column {rule.column_name!r} cannot be compared"
     return None
 
 
-def _groupable(dtype) -> bool:
-    if isinstance(dtype, (T.MapType, T.VariantType)):
-        return False
-    if isinstance(dtype, T.ArrayType):
-        return _groupable(dtype.elementType)
-    if isinstance(dtype, T.StructType):
-        return all(_groupable(f.dataType) for f in dtype.fields)
-    return True
-
-
-def _failed_expr(rule: Rule) -> Column:
+def row_fails(rule: Rule) -> Column:
+    """Whether a row fails a rule that judges each row alone (NULL, RANGE and PATTERN rules)."""
     c = col_of(rule.column_name)
     if rule.check_type == "NULL_CHECK":
-        return F.count_if(c.isNull())
+        return c.isNull()
     if rule.check_type == "RANGE_CHECK":
         lo = 0.0 if rule.min_value is None else float(rule.min_value)
         hi = 100.0 if rule.max_value is None else float(rule.max_value)
-        return F.count_if(c.isNotNull() & ((c < F.lit(lo)) | (c > F.lit(hi))))
+        return c.isNotNull() & ((c < F.lit(lo)) | (c > F.lit(hi)))
     if rule.check_type == "PATTERN_CHECK":
-        return F.count_if(c.isNotNull() & ~c.cast("string").rlike(rule.pattern))
+        return c.isNotNull() & ~c.cast("string").rlike(rule.pattern)
     raise ValueError(rule.check_type)
 
 
@@ -114,7 +109,7 @@ def _scan_part(df: DataFrame, rules: list[Rule], dups: list[Rule] = ()) -> DataF
     """NULL, RANGE and PATTERN rules, plus a few DUPLICATE rules whose distinct
     counts ride along in the same expanded pass: one aggregate for all of them."""
     aggs = [F.count(F.lit(1)).alias("rows")]
-    aggs += [_failed_expr(r).alias(f"f{i}") for i, r in enumerate(rules)]
+    aggs += [F.count_if(row_fails(r)).alias(f"f{i}") for i, r in enumerate(rules)]
     aggs += [F.count_distinct(col_of(r.column_name)).alias(f"d{i}") for i, r in enumerate(dups)]
     wide = df.agg(*aggs)
     structs = [F.struct(F.lit(r.check_id).alias("check_id"), F.col("rows").alias("records_checked"),
@@ -165,7 +160,7 @@ def evaluate_rules(df: DataFrame, rules: list[Rule]) -> DataFrame:
         problem = rule_problem(df, r)
         if problem:
             raise RuleNotEvaluable(f"rule {r.check_id}: {problem}")
-    scan = [r for r in rules if r.check_type in ("NULL_CHECK", "RANGE_CHECK", "PATTERN_CHECK")]
+    scan = [r for r in rules if r.check_type in ROW_CHECKS]
     dups = [r for r in rules if r.check_type == "DUPLICATE_CHECK"]
     uniq = [r for r in rules if r.check_type == "UNIQUENESS_CHECK"]
     parts = []
@@ -185,6 +180,38 @@ def evaluate_rules(df: DataFrame, rules: list[Rule]) -> DataFrame:
                       F.col("records_checked").cast("long"), F.col("records_failed").cast("long"))
 
 
+def row_verdicts(df: DataFrame, rules: list[Rule], name: str = "failed_checks") -> DataFrame:
+    """Add to every row the ids of the rules it fails, in ascending order (none: an empty list).
+
+    A row fails a DUPLICATE rule when its value is NULL or occurs in another row, and a
+    UNIQUENESS rule when its value, or without a column the whole row, occurs in
+    another row. Equal rows are judged once and handed out again as often as they came, so
+    whole-row rules need no join; each column with such a rule takes one join
+    with its repeated values.
+    """
+    copies = "__copies"
+    judged = df.groupBy(*[col_of(c) for c in df.columns]).agg(F.count(F.lit(1)).alias(copies))
+    repeated = {}
+    for at, column in enumerate(sorted({r.column_name for r in rules if r.check_type not in ROW_CHECKS and r.column_name})):
+        values = (df.where(col_of(column).isNotNull()).groupBy(col_of(column).alias(f"__value{at}")).count()
+                  .where(F.col("count") > 1).select(f"__value{at}"))
+        judged = judged.join(values, col_of(column) == F.col(f"__value{at}"), "left")
+        repeated[column] = F.col(f"__value{at}").isNotNull()
+
+    def fails(rule: Rule) -> Column:
+        if rule.check_type in ROW_CHECKS:
+            return row_fails(rule)
+        if rule.column_name is None:
+            return F.col(copies) > 1
+        missing = col_of(rule.column_name).isNull() if rule.check_type == "DUPLICATE_CHECK" else F.lit(False)
+        return missing | repeated[rule.column_name]
+
+    failed = F.array(*[F.when(fails(r), F.lit(r.check_id)) for r in sorted(rules, key=lambda r: r.check_id)]).cast("array<string>")
+    return (judged.withColumn(name, F.array_compact(failed))
+            .withColumn(copies, F.explode(F.sequence(F.lit(1).cast("long"), copies)))
+            .select(*[col_of(c) for c in df.columns], name))
+
+
 def with_outcome(counts: DataFrame) -> DataFrame:
     """Add status, failure rate and a JSON ``details`` message to rule counts."""
     failed, checked = F.col("records_failed"), F.col("records_checked")
@@ -228,6 +255,26 @@ def check_uniqueness(df: DataFrame, column: str | None = None) -> DataFrame:
     return _single(df, Rule("uniqueness", "UNIQUENESS_CHECK", column or None))
 
 
+def runnable_rules(df: DataFrame, rules, table_name: str) -> tuple[list[Rule], list[tuple[str, str]]]:
+    """The active rules of ``table_name`` that can run on ``df``, and (check_id, reason) for those that can't.
+
+    ``rules`` is the stored rule table, or rows that ``validate_check_rules`` has made of it.
+    """
+    if isinstance(rules, DataFrame):
+        rules = collect_definitions(validate_check_rules(rules)
+                                    .where(F.col("is_active") & (F.col("table_name") == F.lit(table_name))))
+    runnable, skipped = [], []
+    for row in rules:
+        if row["is_active"] and row["table_name"] == table_name:
+            rule = Rule.from_row(row)
+            problem = row["reject_reason"] or rule_problem(df, rule)
+            if problem:
+                skipped.append((rule.check_id, problem))
+            else:
+                runnable.append(rule)
+    return runnable, skipped
+
+
 def run_quality_checks(df: DataFrame, rules, table_name: str, execution_time) -> tuple[DataFrame, list]:
     """Evaluate the active, valid rules that name ``table_name`` against ``df``.
 
@@ -238,18 +285,7 @@ def run_quality_checks(df: DataFrame, rules, table_name: str, execution_time) ->
     that cannot run]). Only rule definitions reach the driver; ``df`` is
     aggregated on the executors.
     """
-    if isinstance(rules, DataFrame):
-        rules = collect_definitions(validate_check_rules(rules)
-                                    .where(F.col("is_active") & (F.col("table_name") == F.lit(table_name))))
-    rows = [r for r in rules if r["is_active"] and r["table_name"] == table_name]
-    runnable, skipped = [], []
-    for row in rows:
-        rule = Rule.from_row(row)
-        problem = row["reject_reason"] or rule_problem(df, rule)
-        if problem:
-            skipped.append((rule.check_id, problem))
-        else:
-            runnable.append(rule)
+    runnable, skipped = runnable_rules(df, rules, table_name)
     counts = with_outcome(evaluate_rules(df, runnable))
     ts = ntz_literal(execution_time)
     results = counts.select(F.uuid().alias("result_id"), "check_id", F.lit(table_name).alias("table_name"),

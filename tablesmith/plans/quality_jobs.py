@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tablesmith.functions.columns import ntz_literal
 
-from tablesmith.operators.checks import run_quality_checks
+from tablesmith.operators.checks import row_verdicts, run_quality_checks, runnable_rules
 from tablesmith.sources.definitions import collect_definitions, validate_check_rules
 from tablesmith.sources.logs import append_log, read_log
 from tablesmith.sources.tables import TableNotFound, TableStore
@@ -77,3 +77,29 @@ def run_checks(store: TableStore, rules: DataFrame, result_log: str, table_name:
     names = spark.createDataFrame([(r["check_id"], r["table_name"]) for r in active],
                                   "check_id STRING, table_name STRING")
     return CheckRun(logged.join(F.broadcast(names), "check_id", "inner").select(*JOB_RESULT_COLUMNS), skipped_df)
+
+
+@dataclass
+class Quarantine:
+    """Tables written by ``quarantine_failed_rows``, and the rules that could not be evaluated."""
+
+    passed: DataFrame
+    failed: DataFrame
+    skipped: DataFrame
+
+
+def quarantine_failed_rows(store: TableStore, rules: DataFrame, source: str, passed: str, failed: str) -> Quarantine:
+    """Split ``source`` into rows that pass all of its active rules and rows that fail one.
+
+    Writes the former to the table ``passed`` and the latter to ``failed``, with
+    ``failed_checks``, the ids of the rules each row fails. Together they are the source, repeats included.
+    """
+    df = store.read(source)
+    runnable, problems = runnable_rules(df, rules, source)
+    judged = row_verdicts(df, runnable).checkpoint()  # judged once for both tables
+    fails = F.size("failed_checks") > 0
+    written = [store.spark.read.parquet(store.replace(part, name)) for part, name in
+               ((judged.where(~fails).drop("failed_checks"), passed), (judged.where(fails), failed))]
+    skipped = store.spark.createDataFrame([(check_id, source, reason) for check_id, reason in problems],
+                                          "check_id STRING, table_name STRING, reason STRING")
+    return Quarantine(*written, skipped)

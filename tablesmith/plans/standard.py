@@ -21,11 +21,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablesmith.functions.columns import select_by_type as _select_by_type
-from tablesmith.operators import checks, cleaning, profile_store, profiling, reports, streaks
+from tablesmith.operators import checks, cleaning, profile_store, profiling, references, reports, streaks, suggestions
 from tablesmith.operators.run_log import (
     HISTORY_COLUMNS, JOINED_RESULT_COLUMNS, joined_results, joined_runs, run_state,
 )
-from tablesmith.plans import cleaning_jobs, custom_sql, customers, orders, profile_jobs, quality_jobs
+from tablesmith.plans import cleaning_jobs, custom_sql, customers, orders, profile_jobs, publishing, quality_jobs
 from tablesmith.session import shared_folder
 from tablesmith.sources import definitions, export, inventory
 from tablesmith.sources.tables import TableStore
@@ -241,6 +241,15 @@ def run_all_quality_checks_job(spark, data_dir):
     return run.results
 
 
+def quarantine_failed_customers_job(spark, data_dir):
+    """Customer rows that fail an active rule, with the rules they fail; the others go to a table of their own."""
+    store, _ = _run_store(spark, data_dir)
+    run = quality_jobs.quarantine_failed_rows(store, _read(spark, data_dir, "check_rules"), "customer_records",
+                                              "passed_customers", "quarantined_customers")
+    store.replace(run.skipped, "unevaluated_rules")
+    return run.failed
+
+
 # -- cleaning ---------------------------------------------------------------------------
 
 NAME_PHONE_KEYS = ["first_name", "last_name", "phone"]
@@ -628,3 +637,39 @@ def table_inventory(spark, data_dir):
 def profile_lineitem(spark, data_dir):
     """Full profile (samples included) of the shared lineitem table."""
     return profiling.profile_table(_read(spark, data_dir, "lineitem"), "lineitem", sample_size=100)
+
+
+def link_customers_job(spark, data_dir):
+    """Customer ids with the person they belong to, found through shared emails, names and phones."""
+    store, _ = _run_store(spark, data_dir)
+    return customers.link_customers_job(store, "customer_records", "customer_persons", "customers_without_id")
+
+
+def foreign_key_findings(spark, data_dir):
+    """Columns that may refer to key columns of other tables, and rows whose reference leads nowhere."""
+    shared_folder(spark)
+    names = ["customer_records", "product_catalog", "raw_orders"]
+    return references.foreign_key_findings({name: _read(spark, data_dir, name) for name in names})
+
+
+def suggest_check_rules_job(spark, data_dir):
+    """Rules that the stored profiles suggest, written to a table for review."""
+    store, _ = _run_store(spark, data_dir)
+    proposed = suggestions.suggest_check_rules(_read(spark, data_dir, "profile_store"), _read(spark, data_dir, "check_rules"))
+    return spark.read.parquet(store.replace(proposed, "suggested_check_rules"))
+
+
+def publish_checked_orders_job(spark, data_dir):
+    """Raw orders before and after cleaning by every rule, and whether the clean ones were published.
+
+    Source and target are tables of the database ``tablesmith``, named anew for each run.
+    """
+    store, folder = _run_store(spark, data_dir)
+    spark.sql("CREATE DATABASE IF NOT EXISTS tablesmith")
+    run = uuid.uuid4().hex
+    source = f"tablesmith.raw_orders_{run}"
+    spark.catalog.createTable(source, path=_path(data_dir, "raw_orders"), source="parquet")
+    done = publishing.publish_checked_orders(store, _read(spark, data_dir, "check_rules"), source, f"tablesmith.clean_orders_{run}",
+                                             "orders_set_aside", f"{folder}/logs/check_results")
+    store.replace(done.skipped, "unevaluated_rules")
+    return done.rules

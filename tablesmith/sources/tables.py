@@ -19,7 +19,9 @@ is left to the storage's own lifecycle rules.
 
 Tables that the store did not write are read from ``read_dirs`` as
 ``<dir>/<name>.parquet`` (a file or a folder of part files), or else from the
-session's catalog, where a name may be qualified (``catalog.database.table``).
+session's catalog, where a name may be qualified (``catalog.database.table``). A
+table that is replaced under the qualified name of an existing database also becomes
+a table of the catalog, which reads the current version.
 """
 
 from __future__ import annotations
@@ -29,7 +31,8 @@ import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+
+from tablesmith.sources.catalog import database_exists, point_table
 
 _VERSION_PREFIX = "v-"
 _COMMIT_SCHEMA = "version STRING, committed_at TIMESTAMP_NTZ"
@@ -83,6 +86,8 @@ class TableStore:
         return f"{root}/{max(versions)}" if versions else None
 
     def _open(self, name: str) -> tuple[str, DataFrame]:
+        if database_exists(self.spark, name) and self.spark.catalog.tableExists(name):
+            return name, self.spark.table(name)
         managed = self.current_version(name)
         if managed:
             return managed, self.spark.read.parquet(managed)
@@ -128,4 +133,6 @@ class TableStore:
         df.write.mode("errorifexists").parquet(path)
         record = self.spark.createDataFrame([(version, now)], _COMMIT_SCHEMA)
         record.coalesce(1).write.mode("append").partitionBy("version").json(f"{root}/commits")
+        if database_exists(self.spark, name):
+            point_table(self.spark, name, path)
         return path

@@ -16,6 +16,8 @@ restarted without losing or double counting rows.
 * ``stream_check_trend``  - results per day and status. Each batch adds the ids of
   its results, and the reader counts distinct ids, so a result counts once however
   often, and however late, it is delivered.
+* ``stream_order_quality`` - failures per arrival day and quality rule. Batches add
+  counts, and the reader takes each batch once, so a replayed batch changes nothing.
 """
 
 from __future__ import annotations
@@ -27,6 +29,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tablesmith.functions.numbers import pct
+from tablesmith.operators.checks import ROW_CHECKS, Rule, row_fails, runnable_rules
 from tablesmith.operators.run_log import run_state
 from tablesmith.operators.upsert import latest_per_key
 from tablesmith.session import shared_folder
@@ -46,6 +50,7 @@ RESULT_SCHEMA = (
     "result_id STRING, check_id STRING, execution_time TIMESTAMP_NTZ, status STRING, "
     "records_checked BIGINT, records_failed BIGINT, failure_rate DOUBLE, details STRING"
 )
+QUALITY_SCHEMA = "ingest_date DATE, check_id STRING, records_checked BIGINT, records_failed BIGINT"
 TREND_SCHEMA = "check_date DATE, status STRING, result_id STRING"
 MAX_FILES = 200      # new files in one micro-batch
 COMPACT_EVERY = 20   # batches between snapshots
@@ -146,6 +151,53 @@ def stream_check_trend(spark: SparkSession, source: str, out: str, checkpoint: s
     return _start(results, sink, checkpoint, available_now)
 
 
+# -- quality of arriving orders ---------------------------------------------------------
+
+def _added_up(counts: DataFrame) -> DataFrame:
+    """Sum counts over batches. A batch that was replayed has written the same counts again, which count once."""
+    key = ["ingest_date", "check_id"]
+    return (counts.dropDuplicates(["batch_id", *key]).groupBy(*key)
+            .agg(F.sum("records_checked").alias("records_checked"), F.sum("records_failed").alias("records_failed")))
+
+
+def quality_table(spark: SparkSession, path: str) -> ChangelogTable:
+    return ChangelogTable(spark, path, QUALITY_SCHEMA, _added_up)
+
+
+def failures_by_day(orders: DataFrame, rules: list[Rule]) -> DataFrame:
+    """Rows and failing rows for each rule and day of ``ingested_at``, from one aggregate."""
+    counted = orders.groupBy(F.to_date("ingested_at").alias("ingest_date")).agg(
+        F.count("*").alias("rows"), *[F.count_if(row_fails(rule)).alias(f"failed{at}") for at, rule in enumerate(rules)])
+    entries = [F.struct(F.lit(rule.check_id).alias("check_id"), F.col("rows").alias("records_checked"),
+                        F.col(f"failed{at}").alias("records_failed")) for at, rule in enumerate(rules)]
+    return counted.select("ingest_date", F.inline(F.array(*entries)))
+
+
+def daily_quality(spark: SparkSession, path: str) -> DataFrame:
+    """The counts that ``stream_order_quality`` keeps, with the share of failures."""
+    return quality_table(spark, path).current().withColumn("failure_rate", pct(F.col("records_failed"), F.col("records_checked")))
+
+
+def stream_order_quality(spark: SparkSession, source: str, rules: DataFrame, out: str, checkpoint: str,
+                         available_now: bool = True, max_files: int | None = MAX_FILES,
+                         compact_every: int | None = COMPACT_EVERY) -> StreamingQuery:
+    """Keep failures per arrival day and rule as orders arrive; read them with ``daily_quality``.
+
+    Of the active rules of ``raw_orders``, those that judge each row alone take part. They are read when the stream starts.
+    """
+    runnable, _ = runnable_rules(spark.createDataFrame([], ORDER_SCHEMA), rules, "raw_orders")
+    judged = [rule for rule in runnable if rule.check_type in ROW_CHECKS]
+    if not judged:
+        raise ValueError("no active rule of raw_orders judges single rows")
+    table = quality_table(spark, out)
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        table.write_batch(failures_by_day(batch, judged), batch_id)
+        _maybe_compact(table, batch_id, compact_every)
+
+    return _start(_source(spark, source, ORDER_SCHEMA, max_files), sink, checkpoint, available_now)
+
+
 # -- ready-made runs over a data folder -----------------------------------------------------
 
 def _stream_path(data_dir: str, name: str) -> str:
@@ -183,3 +235,12 @@ def stream_order_upsert_table(spark: SparkSession, data_dir: str) -> DataFrame:
                             f"{folder}/set_aside", f"{folder}/checkpoint")
     q.awaitTermination()
     return order_table(spark, f"{folder}/table").current()
+
+
+def stream_order_quality_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the raw order rows and return the maintained failures per arrival day and rule."""
+    folder = _run_folder(spark, "order_quality")
+    q = stream_order_quality(spark, _stream_path(data_dir, "raw_orders"), spark.read.parquet(f"{data_dir}/check_rules.parquet"),
+                             f"{folder}/table", f"{folder}/checkpoint")
+    q.awaitTermination()
+    return daily_quality(spark, f"{folder}/table")

@@ -119,3 +119,36 @@ def test_trailing_window_reports_include_the_bound(spark):
             _result("a", T(2025, 6, 30, 0, 0, 0)), _result("c", T(2025, 7, 2))]
     df = spark.createDataFrame(rows, jobs.RESULT_SCHEMA)
     assert reports.checks_last_24h(df, as_of).first()["result_count"] == 2
+
+
+def test_order_quality_counts_a_replayed_batch_once(spark, scratch):
+    import datetime as dt
+
+    source = f"{scratch}/orders"
+    schema = stream_jobs.ORDER_SCHEMA
+    day = lambda d: dt.datetime(2025, 1, d, 23, 59)
+
+    def deliver(*rows):
+        full = [(order, None, None, None, date, quantity, None, None, None, None, None, None, at) for order, date, quantity, at in rows]
+        spark.createDataFrame(full, schema).coalesce(1).write.mode("append").parquet(source)
+
+    rules = spark.createDataFrame(
+        [("a", "raw_orders", "quantity", "NULL_CHECK", None), ("b", "raw_orders", "date_string", "PATTERN_CHECK", '{"pattern": "^2025"}'),
+         ("c", "raw_orders", "order_id", "DUPLICATE_CHECK", None)],
+        "check_id string, table_name string, column_name string, check_type string, check_parameters string").selectExpr(
+        "*", "check_id as check_name", "cast(null as string) as severity", "true as is_active", "cast(null as timestamp_ntz) as created_at")
+    run = lambda: stream_jobs.stream_order_quality(spark, source, rules, f"{scratch}/out", f"{scratch}/progress", compact_every=2).awaitTermination()
+    read = lambda: sorted(tuple(r) for r in stream_jobs.daily_quality(spark, f"{scratch}/out").collect())
+    deliver((1, "2025-01-01", None, day(1)), (1, "2025-01-01", None, day(1)), (2, "x", 3, day(2)))
+    run()
+    first = [(dt.date(2025, 1, 1), "a", 2, 2, 100.0), (dt.date(2025, 1, 1), "b", 2, 0, 0.0),
+             (dt.date(2025, 1, 2), "a", 1, 0, 0.0), (dt.date(2025, 1, 2), "b", 1, 1, 100.0)]
+    assert read() == first
+    table = stream_jobs.quality_table(spark, f"{scratch}/out")
+    again = spark.read.parquet(f"{table.changes_path}/batch_id=0").drop("attempt_id")
+    table.write_batch(again, 0)  # what a batch leaves that is replayed after a stop
+    assert read() == first
+    deliver((3, "2025-01-01", None, day(2)), (4, None, 1, day(1)))
+    run()
+    assert read() == [(dt.date(2025, 1, 1), "a", 3, 2, 66.67), (dt.date(2025, 1, 1), "b", 3, 0, 0.0),
+                      (dt.date(2025, 1, 2), "a", 2, 1, 50.0), (dt.date(2025, 1, 2), "b", 2, 1, 50.0)]
