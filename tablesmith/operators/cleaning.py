@@ -11,7 +11,7 @@ applied as literals in a narrow projection.
 from __future__ import annotations
 
 from datetime import datetime
-from decimal import ROUND_HALF_UP, Decimal
+from decimal import ROUND_HALF_UP, Decimal, localcontext
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -102,6 +102,10 @@ def fill_zero(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     return fill_values(df, {f.name: 0 for f in _numeric_targets(df, columns)})
 
 
+# A decimal has up to 38 digits, and its sum over a table some more.
+MEAN_DIGITS = 80
+
+
 def column_means(df: DataFrame, columns: list[str] | None = None) -> dict[str, object]:
     """Mean of each listed numeric column, rounded half up to the column's scale
     (integers to whole numbers); None for an all-NULL column.
@@ -132,8 +136,9 @@ def column_means(df: DataFrame, columns: list[str] | None = None) -> dict[str, o
             means[f.name] = None
             continue
         scale = f.dataType.scale if isinstance(f.dataType, T.DecimalType) else 0
-        exact = Decimal(total) / Decimal(n)
-        means[f.name] = exact.quantize(Decimal(1).scaleb(-scale), rounding=ROUND_HALF_UP)
+        with localcontext(prec=MEAN_DIGITS):
+            exact = Decimal(total) / Decimal(n)
+            means[f.name] = exact.quantize(Decimal(1).scaleb(-scale), rounding=ROUND_HALF_UP)
     return means
 
 
@@ -143,21 +148,29 @@ def fill_mean(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     return fill_values(df, column_means(df, columns))
 
 
-def column_modes(df: DataFrame, columns: list[str] | None = None) -> dict[str, object]:
+def column_modes(df: DataFrame, columns: list[str] | None = None, incomplete_only: bool = False) -> dict[str, object]:
     """Most frequent non-NULL value of each listed column, ties to the smallest.
 
-    One grouped count per column (partial aggregation), then a top-1 by count.
-    None for an all-NULL column.
+    The values of all columns are counted together, in one shuffle after partial
+    counts. None for an all-NULL column. With ``incomplete_only``, columns without a NULL are left out.
     """
     names = list(df.columns) if columns is None else list(columns)
     require_columns(df, names)
-    modes: dict[str, object] = {}
-    for name in names:
-        c = col_of(name)
-        top = (df.where(c.isNotNull()).groupBy(c.alias("v")).count()
-               .orderBy(F.desc("count"), F.asc("v")).limit(1).collect())
-        modes[name] = top[0]["v"] if top else None
-    return modes
+    if incomplete_only and names:
+        missing = df.agg(*[F.count_if(col_of(name).isNull()) for name in names]).first()
+        names = [name for name, nulls in zip(names, missing) if nulls]
+    if not names:
+        return {}
+    # Values of different types have a column each, which is NULL for the others.
+    kinds = list({df.schema[name].dataType.json(): df.schema[name].dataType for name in names}.values())
+    cells = [F.struct(F.lit(at).alias("at"), *[
+        (col_of(name) if df.schema[name].dataType == kind else F.lit(None).cast(kind)).alias(f"v{k}") for k, kind in enumerate(kinds)])
+        for at, name in enumerate(names)]
+    values = [f"v{k}" for k in range(len(kinds))]
+    counted = (df.select(F.inline(F.array(*cells))).where(F.greatest(*[F.col(v).isNotNull() for v in values], F.lit(False)))
+               .groupBy("at", *values).agg((-F.count("*")).alias("fewer")))
+    top = {row["at"]: row["top"] for row in counted.groupBy("at").agg(F.min(F.struct("fewer", *values)).alias("top")).collect()}
+    return {name: top[at][f"v{kinds.index(df.schema[name].dataType)}"] if at in top else None for at, name in enumerate(names)}
 
 
 def fill_mode(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
@@ -165,7 +178,7 @@ def fill_mode(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     fields = {f.name: f.dataType for f in df.schema.fields}
     orderable = [c for c in (columns if columns is not None else df.columns)
                  if not isinstance(fields.get(c), (T.MapType, T.VariantType))]
-    return fill_values(df, column_modes(df, orderable))
+    return fill_values(df, column_modes(df, orderable, incomplete_only=True))
 
 
 def fill_constant(df: DataFrame, values: dict[str, object]) -> DataFrame:

@@ -72,7 +72,7 @@ def plan_transformation(df: DataFrame, transformation: str, *, key_columns=None,
         elif strategy == "FILL_MEAN":
             values = cleaning.column_means(df, cols)
         else:
-            values = cleaning.column_modes(df, cols)
+            values = cleaning.column_modes(df, cols, incomplete_only=True)
         values = {k: v for k, v in values.items() if v is not None}
         changed = F.lit(False)
         for name in values:

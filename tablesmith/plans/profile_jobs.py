@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as _dt
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
@@ -12,28 +13,25 @@ from tablesmith.operators.profiling import PROFILE_COLUMNS, PROFILE_SCHEMA, prof
 from tablesmith.sources.tables import TableNotFound, TableStore
 
 
-def _runs_path(store: TableStore, store_table: str) -> str:
+def _fresh_path(store: TableStore, store_table: str) -> str:
     if not store.write_dir:
         raise ValueError("this table store has no write_dir")
-    return f"{store.write_dir}/{store_table}_runs"
+    return f"{store.write_dir}/{store_table}_fresh"
 
 
-def _latest_runs(store: TableStore, store_table: str) -> DataFrame:
-    """The profile that was written last for every table profiled through this store."""
-    schema = f"{PROFILE_SCHEMA}, written_at STRING"
+def _fresh_profiles(store: TableStore, store_table: str) -> DataFrame:
+    """The profiles written through this store, in a folder for each table."""
     try:
-        runs = store.spark.read.schema(schema).parquet(_runs_path(store, store_table))
+        return store.spark.read.schema(PROFILE_SCHEMA).parquet(_fresh_path(store, store_table)).select(*PROFILE_COLUMNS)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         return store.spark.createDataFrame([], PROFILE_SCHEMA)
-    latest = runs.groupBy("table_name").agg(F.max("written_at").alias("written_at"))
-    return runs.join(latest, ["table_name", "written_at"], "left_semi").select(*PROFILE_COLUMNS)
 
 
 def read_profiles(store: TableStore, store_table: str = "profile_store") -> DataFrame:
-    """All stored profiles: of tables profiled through this store the latest run, of others the rows given."""
-    fresh = _latest_runs(store, store_table)
+    """All stored profiles: of tables profiled through this store their own, of others the rows given."""
+    fresh = _fresh_profiles(store, store_table)
     try:
         given = store.read(store_table).select(*PROFILE_COLUMNS)
     except TableNotFound:
@@ -41,19 +39,21 @@ def read_profiles(store: TableStore, store_table: str = "profile_store") -> Data
     return given.join(fresh.select("table_name").distinct(), "table_name", "left_anti").select(*PROFILE_COLUMNS).unionByName(fresh)
 
 
+def replace_profiles(store: TableStore, profiles: DataFrame, store_table: str = "profile_store") -> None:
+    """Replace the stored rows of every table that ``profiles`` names, and keep all other tables' rows.
+
+    Each table has a partition of its own, and Spark replaces those that are written.
+    """
+    (profiles.select(*PROFILE_COLUMNS).repartition("table_name").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("table_name").parquet(_fresh_path(store, store_table)))
+
+
 def replace_profile(store: TableStore, profile: DataFrame, table_name: str,
                     store_table: str = "profile_store") -> DataFrame:
     """Replace ``table_name``'s rows in the profile store by ``profile`` and keep
-    every other table's rows. Returns the rows stored for the table.
-
-    Only the new rows are written, to a folder of the table's own; ``read_profiles``
-    passes over what they replace. A profile has a row for each column, so it is
-    one file, which readers see whole or not at all.
-    """
-    written_at = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-    (profile.select(*PROFILE_COLUMNS).withColumns({"table_name": F.lit(table_name), "written_at": F.lit(written_at)})
-     .repartition(1).write.mode("append").partitionBy("table_name").parquet(_runs_path(store, store_table)))
-    return _latest_runs(store, store_table).where(F.col("table_name") == F.lit(table_name))
+    every other table's rows. Returns the rows stored for the table."""
+    replace_profiles(store, profile.withColumn("table_name", F.lit(table_name)), store_table)
+    return _fresh_profiles(store, store_table).where(F.col("table_name") == F.lit(table_name))
 
 
 def profile_table_job(store: TableStore, table_name: str, store_table: str = "profile_store",
@@ -66,3 +66,17 @@ def profile_table_job(store: TableStore, table_name: str, store_table: str = "pr
     fresh = profile_table(source, table_name, sample_size=sample_size, seed=seed, profiled_at=profiled_at,
                           estimate_distinct=estimate_distinct)
     return replace_profile(store, fresh, table_name, store_table)
+
+
+def profile_tables_job(store: TableStore, table_names: list[str], store_table: str = "profile_store", sample_size: int = 100,
+                       seed: int = 17, profiled_at: _dt.datetime | None = None, estimate_distinct: bool = True) -> DataFrame:
+    """Profile all named tables and replace their rows in the profile store in one write.
+
+    Names may be qualified names of catalog tables. Distinct counts are estimated from sketches
+    unless told otherwise, so that no column's values are shuffled. Returns the rows written.
+    """
+    profiled_at = profiled_at or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+    fresh = [profile_table(store.read(name), name, sample_size=sample_size, seed=seed, profiled_at=profiled_at,
+                           estimate_distinct=estimate_distinct) for name in table_names]
+    replace_profiles(store, reduce(DataFrame.unionByName, fresh), store_table)
+    return _fresh_profiles(store, store_table).where(F.col("table_name").isin(table_names))

@@ -673,3 +673,9 @@ def publish_checked_orders_job(spark, data_dir):
                                              "orders_set_aside", f"{folder}/logs/check_results")
     store.replace(done.skipped, "unevaluated_rules")
     return done.rules
+
+
+def profile_all_tables_job(spark, data_dir):
+    """Profile the customer, product and order tables and replace their rows in a copy of the profile store."""
+    store, _ = _run_store(spark, data_dir)
+    return profile_jobs.profile_tables_job(store, ["customer_records", "product_catalog", "raw_orders"], sample_size=100)

@@ -148,3 +148,19 @@ def test_flatten_json(spark):
 def test_select_by_type(customers):
     assert select_by_type(customers, "numeric").columns == ["customer_id", "value"]
     assert select_by_type(customers, "text").columns == ["email", "first_name", "country"]
+
+
+def test_modes_of_all_columns_come_from_one_shuffle(spark):
+    df = spark.createDataFrame([("b", 2, None, 1), ("a", 1, None, 1), ("a", None, None, 1), (None, 2, None, 2), ("b", 1, None, 2)],
+                               "s string, n int, none string, whole int")
+    assert cleaning.column_modes(df) == {"s": "a", "n": 1, "none": None, "whole": 1}
+    assert cleaning.column_modes(df, incomplete_only=True) == {"s": "a", "n": 1, "none": None}
+    assert sorted(tuple(r) for r in cleaning.fill_mode(df).select("s", "n", "whole").collect()) == [
+        ("a", 1, 1), ("a", 1, 1), ("a", 2, 2), ("b", 1, 2), ("b", 2, 1)]
+
+
+def test_mean_of_wide_decimals(spark):
+    from decimal import Decimal
+    large = "1" + "0" * 30 + ".25"
+    df = spark.createDataFrame([(Decimal(large),), (Decimal("0.00"),), (None,)], "d decimal(38,2)")
+    assert cleaning.fill_mean(df).where("d > 1").agg({"d": "min"}).first()[0] == Decimal("5" + "0" * 29 + ".13")

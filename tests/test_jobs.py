@@ -103,9 +103,9 @@ def test_profile_job_replaces_only_its_table(spark, store):
     assert other.count() == 3
     store.replace(store.read("people").withColumnRenamed("id", "id2"), "people2")
     profile_jobs.profile_table_job(store, "people2", sample_size=2)
-    kept = glob(f"{store.write_dir}/profile_store_runs/table_name=people2/*")
+    kept = glob(f"{store.write_dir}/profile_store_fresh/table_name=people2/*")
     again = profile_jobs.profile_table_job(store, "people", sample_size=2)
-    assert kept and glob(f"{store.write_dir}/profile_store_runs/table_name=people2/*") == kept
+    assert kept and glob(f"{store.write_dir}/profile_store_fresh/table_name=people2/*") == kept
     prof = profile_jobs.read_profiles(store)
     assert prof.where(F.col("table_name") == "people").count() == 3
     assert prof.where(F.col("table_name") == "people2").count() == 3

@@ -122,10 +122,8 @@ def test_trailing_window_reports_include_the_bound(spark):
 
 
 def test_order_quality_counts_a_replayed_batch_once(spark, scratch):
-    import datetime as dt
-
     source = f"{scratch}/orders"
-    schema = stream_jobs.ORDER_SCHEMA
+    schema = jobs.ORDER_SCHEMA
     day = lambda d: dt.datetime(2025, 1, d, 23, 59)
 
     def deliver(*rows):
@@ -137,14 +135,14 @@ def test_order_quality_counts_a_replayed_batch_once(spark, scratch):
          ("c", "raw_orders", "order_id", "DUPLICATE_CHECK", None)],
         "check_id string, table_name string, column_name string, check_type string, check_parameters string").selectExpr(
         "*", "check_id as check_name", "cast(null as string) as severity", "true as is_active", "cast(null as timestamp_ntz) as created_at")
-    run = lambda: stream_jobs.stream_order_quality(spark, source, rules, f"{scratch}/out", f"{scratch}/progress", compact_every=2).awaitTermination()
-    read = lambda: sorted(tuple(r) for r in stream_jobs.daily_quality(spark, f"{scratch}/out").collect())
+    run = lambda: jobs.stream_order_quality(spark, source, rules, f"{scratch}/out", f"{scratch}/progress", compact_every=2).awaitTermination()
+    read = lambda: sorted(tuple(r) for r in jobs.daily_quality(spark, f"{scratch}/out").collect())
     deliver((1, "2025-01-01", None, day(1)), (1, "2025-01-01", None, day(1)), (2, "x", 3, day(2)))
     run()
     first = [(dt.date(2025, 1, 1), "a", 2, 2, 100.0), (dt.date(2025, 1, 1), "b", 2, 0, 0.0),
              (dt.date(2025, 1, 2), "a", 1, 0, 0.0), (dt.date(2025, 1, 2), "b", 1, 1, 100.0)]
     assert read() == first
-    table = stream_jobs.quality_table(spark, f"{scratch}/out")
+    table = jobs.quality_table(spark, f"{scratch}/out")
     again = spark.read.parquet(f"{table.changes_path}/batch_id=0").drop("attempt_id")
     table.write_batch(again, 0)  # what a batch leaves that is replayed after a stop
     assert read() == first
