@@ -13,7 +13,8 @@ ends are added up afterwards.
 
 from __future__ import annotations
 
-from bisect import bisect_right
+import gc
+from bisect import bisect_left
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -139,6 +140,7 @@ def _size(node: Branch | Bucket) -> int:
 def window_runs(batches: Iterable[pa.RecordBatch], trie_entries: int) -> Iterator[pa.RecordBatch]:
     """Count the windows of texts (binary ``language`` and ``text``) and return them as sorted runs."""
     trie, step = WindowTrie(trie_entries), max(1, trie_entries // 10)
+    gc.disable()  # the trie has no cycles, and looking for some in its many entries takes long
     for batch in batches:
         for language, text in zip(batch["language"].to_pylist(), batch["text"]):
             language = _escaped(language)
@@ -148,6 +150,7 @@ def window_runs(batches: Iterable[pa.RecordBatch], trie_entries: int) -> Iterato
                     trie.add(language, words[at:at + step + WORDS - 1], min(step, len(words) - at))
                     yield from trie.shrink()
     yield from trie.spill(0)
+    gc.enable()
 
 
 def merge_runs(least: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -217,8 +220,11 @@ def count_phrases(documents: DataFrame, least: int, trie_entries: int = TRIE_ENT
 
     def dealt(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in runs(batches):
-            ranges = pa.array([bisect_right(bounds, phrase) for phrase in batch["phrase"].to_pylist()], pa.int32())
-            yield pa.record_batch([*batch.columns, ranges], names=["phrase", "occurrences", "range"])
+            # Each batch is sorted, so it is enough to look for the bounds in it.
+            phrase = batch["phrase"]
+            starts = [bisect_left(range(len(phrase)), bound, key=lambda at: phrase[at].as_py()) for bound in bounds]
+            ranges = np.searchsorted(starts, np.arange(len(phrase)), side="right") if bounds else np.zeros(len(phrase))
+            yield pa.record_batch([*batch.columns, pa.array(ranges.astype(np.int32))], names=["phrase", "occurrences", "range"])
 
     return (texts.mapInArrow(dealt, "phrase string, occurrences long, range int")
             .repartitionById(parts, F.col("range")).sortWithinPartitions("phrase")
