@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablesmith.llm.components import connected_components
+from tablesmith.operators.components import connected_components
 from tablesmith.llm.groups import CELL, join_labels, spread_groups, whole_groups
 
 SEED = 42
