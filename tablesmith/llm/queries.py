@@ -66,7 +66,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all pages to web archives in the shared folder and list the records read back."""
     folder = f"{shared_folder(spark)}/tablesmith/warc-{uuid.uuid4().hex}"
     warc.archive_pages(_table(spark, data_dir, "pages"), folder, "2025-01-01T00:00:00Z")
-    page = lambda name: F.regexp_extract(name, "([0-9-]+)$", 1).cast("long")
+    page = lambda name: F.regexp_extract(name, "([0-9-]+)$", 1).try_cast("long")  # null for a page without an id
     return warc.read_archives(spark, folder).select(
         page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
         F.when(F.col("refers_to").isNotNull(), page("refers_to")).alias("refers_to"))

@@ -209,7 +209,8 @@ def archive_pages(pages: DataFrame, path: str, date: str, least_revisit_bytes: i
 
     Of pages with equal payloads of at least ``least_revisit_bytes`` bytes, the one with the
     largest ``page_id`` is stored and the others revisit it. Record ids are
-    ``urn:page:<page_id>``. Pages need an id, each its own; other columns are ignored.
+    ``urn:page:<page_id>``, without a number for a page that has no id; such a page is stored
+    whole. A repeated row is written again. Other columns are ignored.
     """
     sample = pages.select(F.substring("html", 1, SAMPLE_CHARS).alias("html")).where("html is not null").limit(SAMPLE_PAGES)
     dictionary = train_dictionary(r["html"] for r in sample.collect())
@@ -220,13 +221,13 @@ def archive_pages(pages: DataFrame, path: str, date: str, least_revisit_bytes: i
     stored = (marks.groupBy("payload_digest").agg(F.max("page_id").alias("stored"), F.count("*").alias("n"))
               .where("n > 1").drop("n"))
     revisits = (marks.join(stored, "payload_digest").where("page_id != stored")
-                .select(F.col("page_id").alias("again"), "stored"))
-    name = lambda c: F.concat(F.lit("urn:page:"), c)
+                .select(F.col("page_id").alias("again"), "stored").distinct())
+    name = lambda c: F.concat(F.lit("urn:page:"), F.coalesce(F.col(c).cast("string"), F.lit("")))
     revisit = F.col("stored").isNotNull()
     archives = max(1, -(-pages.count() // pages_per_archive))
     # Payloads move once: to their archive, where the marks of revisits join them.
     records = records.repartition(archives, "page_id").join(revisits, F.col("page_id") == F.col("again"), "left").select(
         name("page_id").alias("record_id"), F.when(revisit, "revisit").otherwise("response").alias("record_type"),
-        F.col("url").alias("target_uri"), name("stored").alias("refers_to"), "payload_digest", "payload_bytes",
+        F.col("url").alias("target_uri"), F.when(revisit, name("stored")).alias("refers_to"), "payload_digest", "payload_bytes",
         F.when(~revisit, F.col("payload")).alias("payload"))
     write_archives(records, path, dictionary, date)

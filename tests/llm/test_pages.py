@@ -102,3 +102,16 @@ def test_scripts_left_open_take_the_rest_of_the_page():
 def test_no_node_is_kept_without_its_parent():
     parent = [-1, 0, 1, 1, 0, 4]
     assert decode(parent, [0, -2, 1.5, 1, -3, 2]) == [0, 1, 2, 3]
+
+
+def test_repeated_pages_and_pages_without_an_id_are_written_once_each(spark, scratch):
+    from collections import Counter
+
+    from tablesmith.llm import queries
+    long = "x" * 2000
+    # Made-up pages: two listed twice, two without an id.
+    rows = [(1, "u", long), (1, "u", long), (5, "u", long), (5, "u", long), (None, "u", long), (None, "u", None), (7, "u", "short")]
+    spark.createDataFrame(rows, "page_id long, url string, html string").repartition(3).write.parquet(f"{scratch}/pages.parquet")
+    found = Counter((r.page_id, r.record_type, r.refers_to, r.payload_bytes) for r in queries.archived_pages(spark, scratch).collect())
+    assert found == {(1, "revisit", 5, 2000): 2, (5, "response", None, 2000): 2, (None, "response", None, 2000): 1,
+                     (None, "response", None, 0): 1, (7, "response", None, 5): 1}
