@@ -16,12 +16,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablesmith.functions.columns import col_of, is_numeric_type, ntz_literal, require_columns
+from tablesmith.functions.columns import col_of, is_numeric_type, require_columns
 from tablesmith.operators import cleaning
 from tablesmith.sources.definitions import (
     NULL_STRATEGIES, collect_definitions, validate_cleaning_jobs,
 )
-from tablesmith.sources.logs import append_log
+from tablesmith.sources.logs import append_log, read_log
 from tablesmith.sources.tables import TableStore
 
 RUN_LOG_SCHEMA = (
@@ -122,12 +122,15 @@ def _log_row(spark: SparkSession, **values) -> DataFrame:
     return spark.createDataFrame([tuple(values.get(c) for c in cols)], RUN_LOG_SCHEMA)
 
 
-def _set_last_run(store: TableStore, jobs_table: str, job_id: str, when: _dt.datetime) -> None:
+def stored_jobs(store: TableStore, run_log: str, jobs_table: str = "cleaning_jobs") -> DataFrame:
+    """The stored jobs, with ``last_run`` brought up to date from the run log.
+
+    Runs only ever append to the log, so jobs that end together all show, and the table of jobs is never rewritten.
+    """
     jobs = store.read(jobs_table)
-    updated = jobs.withColumn(
-        "last_run", F.when(F.col("job_id") == F.lit(job_id), ntz_literal(when))
-        .otherwise(F.col("last_run")))
-    store.replace(updated, jobs_table)
+    ended = read_log(store.spark, run_log, RUN_LOG_SCHEMA).groupBy("job_id").agg(F.max("completed_at").alias("__ended"))
+    return (jobs.join(ended, "job_id", "left").withColumn("last_run", F.greatest("last_run", "__ended"))
+            .select(*[col_of(name) for name in jobs.columns]))
 
 
 def execute_cleaning_job(store: TableStore, job_id: str, run_log: str,
@@ -136,8 +139,7 @@ def execute_cleaning_job(store: TableStore, job_id: str, run_log: str,
 
     A RUNNING row is appended when the run starts; the target is replaced only
     on success; the run is closed with SUCCESS or FAILED (never raising for
-    problems of the job itself) and the job's ``last_run`` is set to the end
-    time. An unknown id raises before anything is logged. Inactive jobs run.
+    problems of the job itself); its end time is the job's ``last_run``, see ``stored_jobs``. An unknown id raises before anything is logged. Inactive jobs run.
     """
     spark = store.spark
     jobs = store.read(jobs_table)
@@ -168,5 +170,4 @@ def execute_cleaning_job(store: TableStore, job_id: str, run_log: str,
                      completed_at=completed, status=status, rows_processed=processed,
                      rows_affected=affected, error_message=error, execution_time_seconds=seconds)
     append_log(final, run_log, "started_at")
-    _set_last_run(store, jobs_table, job_id, completed)
     return final

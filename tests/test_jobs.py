@@ -69,13 +69,25 @@ def test_execute_job_success_failure_and_unknown(spark, store, scratch):
     assert {r["email"] for r in store.read("people").collect()} == {"A@X.ORG", None, "B@X.ORG"}
     runs = read_log(spark, log).collect()
     assert sorted(r["status"] for r in runs) == ["FAILED", "RUNNING", "RUNNING", "SUCCESS"]
-    jobs = {r["job_id"]: r["last_run"] for r in store.read("cleaning_jobs").collect()}
+    jobs = {r["job_id"]: r["last_run"] for r in cleaning_jobs.stored_jobs(store, log).collect()}
     assert jobs["ok"] == ok["completed_at"] and jobs["bad"] == failed["completed_at"]
     with pytest.raises(KeyError):
         cleaning_jobs.execute_cleaning_job(store, "nope", log)
     assert read_log(spark, log).count() == 4
 
 
+def test_jobs_that_end_together_both_show_their_last_run(spark, store, scratch):
+    from concurrent.futures import ThreadPoolExecutor
+    now = dt.datetime(2025, 1, 1)
+    _jobs(spark, store, [(name, name, "people", f"clean_{name}", "DEDUPLICATE", '{"key_columns": ["id"]}', None, True, None, now)
+                         for name in ("a", "b", "c", "never")])
+    log = os.path.join(scratch, "runs")
+    with ThreadPoolExecutor(3) as pool:
+        ends = {row["job_id"]: row["completed_at"] for row in
+                pool.map(lambda name: cleaning_jobs.execute_cleaning_job(store, name, log).first(), ["a", "b", "c"])}
+    assert {r["job_id"]: r["last_run"] for r in cleaning_jobs.stored_jobs(store, log).collect()} == {**ends, "never": None}
+
+
 def test_run_checks_appends_and_reports_skips(spark, store, scratch):
     schema = ("check_id STRING, check_name STRING, table_name STRING, column_name STRING, check_type STRING, "
               "check_parameters STRING, severity STRING, is_active BOOLEAN, created_at TIMESTAMP_NTZ")
