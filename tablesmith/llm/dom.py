@@ -12,14 +12,16 @@ import re
 from dataclasses import dataclass, field
 
 TOKEN = re.compile(
-    r"<(?:!--.*?(?:--!?>|\Z)|[!?][^>]*+(?:>|\Z)|/(?![a-zA-Z])[^>]*+(?:>|\Z)"
+    r"<(?:!--(?:-?>|.*?(?:--!?>|\Z))|[!?][^>]*+(?:>|\Z)|/(?![a-zA-Z])[^>]*+(?:>|\Z)"
     r"|(/?)([a-zA-Z][^\s/>]*+)((?:=\s*+(?:\"[^\"]*+\"|'[^']*+')|[^>])*+)(?:>|\Z))", re.S)
 NAMES = re.compile(r"""(?:class|id|role)\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|([^\s"'>]++))""", re.I)
 WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 BLOCKS = frozenset("""address article aside blockquote body center dd details dialog dir div dl dt fieldset
-    figcaption figure footer form h1 h2 h3 h4 h5 h6 header html ins label legend li main menu nav ol p pre search section summary
+    figcaption figure footer form h1 h2 h3 h4 h5 h6 header html ins legend li main menu nav ol p pre search section summary
     table tbody td tfoot th thead tr ul caption""".split())
+# An inserted passage is part of the text around it, unless its names say that it holds an advert.
+ADVERT = re.compile(r"(?<![a-z])ad(?:s|v|\b|_)|sponsor|promo|banner|commercial", re.I)
 # Nothing in these is text of the page.
 SILENT = frozenset("""script style title noscript template textarea select button iframe object svg canvas
     audio video noembed noframes xmp""".split())
@@ -113,6 +115,7 @@ def parse(html: str) -> Page:
                     return
 
     opened: dict[str, int] = {"#page": 1}
+    inserted = 0  # open insertions that are part of the text
     endless: set[str] = set()  # silent elements without a further end tag: only their start tags are passed over
     stack.append(add("#page", ""))
     while at < len(html):
@@ -128,14 +131,16 @@ def parse(html: str) -> Page:
         if name is None:
             continue
         name = name.lower()
-        if name in BLOCKS:
+        if name == "ins" and (inserted or not opened.get("ins") if closing else not ADVERT.search(marks_of(attributes))):
+            inserted = max(0, inserted - 1) if closing else inserted + 1
+        elif name in BLOCKS:
             end_run()
             if closing:
                 close_open({name}, frozenset())
                 continue
             if name in ENDS:
                 close_open(*ENDS[name])
-            elif name not in ("html", "body", "label", "ins"):
+            elif name not in ("html", "body", "ins"):
                 close_open({"p"}, CELLS)
             close(min(len(stack), MOST_DEEP))
             stack.append(add(name, marks_of(attributes)))

@@ -77,15 +77,17 @@ class Composer:
     def block(self) -> str:
         """One block of main text."""
         say = lambda low, high: MARK + self.words(low, high)
-        kind = self.random.choices(("p", "open", "bold", "h", "list", "quote", "div", "table", "figure", "bare"), (60, 8, 4, 8, 6, 3, 4, 2, 2, 2))[0]
+        kind = self.random.choices(("p", "open", "bold", "h", "list", "links", "quote", "div", "table", "figure", "bare"), (60, 8, 4, 12, 6, 6, 3, 4, 2, 2, 2))[0]
         text = say(*self.random.choice(((1, 4), (5, 30), (20, 120), (20, 120))))
         if kind == "p" and self.chance(0.2):
             text += f' <a href="/x">{self.words(1, 3)}</a> {self.words(2, 20)}'
         if kind == "list":
             return "<ul>" + "".join(f"<li>{say(1, 20)}</li>" for _ in range(self.random.randint(2, 6))) + "</ul>"
+        if kind == "links":
+            return f"<p>{say(5, 40)}</p><ul>" + "".join(f'<li><a href="/x">{say(1, 6)}</a></li>' for _ in range(self.random.randint(2, 10))) + "</ul>"
         if kind == "table":
             return "<table>" + "".join(f"<tr><td>{say(1, 3)}</td><td>{say(1, 6)}</td></tr>" for _ in range(self.random.randint(1, 5))) + "</table>"
-        return {"p": f"<p>{text}</p>", "open": f"<p>{text}", "bold": f"<p><b>{text}<br>", "h": f"<h2>{say(1, 9)}</h2>", "bare": f"{text}<br><br>",
+        return {"p": f"<p>{text}</p>", "open": f"<p>{text}", "bold": f"<p><b>{text}<br>", "h": f"<h{2 + len(text) % 3}>{say(1, self.random.choice((2, 9)))}</h{2 + len(text) % 3}>", "bare": f"{text}<br><br>",
                 "quote": f"<blockquote><p>{text}</p></blockquote>", "div": f"<div>{text}</div>", "figure": f"<figure><img><figcaption>{say(2, 15)}</figcaption></figure>"}[kind]
 
     def page(self) -> str:

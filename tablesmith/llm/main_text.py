@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import html
 import math
+import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -24,7 +25,9 @@ from tablesmith.llm.boosting import BoostedTrees, fit_trees
 from tablesmith.llm.dom import Page, parse, words_of
 from tablesmith.llm.layouts import MARK, example_pages
 
-EXAMPLES = 600
+EXAMPLES = 2500
+LEAST_SEEN = 10  # elements that a word must name in the examples before it says anything
+COPYRIGHT = re.compile("©|&copy;|&#169;|&#xa9;", re.I)
 PAGES_AT_ONCE = 500
 
 
@@ -67,10 +70,12 @@ def features(page: Page, words: dict[str, float]) -> np.ndarray:
                 said = [words.get(w, 0.0) for w in _node_words(page, node)]
                 known[key] = (min(0.0, *said), max(0.0, *said))
             low[node], high[node] = known[key]
-    own = np.array([[len(t), n, t.count(" "), t.count(".") + t.count(","), t != ""] for t, n in zip(page.text, page.linked)], float)
-    sums = np.vstack((np.zeros(5), own.cumsum(axis=0)))
-    chars, links, spaces, stops, runs = (sums[end] - sums[at]).T
+    own = np.array([[len(t), n, t.count(" "), t.count(".") + t.count(","), t != "", COPYRIGHT.search(t) is not None] for t, n in zip(page.text, page.linked)], float)
+    sums = np.vstack((np.zeros(6), own.cumsum(axis=0)))
+    chars, links, spaces, stops, runs, rights = (sums[end] - sums[at]).T
     siblings = np.bincount(parent[1:], minlength=size)[parent]
+    alike = Counter(zip(page.parent, page.name, page.marks))
+    twins = [alike[key] if key[2] else 0 for key in zip(page.parent, page.name, page.marks)]
     before = np.zeros(size)
     last: dict[int, int] = {}
     for node, up in enumerate(page.parent):
@@ -80,7 +85,8 @@ def features(page: Page, words: dict[str, float]) -> np.ndarray:
     return np.column_stack((
         low, high, above_low, above_high, np.log1p(chars), chars / max(1, chars[0]), links / some, stops / some, spaces / some,
         chars / np.maximum(1, end - at), chars / np.maximum(1, runs), page.depth, siblings, np.log1p(chars[parent]), (links / some)[parent],
-        np.log1p(np.maximum(before, 0)), sums[at, 0] / max(1, chars[0]), end - at))
+        np.log1p(np.maximum(before, 0)), sums[at, 0] / max(1, chars[0]), end - at,
+        rights, twins, np.log1p(chars[0] - sums[end, 0])))
 
 
 def decode(parent: list[int], scores: list[float]) -> list[int]:
@@ -112,9 +118,9 @@ def learned_extractor(examples: int = EXAMPLES) -> Extractor:
                 own = set(_node_words(page, node))
                 seen.update(own)
                 main.update(own if label[node] else ())
-    words = {w: math.log((main[w] + 1) / (n - main[w] + 1)) for w, n in seen.items()}
+    words = {w: math.log((main[w] + 1) / (n - main[w] + 1)) for w, n in seen.items() if n >= LEAST_SEEN}
     rows = np.concatenate([features(p, words) for p in pages])
-    return Extractor(words, fit_trees(rows, np.concatenate(labels)))
+    return Extractor(words, fit_trees(rows, np.concatenate(labels), trees=160, levels=5))
 
 
 def extract_main_text(pages: DataFrame, extractor: Extractor | None = None) -> DataFrame:

@@ -88,6 +88,24 @@ def test_main_text_of_a_page_without_semantic_elements(spark):
     assert extract_main_text(table(spark, [])).collect() == []
 
 
+SAID = "The council met on Monday and agreed to widen the road to the north, which floods every winter."
+TOWNS = [f"Town number {i}" for i in range(10)]
+
+
+# Made-up pages, written by hand.
+@pytest.mark.parametrize("inside, blocks", [
+    (f"<p>They did <ins>not</ins> agree, and the <label>vote</label> was put off until the week after.</p><p>{SAID}</p>",
+     ["They did not agree, and the vote was put off until the week after.", SAID]),
+    (f"<h1>Roads</h1><h2>How to</h2><p>{SAID}</p><h2>Results</h2><p>{SAID}</p><h3>Ten links</h3><ul>"
+     + "".join(f'<li><a href="/{t}">{t}</a></li>' for t in TOWNS) + f"</ul><p>{SAID}</p>",
+     ["Roads", "How to", SAID, "Results", SAID, "Ten links", *TOWNS, SAID]),
+    (f"<!--><p>{SAID}</p><!---><p>{SAID}</p><!-- <p>no</p> -->", [SAID, SAID]),
+    (f'<p>{SAID}</p><ins class="adsbygoogle">Buy shoes now</ins><p>{SAID}</p>', [SAID, SAID])])
+def test_an_article_keeps_its_headlines_link_lists_and_insertions(inside, blocks):
+    page = f'<html><body><nav><a href="/">Home</a> <a href="/n">News</a></nav><article>{inside}</article></body></html>'
+    assert learned_extractor().text([page])[0].split("\n\n") == blocks
+
+
 @pytest.mark.parametrize("page", [
     "<button><p>The article.</p>", "<div><svg></div><p>The article.</p>", "<object><p>The article.</p>",
     "<button><p>The article.</p><button>Ok</button>", "<svg><p>The article.</p><svg><text>x</text></svg>"])
