@@ -21,11 +21,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablesmith.functions.columns import select_by_type as _select_by_type
-from tablesmith.operators import checks, cleaning, profile_store, profiling, references, reports, streaks, suggestions
+from tablesmith.operators import checks, cleaning, formats, profile_store, profiling, references, reports, streaks, suggestions
 from tablesmith.operators.run_log import (
     HISTORY_COLUMNS, JOINED_RESULT_COLUMNS, joined_results, joined_runs, run_state,
 )
-from tablesmith.plans import cleaning_jobs, custom_sql, customers, orders, profile_jobs, publishing, quality_jobs
+from tablesmith.plans import cleaning_jobs, custom_sql, customers, order_history, orders, profile_jobs, publishing, quality_jobs
 from tablesmith.session import shared_folder
 from tablesmith.sources import definitions, export, inventory
 from tablesmith.sources.tables import TableStore
@@ -679,3 +679,17 @@ def profile_all_tables_job(spark, data_dir):
     """Profile the customer, product and order tables and replace their rows in a copy of the profile store."""
     store, _ = _run_store(spark, data_dir)
     return profile_jobs.profile_tables_job(store, ["customer_records", "product_catalog", "raw_orders"], sample_size=100)
+
+
+def text_formats(spark, data_dir):
+    """Formats that the values of all text columns of customers, products and orders take."""
+    shared_folder(spark)
+    names = ["customer_records", "product_catalog", "raw_orders"]
+    return formats.text_formats({name: _read(spark, data_dir, name) for name in names})
+
+
+def order_history_job(spark, data_dir):
+    """Every delivered version of each order with the time it was valid."""
+    store, _ = _run_store(spark, data_dir)
+    return order_history.add_to_order_history(store, _read(spark, data_dir, "raw_orders"), "order_history", "order_states",
+                                              "order_history_set_aside")
