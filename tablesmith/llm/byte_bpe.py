@@ -13,9 +13,14 @@ from tokenizers import Tokenizer
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# tiktoken's pattern engine gives up on white space of about a million characters.
+# tiktoken's pattern engine gives up on white space of about a million characters. A pattern
+# that counts so far itself would take over 100 MB in every worker, so lengths are compared instead.
 LONG_SPACE_CHARS = 500_000
-LONG_SPACE = regex.compile(rf"\s{{{LONG_SPACE_CHARS}}}")
+SPACE = regex.compile(r"\s+")
+
+
+def _has_long_space(text: str) -> bool:
+    return len(text) >= LONG_SPACE_CHARS and any(s.end() - s.start() >= LONG_SPACE_CHARS for s in SPACE.finditer(text))
 
 
 def _byte_letters() -> dict[str, int]:
@@ -45,7 +50,7 @@ def byte_bpe_encoder(tokenizer_json: str) -> Callable[[str], np.ndarray]:
     names = set(special)
 
     def encode(text: str) -> np.ndarray:
-        if len(text) >= LONG_SPACE_CHARS and LONG_SPACE.search(text):
+        if _has_long_space(text):
             return np.array(Tokenizer.from_file(tokenizer_json).encode(text, add_special_tokens=False).ids, np.uint32)
         return np.asarray(encoding.encode_to_numpy(text, allowed_special=names, disallowed_special=()))
 

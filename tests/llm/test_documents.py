@@ -7,6 +7,8 @@ import hashlib
 import os
 import random
 import re
+import subprocess
+import sys
 
 import pytest
 import sentencepiece
@@ -117,6 +119,14 @@ def test_pieces_hold_the_tokenizers_ids_and_fill_sequences_without_gaps(spark, o
     assert len(by_sequence) <= sum(r.length for r in rows) // 2048 + 1
 
 
+def test_loading_the_tokenizer_module_takes_little_memory():
+    script = ("import numpy, psutil, regex, tiktoken, tokenizers; used = lambda: psutil.Process().memory_info().rss; "
+              "before = used(); import tablesmith.llm.byte_bpe; print(used() - before)")
+    ran = subprocess.run([sys.executable, "-c", script], capture_output=True, text=True, check=True,
+                         env=os.environ | {"PYTHONPATH": os.pathsep.join(sys.path)})
+    assert int(ran.stdout) < 30_000_000  # bytes, in every worker
+
+
 def test_very_long_white_space_is_encoded_as_by_the_library(spark):
     texts = ["a" + " " * 1_200_000 + "b", "\n" * 600_000, "c"]
     known = tokenizers.Tokenizer.from_file(TOKENIZER)
