@@ -1,7 +1,11 @@
 """Phrases whose words keep company more often than their parts suggest.
 
-Counting works on windows: at every word, the words from there on, at most five and
-within one piece of text. A task counts its windows in a trie over word numbers that
+Pairs of neighbouring words are counted first, by their hashes. A phrase is no more
+frequent than any pair in it, so texts are cut at the pairs that are too rare; most
+words then stand alone and are only counted as such.
+
+Counting works on windows: at every other word, the words from there on, at most five and
+within one piece between cuts. A task counts its windows in a trie over word numbers that
 is a few levels deep; below it, small hash tables hold the rest of each window, and
 one that grows too large bursts into a level of the trie. When the trie outgrows its
 memory, its largest subtrees leave as sorted runs. Runs are dealt out by ranges of
@@ -15,21 +19,29 @@ from __future__ import annotations
 
 import gc
 from bisect import bisect_left
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Iterator
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 WORDS = 5
 BREAKS = b".,;:!?\n\x0b\x0c\r"
-PIECES = bytes.maketrans(BREAKS, b"\n" * len(BREAKS))
+GAP = b"\xff"  # stands between pieces; UTF-8 has no such byte
+PIECES = bytes.maketrans(BREAKS, GAP * len(BREAKS))
 END = 0  # number of the missing words after the end of a piece
 BURST_ENTRIES = 2048
 TRIE_ENTRIES = 400_000
 SAMPLED_KEYS = 100  # per partition, to find ranges of equal size
+WORD_KEYS = 100_000
+PAIRS_AT_ONCE = 2_000_000
+PAIR_BITS = 1 << 26  # 8 MB, however many pairs are frequent; where two share a bit, more windows are counted
+BLOCK_BITS = 1 << 15  # of Spark's bitmap functions
 RUNS = pa.schema([("phrase", pa.string()), ("occurrences", pa.int64())])
 
 
@@ -43,6 +55,58 @@ def _plain(text: Column) -> Column:
                      F.lit("\1\2"), F.lit("\1"))
 
 
+def _words(text: bytes) -> list[bytes]:
+    """The words of a text in lower case, with a ``GAP`` between pieces."""
+    return text.lower().translate(PIECES).replace(GAP, b" " + GAP + b" ").split()
+
+
+class WordKeys(dict):
+    """Hashes of words, each worked out once while there is room; zero for a gap."""
+
+    def __missing__(self, word: bytes) -> int:
+        if len(self) >= WORD_KEYS:
+            self.clear()
+        key = self[word] = 0 if word == GAP else xxhash.xxh64_intdigest(word) or 1
+        return key
+
+    def pairs(self, language: bytes, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Hashes of the pairs of neighbours in a language, and whether each of the ``words`` is one (not a gap)."""
+        own = np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
+        mixed = own[:-1] * np.uint64(0x9E3779B97F4A7C15) ^ own[1:] ^ np.uint64(xxhash.xxh64_intdigest(language))
+        return mixed.view(np.int64), own != 0
+
+
+def pair_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hashes of the pairs of neighbouring words in texts (binary ``language`` and ``text``), counted in parts."""
+    def counted() -> pa.RecordBatch:
+        return pa.record_batch(list(np.unique(np.concatenate(held), return_counts=True)), names=["pair", "occurrences"])
+
+    keys, held, size = WordKeys(), [np.zeros(0, np.int64)], 0
+    for batch in batches:
+        for language, text in zip(batch["language"].to_pylist(), batch["text"]):
+            pairs, is_word = keys.pairs(language, _words(text.as_py()))
+            held.append(pairs[is_word[:-1] & is_word[1:]])
+            size += len(held[-1])
+            if size > PAIRS_AT_ONCE:
+                yield counted()
+                held, size = [], 0
+    if held:
+        yield counted()
+
+
+def frequent_pairs(texts: DataFrame, least: int) -> np.ndarray:
+    """A bit for every hash (by its last bits) of a pair that occurs ``least`` times or more, as bytes."""
+    place = (F.pmod("pair", F.lit(PAIR_BITS)) + 1).alias("place")
+    blocks = (texts.mapInArrow(pair_counts, "pair long, occurrences long")
+              .groupBy("pair").agg(F.sum("occurrences").alias("occurrences")).where(F.col("occurrences") >= least).select(place)
+              .groupBy(F.bitmap_bucket_number("place").alias("block"))
+              .agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits")).collect())
+    table = np.zeros((PAIR_BITS // BLOCK_BITS, BLOCK_BITS // 8), np.uint8)
+    for block, bits in blocks:
+        table[block - 1] = np.frombuffer(bits, np.uint8)
+    return table.reshape(-1)
+
+
 class Bucket(dict):
     """The rest of each window, as word numbers, with its count."""
 
@@ -137,18 +201,39 @@ def _size(node: Branch | Bucket) -> int:
     return len(node) if type(node) is Bucket else sum(map(_size, node.values()))
 
 
-def window_runs(batches: Iterable[pa.RecordBatch], trie_entries: int) -> Iterator[pa.RecordBatch]:
-    """Count the windows of texts (binary ``language`` and ``text``) and return them as sorted runs."""
+def _lone_words(alone: dict[str, Counter]) -> Iterator[pa.RecordBatch]:
+    """Let go of the counts of words outside phrases, a sorted run for each language."""
+    for language, counts in alone.items():
+        run = sorted((f"{language}\0{_escaped(word)}", count) for word, count in counts.items())
+        yield pa.record_batch([[phrase for phrase, _ in run], [count for _, count in run]], schema=RUNS)
+    alone.clear()
+
+
+def window_runs(batches: Iterable[pa.RecordBatch], trie_entries: int, frequent: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Count the windows of texts (binary ``language`` and ``text``), cut at all but ``frequent`` pairs, as sorted runs."""
     trie, step = WindowTrie(trie_entries), max(1, trie_entries // 10)
+    keys, alone = WordKeys(), defaultdict(Counter)
     gc.disable()  # the trie has no cycles, and looking for some in its many entries takes long
     for batch in batches:
         for language, text in zip(batch["language"].to_pylist(), batch["text"]):
+            words = _words(text.as_py())
+            pairs, is_word = keys.pairs(language, words)
+            place = pairs & PAIR_BITS - 1
+            joined = (frequent[place >> 3] >> (place & 7).astype(np.uint8) & 1).astype(bool) & is_word[:-1] & is_word[1:]
             language = _escaped(language)
-            for piece in text.as_py().lower().translate(PIECES).split(b"\n"):
-                words = piece.split()
-                for at in range(0, len(words), step):
-                    trie.add(language, words[at:at + step + WORDS - 1], min(step, len(words) - at))
+            bounds = np.concatenate(([0], np.flatnonzero(~joined) + 1, [len(words)]))
+            starts, lengths = bounds[:-1], np.diff(bounds)
+            single = np.zeros(len(words), bool)
+            single[starts[lengths == 1]] = True
+            alone[language].update(compress(words, (single & is_word).tolist()))
+            if sum(map(len, alone.values())) > trie_entries // 4:
+                yield from _lone_words(alone)
+            for start, length in zip(starts[lengths > 1].tolist(), lengths[lengths > 1].tolist()):
+                for at in range(start, start + length, step):
+                    end = start + length
+                    trie.add(language, words[at:min(end, at + step + WORDS - 1)], min(step, end - at))
                     yield from trie.shrink()
+    yield from _lone_words(alone)
     yield from trie.spill(0)
     gc.enable()
 
@@ -213,7 +298,8 @@ def count_phrases(documents: DataFrame, least: int, trie_entries: int = TRIE_ENT
                              F.coalesce("text", F.lit("")).cast("binary").alias("text"))
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     share = min(1.0, 10 * parts / max(1, documents.count()))
-    runs = lambda batches: window_runs(batches, trie_entries)
+    frequent = frequent_pairs(texts, least)
+    runs = lambda batches: window_runs(batches, trie_entries, frequent)
     sampled = texts.sample(share, seed=7).mapInArrow(runs, "phrase string, occurrences long").select("phrase")
     keys = sorted(row[0] for row in sampled.orderBy(F.xxhash64("phrase")).limit(SAMPLED_KEYS * parts).collect())
     bounds = keys[SAMPLED_KEYS::SAMPLED_KEYS]

@@ -4,9 +4,11 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from tablesmith.llm.collocations import count_phrases, phrase_collocations
+from tablesmith.llm.collocations import PAIR_BITS, count_phrases, pair_counts, phrase_collocations, window_runs
 
 
 def words_of(text):
@@ -63,5 +65,18 @@ def test_spilled_runs_add_up_to_the_same_counts(spark, texts):
     assert {tuple(row) for row in count_phrases(documents, 3, trie_entries=60).collect()} == whole
 
 
+def test_only_words_in_frequent_pairs_open_windows():
+    texts = [b"new york " + b" ".join(b"w%d" % (at * 50 + i) for i in range(50)) for at in range(40)]
+    batch = pa.record_batch([[b"en"] * 40, texts], names=["language", "text"])
+    pairs = pa.Table.from_batches(pair_counts([batch])).to_pandas()
+    assert pairs["occurrences"].sum() == 40 * 51
+    table = np.zeros(PAIR_BITS // 8, np.uint8)
+    for place in pairs["pair"][pairs["occurrences"] >= 40] & PAIR_BITS - 1:
+        table[place >> 3] |= 1 << (place & 7)
+    phrases = [phrase for run in window_runs([batch], 10_000, table) for phrase in run["phrase"].to_pylist()]
+    assert [phrase for phrase in phrases if phrase.count("\0") > 1] == ["en\0new\0york"]
+    assert len(phrases) == 40 * 50 + 2
+
+
 def test_no_documents_have_no_phrases(spark):
     assert phrase_collocations(spark.createDataFrame([], "text string, lang string, phrase int")).count() == 0
