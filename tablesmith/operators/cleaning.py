@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from tablesmith.functions.columns import col_of, is_numeric_type, is_text_type, ntz_literal, require_columns
 from tablesmith.functions.text import decimal_text_value, strict_iso_date, strict_json, trim_spaces
-from tablesmith.operators.latest import greatest_per_group
+from tablesmith.operators.latest import any_per_group, greatest_per_group
 
 # -- deduplication -------------------------------------------------------------
 
@@ -36,7 +36,7 @@ def deduplicate(df: DataFrame, keys: list[str], order_by: list[Column] | None =
         raise ValueError("deduplication needs at least one key column")
     require_columns(df, keys)
     if order_by is None:
-        return df.dropDuplicates(list(keys))
+        return any_per_group(df, list(keys))
     return greatest_per_group(df, list(keys), list(order_by))
 
 

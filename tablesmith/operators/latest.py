@@ -43,6 +43,23 @@ def greatest_per_group(df: DataFrame, keys: list[str], order: list[Column], leas
         values = F.struct(*[col_of(c).alias(f"__v{j}") for j, c in enumerate(rest)])
         ordering = F.struct(*order_fields)
         pick = F.min_by(values, ordering) if least else F.max_by(values, ordering)
+    return _unpacked(df, keys, rest, pick)
+
+
+def any_per_group(df: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per distinct ``keys``, any of its group. The input's columns and their order are kept.
+
+    The other columns travel as one struct: an aggregate that keeps each of them by itself, as ``dropDuplicates``
+    does, copies them one by one for every row.
+    """
+    rest = [c for c in df.columns if c not in keys]
+    if not rest:
+        return df.dropDuplicates(keys)
+    return _unpacked(df, keys, rest, F.first(F.struct(*[col_of(c).alias(f"__v{j}") for j, c in enumerate(rest)])))
+
+
+def _unpacked(df: DataFrame, keys: list[str], rest: list[str], pick: Column) -> DataFrame:
+    """The row that ``pick`` takes from each group, with the columns of ``df``."""
     grouped = df.groupBy(*[col_of(k) for k in keys]).agg(pick.alias("__r"))
     return grouped.select(*[col_of(c) if c in keys else F.col("__r")[f"__v{rest.index(c)}"].alias(c)
-                            for c in cols])
+                            for c in df.columns])

@@ -22,7 +22,7 @@ from tablesmith.sources.definitions import (
     NULL_STRATEGIES, collect_definitions, validate_cleaning_jobs,
 )
 from tablesmith.sources.logs import append_log, read_log
-from tablesmith.sources.tables import TableStore
+from tablesmith.sources.tables import TableStore, local_rows
 
 RUN_LOG_SCHEMA = (
     "execution_id STRING, job_id STRING, started_at TIMESTAMP_NTZ, completed_at TIMESTAMP_NTZ, "
@@ -51,7 +51,7 @@ def _now() -> _dt.datetime:
 
 def _write_and_count(store: TableStore, out: DataFrame, target: str) -> tuple[str, int]:
     path = store.replace(out, target)
-    return path, store.spark.read.parquet(path).count()
+    return path, store.spark.read.schema(out.schema).parquet(path).count()
 
 
 def plan_transformation(df: DataFrame, transformation: str, *, key_columns=None, strategy=None,
@@ -119,7 +119,7 @@ def standardize_text_column(store: TableStore, source: str, target: str, column_
 
 def _log_row(spark: SparkSession, **values) -> DataFrame:
     cols = [c.split(" ")[0] for c in RUN_LOG_SCHEMA.split(", ")]
-    return spark.createDataFrame([tuple(values.get(c) for c in cols)], RUN_LOG_SCHEMA)
+    return local_rows(spark, [tuple(values.get(c) for c in cols)], RUN_LOG_SCHEMA)
 
 
 def stored_jobs(store: TableStore, run_log: str, jobs_table: str = "cleaning_jobs") -> DataFrame:
@@ -133,22 +133,26 @@ def stored_jobs(store: TableStore, run_log: str, jobs_table: str = "cleaning_job
             .select(*[col_of(name) for name in jobs.columns]))
 
 
-def execute_cleaning_job(store: TableStore, job_id: str, run_log: str,
-                         jobs_table: str = "cleaning_jobs") -> DataFrame:
+def execute_cleaning_job(store: TableStore, job_id: str, run_log: str, jobs_table: str = "cleaning_jobs",
+                         definitions: list | None = None) -> DataFrame:
     """Run one stored job by id and return its final run-log row.
 
     A RUNNING row is appended when the run starts; the target is replaced only
     on success; the run is closed with SUCCESS or FAILED (never raising for
     problems of the job itself); its end time is the job's ``last_run``, see ``stored_jobs``. An unknown id raises before anything is logged. Inactive jobs run.
+
+    Callers that run many jobs pass the ``definitions`` stored under this id, so that ``jobs_table``, which grows with
+    the number of jobs, is read and validated once and not for every job.
     """
     spark = store.spark
-    jobs = store.read(jobs_table)
-    found = collect_definitions(validate_cleaning_jobs(jobs.where(F.col("job_id") == F.lit(job_id))))
-    if not found:
+    if definitions is None:
+        jobs = store.read(jobs_table)
+        definitions = collect_definitions(validate_cleaning_jobs(jobs.where(F.col("job_id") == F.lit(job_id))))
+    if job_id is None or not definitions:
         raise KeyError(f"no cleaning job with id {job_id!r}")
-    if len(found) > 1:
-        raise ValueError(f"{len(found)} cleaning jobs have the id {job_id!r}")
-    job = found[0]
+    if len(definitions) > 1:
+        raise ValueError(f"{len(definitions)} cleaning jobs have the id {job_id!r}")
+    job = definitions[0]
     execution_id = str(uuid.uuid4())
     started = _now()
     append_log(_log_row(spark, execution_id=execution_id, job_id=job_id, started_at=started,

@@ -29,8 +29,10 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 
+import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tablesmith.sources.catalog import database_exists, point_table
 
@@ -46,6 +48,16 @@ def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def local_rows(spark: SparkSession, rows: list, schema: str) -> DataFrame:
+    """A few rows as a frame that takes no more tasks than rows and starts no Python workers.
+
+    Log rows and commit records are written by the thousand where many jobs run, next
+    to tasks that keep the executors busy.
+    """
+    names = StructType.fromDDL(schema).names
+    return spark.createDataFrame(pa.table({name: [row[i] for row in rows] for i, name in enumerate(names)}), schema)
+
+
 def _safe_name(name: str) -> str:
     if not name or "/" in name or name.startswith(".") or name.startswith("_"):
         raise ValueError(f"invalid table name {name!r}")
@@ -131,8 +143,7 @@ class TableStore:
         version = f"{_VERSION_PREFIX}{now.strftime('%Y%m%dT%H%M%S%f')}-{uuid.uuid4().hex[:8]}"
         path = f"{root}/{version}"
         df.write.mode("errorifexists").parquet(path)
-        record = self.spark.createDataFrame([(version, now)], _COMMIT_SCHEMA)
-        record.coalesce(1).write.mode("append").partitionBy("version").json(f"{root}/commits")
+        local_rows(self.spark, [(version, now)], _COMMIT_SCHEMA).write.mode("append").partitionBy("version").json(f"{root}/commits")
         if database_exists(self.spark, name):
             point_table(self.spark, name, path)
         return path

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablesmith.operators import profiling
-from tablesmith.plans import cleaning_jobs, customers, orders, profile_jobs, quality_jobs
+from tablesmith.plans import cleaning_jobs, customers, orders, profile_jobs, quality_jobs, standard
 from tablesmith.sources.logs import read_log
 from tablesmith.sources.tables import TableStore
 from tests.compare import rows_of
@@ -88,6 +88,29 @@ def test_jobs_that_end_together_both_show_their_last_run(spark, store, scratch):
     assert {r["job_id"]: r["last_run"] for r in cleaning_jobs.stored_jobs(store, log).collect()} == {**ends, "never": None}
 
 
+def test_running_all_jobs_reads_their_definitions_once(spark, scratch, monkeypatch):
+    # made-up source table and jobs
+    spark.createDataFrame([(1, "a", None), (1, None, "b"), (2, "c", "d")], "id BIGINT, x STRING, y STRING").write.parquet(f"{scratch}/people.parquet")
+    jobs = TableStore(spark, [scratch], write_dir=os.path.join(scratch, "out"))
+    _jobs(spark, jobs, [(name, name, "people", "clean", "DEDUPLICATE", config, None, True, None, dt.datetime(2025, 1, day))
+                        for day, (name, config) in enumerate([("a", '{"key_columns": ["id"]}'), ("b", "{}"), ("c", '{"key_columns": ["x"]}')], 1)])
+    jobs.read("cleaning_jobs").write.parquet(f"{scratch}/cleaning_jobs.parquet")
+    opened, read = [], TableStore.read
+    monkeypatch.setattr(TableStore, "read", lambda self, name: opened.append(name) or read(self, name))
+    finals = standard.execute_cleaning_job(spark, scratch)
+    assert finals.rdd.getNumPartitions() <= 3  # a task for each row at most
+    assert [(r["job_id"], r["status"], r["rows_affected"]) for r in finals.collect()] == [("a", "SUCCESS", 1), ("b", "FAILED", None), ("c", "SUCCESS", 0)]
+    assert opened == ["people", "people"]
+
+
+def test_dedup_job_keeps_rows_whole(spark, store):
+    # made-up rows whose gaps could be filled from each other
+    rows = [(1, "a", None), (1, None, "b"), (1, None, None)]
+    store.replace(spark.createDataFrame(rows, "id BIGINT, x STRING, y STRING"), "gaps")
+    cleaning_jobs.deduplicate_table(store, "gaps", "whole", ["id"])
+    assert [tuple(r) in rows for r in store.read("whole").collect()] == [True]
+
+
 def test_run_checks_appends_and_reports_skips(spark, store, scratch):
     schema = ("check_id STRING, check_name STRING, table_name STRING, column_name STRING, check_type STRING, "
               "check_parameters STRING, severity STRING, is_active BOOLEAN, created_at TIMESTAMP_NTZ")
