op3_private_data: look for signs of personal data once per text

Symptom: Finding personal data took 922 CPU seconds per GB of documents, nearly all of it in regular expressions.
Evidence: The condition that picks texts with items was moved below the steps that blank those items, so the plan held 85 copies of their patterns; and every text was searched by four patterns several times, though about 5 % of the texts have a sign of any item.
Fix: Each text is searched once for "@", "+" and the digits of a card number or IP address, and the patterns run only over texts that have one. The same signs pick the texts in which revealing terms are looked for.
Effect: at 0.6 GB of input CPU 1007 -> 740 s, shuffle 0.11 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 2.42 -> 2.42 GB, longest task 27 -> 21 s, peak JVM execution memory of a task 108 -> 108 MB; at 6 GB of input CPU 7474 -> 4088 s, shuffle 1.28 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 24.15 -> 24.15 GB, longest task 79 -> 55 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 0.6 GB of input CPU 602 -> 358 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.71 GB, longest task 16 -> 9 s, peak JVM execution memory of a task 108 -> 108 MB.

@@ -28,6 +28,9 @@ IP = r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 IP_IN_RANGE = r"^(?:0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])(?:\.|\z)){4}\z"
 CARD = r"(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?[0-9]){12,18}+(?![ -]?[0-9])"
 PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
+# The digits that every text with a card number, or with an IP address, has.
+CARD_SIGN = r"[0-9](?:[ -]?[0-9]){12}"
+IP_SIGN = r"[0-9]\.[0-9]++\.[0-9]++\.[0-9]"
 # What stands between words, and between the fields of CSV, JSON and log lines.
 BETWEEN = r"\s,;:=|\"<>(){}\[\]"
 # A run without any of these, less the punctuation around it.
@@ -81,21 +84,30 @@ def _luhn(value: Column) -> Column:
 # By kind: a sign that every text with such an item has, the pattern, and which matches are valid.
 ITEMS: dict[str, tuple[str, str, Callable[[Column], Column] | None]] = {
     "email": ("@", EMAIL, None),
-    "ip": (r"[0-9]\.[0-9]", IP, lambda v: v.rlike(IP_IN_RANGE)),
-    "card": ("[0-9]", CARD, _luhn),
+    "ip": (IP_SIGN, IP, lambda v: v.rlike(IP_IN_RANGE)),
+    "card": (CARD_SIGN, CARD, _luhn),
     "phone": (r"\+[0-9]", PHONE, lambda v: F.length(_digits(v)).between(9, 15)),
 }
 
 
-def base_spans(text: Column) -> dict[str, Column]:
-    """Spans by kind; patterns run only over texts with a character that they need."""
+def has_sign(text: Column) -> Column:
+    """Whether a text has the sign of any item. Most texts have none, and are read once for it instead of once for each kind."""
+    return text.contains("@") | text.contains("+") | text.rlike(f"{CARD_SIGN}|{IP_SIGN}")
+
+
+def base_spans(text: Column, signed: Column) -> dict[str, Column]:
+    """Spans by kind; patterns run only over texts with their sign. ``signed`` is a column with ``has_sign(text)``."""
     none = F.array().cast(f"array<{SPAN}>")
-    return {kind: F.when(text.rlike(sign), found_spans(text, pattern, valid)).otherwise(none)
+    return {kind: F.when(signed & text.rlike(sign), found_spans(text, pattern, valid)).otherwise(none)
             for kind, (sign, pattern, valid) in ITEMS.items()}
 
 
 def _with_open_text(texts: DataFrame) -> DataFrame:
-    """Add ``open``: the text with a blank for every character of its items, so that terms end where items begin."""
+    """Add ``open``: the text with a blank for every character of its items, so that terms end where items begin.
+
+    ``signed`` tells whether the text has the sign of any item.
+    """
+    texts = texts.withColumn("signed", has_sign(F.col("text")))
     for at, (sign, pattern, valid) in enumerate(ITEMS.values()):
         text = F.col("open" if at else "text")
 
@@ -105,7 +117,7 @@ def _with_open_text(texts: DataFrame) -> DataFrame:
             return F.concat(part["gap"], F.coalesce(value, F.lit("")))  # nothing follows the last gap
 
         parts = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("value"))
-        texts = texts.withColumn("open", F.when(text.rlike(sign), F.array_join(F.transform(parts, blanked), "")).otherwise(text))
+        texts = texts.withColumn("open", F.when(F.col("signed") & text.rlike(sign), F.array_join(F.transform(parts, blanked), "")).otherwise(text))
     return texts
 
 
@@ -121,7 +133,7 @@ def _texts(documents: DataFrame) -> DataFrame:
 
 def mark_personal_data(documents: DataFrame, rule: Disclosure) -> DataFrame:
     """Base spans of every row, and the surroundings of its items, written to the shared folder."""
-    rows = _with_open_text(_texts(documents)).withColumns(base_spans(F.col("text")))
+    rows = _with_open_text(_texts(documents)).withColumns(base_spans(F.col("text"), F.col("signed")))
     width = rule.window_chars + 1  # one more character shows whether the outermost term is whole
 
     def around(kind: str) -> Column:
@@ -185,6 +197,16 @@ def _few(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS // 10 else rows
 
 
+def terms_of_signed_texts(documents: DataFrame, rule: Disclosure) -> DataFrame:
+    """The terms (``doc_id``, ``text_hash``, ``term``) of all texts that may hold an item.
+
+    Texts are told apart by their signs: a condition on ``open`` would be moved below the steps
+    that make it, and repeat their patterns many times.
+    """
+    return (_with_open_text(_texts(documents).where(has_sign(F.col("text"))))
+            .select("doc_id", "text_hash", F.explode(_terms(F.col("open"), rule)).alias("term")))
+
+
 def _term_spans(documents: DataFrame, marked: DataFrame, rule: Disclosure) -> DataFrame:
     """By row (``doc_id``, ``text_hash``): spans of the terms to generalise and to remove.
 
@@ -194,9 +216,7 @@ def _term_spans(documents: DataFrame, marked: DataFrame, rule: Disclosure) -> Da
     revealing = revealing_terms(documents, marked, near, rule).checkpoint()
     items = marked.select(F.col("doc_id").alias("_doc"), F.col("text_hash").alias("_hash"), F.explode(F.array_distinct("items.item")).alias("_item"))
     same = F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("text_hash") == F.col("_hash"))
-    words = (_with_open_text(_texts(documents)).where("open != text")
-             .select("doc_id", "text_hash", F.explode(_terms(F.col("open"), rule)).alias("term")))
-    held = (words.join(_few(revealing), "term")
+    held = (terms_of_signed_texts(documents, rule).join(_few(revealing), "term")
             .join(items, same & (F.col("item") == F.col("_item")), "left_semi")
             .groupBy(F.col("doc_id").alias("_doc"), F.col("text_hash").alias("_hash"))
             .agg(F.collect_set("term").alias("hidden"), F.collect_set(F.when(F.col("revealed") >= rule.remove, F.col("term"))).alias("removed"))
@@ -253,7 +273,7 @@ def sanitise(documents: DataFrame, rule: Disclosure = Disclosure()) -> DataFrame
         return F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"),
                                                      F.lit(f"[{kind.upper()}]").alias("label")))
 
-    base = [labelled(kind, spans) for kind, spans in base_spans(F.col("text")).items()]
+    base = [labelled(kind, spans) for kind, spans in base_spans(F.col("text"), F.col("_signed")).items()]
     hidden = F.transform("_terms", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"),
                                                       F.when(s["kind"] == "removed", "").otherwise(s["label"]).alias("label")))
     hidden = F.coalesce(hidden, F.array().cast("array<struct<start:int,end:int,label:string>>"))
@@ -266,7 +286,7 @@ def sanitise(documents: DataFrame, rule: Disclosure = Disclosure()) -> DataFrame
 
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("done"))
     rewritten = F.aggregate("_spans", start, put, lambda s: F.concat(s["done"], F.substring(F.col("text"), s["at"] + 1, F.length("text"))))
-    return (documents.join(terms, same, "left")
+    return (documents.join(terms, same, "left").withColumn("_signed", has_sign(F.col("text")))
             .withColumn("_spans", F.sort_array(F.concat(*base, hidden)))
             .withColumn("text", F.when(F.size("_spans") > 0, rewritten).otherwise(F.col("text")))
-            .drop("_doc", "_hash", "_terms", "_spans"))
+            .drop("_doc", "_hash", "_terms", "_signed", "_spans"))

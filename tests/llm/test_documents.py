@@ -14,8 +14,10 @@ import pytest
 import sentencepiece
 import tokenizers
 import xxhash
+from pyspark.sql import functions as F
 
 from tablesmith.llm import language_id, packing, piece_bpe, private_data, simhash, token_rollup
+from tests.plan_text import plan_text
 
 SCHEMA = "doc_id long, text string, lang string, source string, key long, bits string, score int, spans string, text_hash long"
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -203,6 +205,17 @@ def test_personal_data_is_found_as_by_plain_patterns(spark, odd_texts):
         assert {k: [(s.start, s.end) for s in r[k]] for k in PLAIN} == plain_spans(texts[r.doc_id] or ""), texts[r.doc_id]
 
 
+def test_each_pattern_of_personal_data_runs_once_over_signed_texts_only(spark, odd_texts):
+    items = ["a@b.co", "4111 1111 1111 1111", "5500000000000004", "007.1.2.3", "+49 (30) 1234-567"]
+    bare = [None, "", "3.5 of 12 in 2024", "1.2.3", "1  2", "٣.٣.٣.٣"]
+    texts = [f"x{item}y" for item in items] + odd_texts + bare
+    signed = {r.doc_id: r.signed for r in table(spark, texts).select("doc_id", private_data.has_sign(F.col("text")).alias("signed")).collect()}
+    assert all(signed[i] for i, text in enumerate(texts) if any(plain_spans(text or "").values()))
+    assert not any(signed[i] for i in range(len(texts) - len(bare), len(texts)))
+    plan = plan_text(private_data.terms_of_signed_texts(table(spark, texts), private_data.Disclosure()))
+    assert plan.count("regexp_extract_all") == len(private_data.ITEMS) + 1
+
+
 def test_terms_that_reveal_an_item_are_hidden(spark):
     texts = [f"{words(i, 12)} agent Zorbulon wrote to zed@ex.org {words(i + 500, 12)}" for i in range(12)]
     texts += [words(i, 30) for i in range(1000, 1200)]
