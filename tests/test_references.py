@@ -2,6 +2,7 @@
 
 from tablesmith.operators.references import foreign_key_findings
 from tablesmith.operators.suggestions import suggest_check_rules
+from tests.plan_text import plan_text
 
 
 def test_references_with_orphans(spark):
@@ -12,6 +13,18 @@ def test_references_with_orphans(spark):
     assert found == {("visits", "person", "people", "id", 66.67, 2), ("people", "grade", "visits", "mark", 100.0, 0)}
 
 
+def test_references_on_odd_tables(spark):
+    people = spark.createDataFrame([(1, "1"), (1, "1"), (None, None), (2, "")], "id int, code string")
+    visits = spark.createDataFrame([("1", 1, ""), ("", 7, ""), (None, None, None)], "code string, person long, note string")
+    found = foreign_key_findings({"people": people, "visits": visits})
+    # Equal texts of different types are no match, and repeated rows make "people.code" no key.
+    assert {tuple(row) for row in found.collect()} == {("people", "code", "visits", "code", 100.0, 0)}
+    # Grouping into lists sorts all values once more before the shuffle and spills after it.
+    assert "ObjectHashAggregate" not in plan_text(found)
+    apart = foreign_key_findings({"people": people.select("id"), "visits": visits, "none": people.limit(0).select("id")})
+    assert apart.collect() == [] and apart.columns == found.columns
+
+
 def test_suggested_rules(spark):
     profiles = spark.createDataFrame([
         ("t", "id", "NUMBER", 10, 0, 10, "-1.5", "2e3"), ("t", "name", "TEXT", 10, 1, 9, "1", "9"), ("t", "n", "FLOAT", 10, 2, 3, "1", "NaN"),
